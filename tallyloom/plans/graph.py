@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.operators import graph as G
+from tallyloom.operators import graph_iterative as GI
+from tallyloom.operators.similarity import similar_sets
 from tallyloom.sources.tables import read_table
 
 
@@ -173,3 +176,41 @@ t AS (SELECT x.a AS p, x.b AS q, y.b AS r FROM l x JOIN l y ON x.b = y.a
 c AS (SELECT u, count(*) AS k FROM (SELECT p AS u FROM t UNION ALL SELECT q FROM t
       UNION ALL SELECT r FROM t) GROUP BY u)
 SELECT n.u AS "user", coalesce(c.k, 0)::BIGINT AS triangles FROM n LEFT JOIN c USING (u)"""
+
+
+def follow_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Random-surfer rank of every user in the follow graph."""
+    return GI.follow_rank(_simple(spark, tables))
+
+
+def follow_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Connected communities of the follow graph, direction ignored."""
+    return GI.connected_components(_simple(spark, tables))
+
+
+def busiest_user(spark: SparkSession, tables: str) -> str:
+    """The user owning the most follow edges (a default starting point)."""
+    edges = _simple(spark, tables)
+    row = (edges.groupBy("src").count().orderBy(F.desc("count"), "src").limit(1).collect())
+    return row[0].src if row else ""
+
+
+def hops_from_user(spark: SparkSession, tables: str, source: str | None = None) -> DataFrame:
+    """Users reachable from ``source`` with their fewest hops.
+
+    Without ``source`` the user with the most outgoing edges is the start.
+    """
+    if source is None:
+        source = busiest_user(spark, tables)
+    return GI.hops_from(_simple(spark, tables), source)
+
+
+def reciprocal_cores(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
+    """Users keeping at least ``k`` mutual-follow partners inside the core."""
+    return GI.reciprocal_core(_simple(spark, tables), k)
+
+
+def similar_followee_sets(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of users following largely the same accounts."""
+    sets = _simple(spark, tables).select(F.col("src").alias("user"), F.col("dst").alias("item"))
+    return similar_sets(sets)
