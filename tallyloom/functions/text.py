@@ -82,18 +82,14 @@ def has(c: str | Column, sep: str) -> Column:
     return F.instr(col_(c), sep) > 0
 
 
-def ws_fields(line: str | Column, count: int) -> Column:
-    """array<string> holding the first ``count`` whitespace-separated fields.
+def leading_fields(line: str | Column, count: int) -> list[Column]:
+    """The first ``count`` whitespace-separated fields; NULL where absent.
 
     Fields are the pieces between runs of ASCII whitespace, ignoring leading
-    and trailing whitespace. The split stops after ``count`` fields (the last
-    element keeps the unsplit rest), so a long tail such as a multi-kilobyte
-    query string is not split. A blank line gives ``[""]``.
+    and trailing whitespace. One pattern anchored at the start of the line
+    reads them, so a long tail such as a multi-kilobyte query string is never
+    scanned or split.
     """
-    return F.split(trim_ws(line), WS_RUN, count + 1)
-
-
-def field(parts: Column, index: int) -> Column:
-    """Field ``index`` (0-based) of ``ws_fields``; NULL when absent or empty."""
-    value = F.get(parts, index)
-    return F.when(value != "", value)
+    pattern = r"^\s*(\S+)" + r"(?:\s+(\S+))?" * (count - 1)
+    c = col_(line)
+    return [F.nullif(F.regexp_extract(c, pattern, i + 1), F.lit("")) for i in range(count)]

@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import field, ws_fields
+from tallyloom.functions.text import leading_fields
 from tallyloom.operators.common import Parsed
 
 
 def parse_access_log(log: DataFrame) -> Parsed:
     """Split ``line`` into ``ip`` and ``action``; keep the other columns."""
-    parts = ws_fields("line", 2)
-    ip, action = field(parts, 0), field(parts, 1)
+    ip, action = leading_fields("line", 2)
     others = [c for c in log.columns if c != "line"]
     typed = log.select(*others, "line", ip.alias("ip"), action.alias("action"))
     good = F.col("action").isNotNull()
