@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import corpus as C
 from tallyloom.plans.sql_common import CLEAN_WORDS, FILE, RAW_TOKENS
+from tallyloom.session import scratch_path
+from tallyloom.sources.keyvalue import read_pairs, write_pairs
 from tallyloom.sources.tables import read_table
 
 
@@ -136,12 +138,19 @@ TOKEN_FILES_SQL = (f"SELECT DISTINCT token, file FROM (SELECT {FILE} AS file, "
                    f"unnest({RAW_TOKENS}) AS token FROM corpus_lines WHERE line <> '')")
 
 
+INDEX_LISTED_SQL = (f"SELECT token, list_sort(list(file)) AS files FROM ({TOKEN_FILES_SQL}) "
+                    f"GROUP BY token")
+
+
 def inverted_index(spark: SparkSession, tables: str) -> DataFrame:
     """Every raw token of the non-empty lines with the sorted files holding it."""
     pairs = C.non_empty_lines(C.with_file(_corpus(spark, tables)))
     return C.inverted_index(pairs)
 
 
+INVERTED_INDEX_LISTED_SQL = INDEX_LISTED_SQL
+
+
 def token_file_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Number of files containing each non-empty raw token."""
     return C.token_file_counts(_corpus(spark, tables))
@@ -187,3 +196,27 @@ def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
 
 EXACT_DISTINCT_WORDS_SQL = (f"SELECT file, count(DISTINCT word) AS words "
                             f"FROM ({WORDS_SQL}) GROUP BY file")
+
+
+def compact_corpus(spark: SparkSession, tables: str) -> DataFrame:
+    """(file, line) for every non-empty corpus line, as stored by compaction."""
+    return C.non_empty_lines(C.with_file(_corpus(spark, tables))).select("file", "line")
+
+
+COMPACT_CORPUS_SQL = f"SELECT {FILE} AS file, line FROM corpus_lines WHERE line <> ''"
+
+
+def compact_then_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Compact the corpus into a key/value file, then index that file.
+
+    The compacted file goes to a new folder under the checkpoint root; the
+    index is read from it only after it has been written completely.
+    """
+    staged = scratch_path(spark, "compacted-corpus")
+    write_pairs(compact_corpus(spark, tables), staged, "file", "line")
+    return C.inverted_index(read_pairs(spark, staged, "file", "line"))
+
+
+COMPACT_THEN_INDEX_LISTED_SQL = INDEX_LISTED_SQL
+WORD_POSTINGS_LISTED_SQL = (f"SELECT word, list_sort(list({{'file': file, 'n': n}})) AS postings "
+                            f"FROM ({COUNTS_SQL}) GROUP BY word")
