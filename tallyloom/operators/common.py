@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.session import checkpoint_root
+
 
 class Parsed(NamedTuple):
     """Typed rows that passed validation, and the rejected raw rows.
@@ -53,34 +54,36 @@ def top_per_group(df: DataFrame, keys: list[str], k: int, order: list[Column],
 def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataFrame:
     """Number all rows 1..N by ``order`` (a total order) without one task.
 
-    The rows are range-partitioned and sorted; each partition numbers its
-    rows locally, and a per-partition offset (one small row per partition)
-    is added back through a broadcast join.
+    The rows are range-partitioned, sorted and tagged with their partition
+    and position, then checkpointed so every later read sees the same
+    numbering. A table of one row per partition turns positions into global
+    ranks through a broadcast join.
     """
     ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_id", 33)).withColumn(
-        "_pos", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+    ordered = ordered.select("*", F.shiftright("_id", 33).alias("_part"),
+                             F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos")
+                             ).drop("_id")
+    checkpoint_root(df.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).drop("_n")
     out = ordered.join(F.broadcast(offsets), "_part").withColumn(
         rank, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
-    return out.drop("_id", "_part", "_pos", "_offset").orderBy(rank)
+    return out.drop("_part", "_pos", "_offset").orderBy(rank)
 
 
 def heavy_keys(df: DataFrame, key: str, rows_per_task: int = 200_000,
                max_keys: int = 10_000) -> DataFrame:
-    """Keys holding more than ``rows_per_task`` rows, with a split factor.
+    """The largest keys holding more than ``rows_per_task`` rows, with a split factor.
 
-    The threshold is never below total_rows / max_keys, so the result has at
-    most ``max_keys`` rows and is safe to broadcast. ``splits`` is how many
-    tasks a key's work is spread over.
+    At most ``max_keys`` keys are returned (the largest), so the result is
+    safe to broadcast whatever the input size; any other key simply joins
+    unsplit. ``_splits`` is how many tasks a key's work is spread over.
     """
     sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_size"))
-    total = df.count()
-    threshold = max(rows_per_task, math.ceil(total / max_keys))
-    return sizes.where(F.col("_size") > threshold).select(
-        key, F.ceil(F.col("_size") / F.lit(threshold)).cast("int").alias("_splits"))
+    big = sizes.where(F.col("_size") > rows_per_task).orderBy(F.desc("_size")).limit(max_keys)
+    return big.select(key, F.ceil(F.col("_size") / F.lit(rows_per_task)).cast("int").alias("_splits"))
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, left_spread: str,

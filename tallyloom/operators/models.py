@@ -6,24 +6,44 @@ same on every run and independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (IDF, HashingTF, Normalizer, OneHotEncoder, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import scratch_path
+
+
+def fitted(pipeline: Pipeline, data: DataFrame) -> PipelineModel:
+    """Fit, then store the model under the checkpoint root and load it back.
+
+    The stored model is the artifact to reuse, and the loaded copy carries no
+    training summary (which would otherwise drag the training DataFrame
+    into every task that applies the model).
+    """
+    path = scratch_path(data.sparkSession, "model")
+    pipeline.fit(data).write().save(path)
+    return PipelineModel.load(path)
+
 
 def holdout(df: DataFrame, key: F.Column, test_share: float = 0.2, seed: int = 11) -> F.Column:
     """True for rows in the held-out test share (a hash of ``key`` and ``seed``)."""
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1000)) < int(test_share * 1000)
 
 
-def win_probability_model(games: DataFrame, test_share: float = 0.2) -> DataFrame:
+def log_loss(scored: DataFrame, label: str) -> float:
+    """Mean binary log loss of ``probability`` against a 0/1 label column."""
+    p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-12)), F.lit(1 - 1e-12))
+    y = F.col(label)
+    return scored.agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))).first()[0]
+
+
+def win_probability_model(games: DataFrame, test_share: float = 0.2,
+                          regularization: tuple[float, ...] = (0.003, 0.03, 0.3)) -> DataFrame:
     """(line_id, name, hour, weekday, won, p_win, split) for every accepted game.
 
     A logistic regression on the hero and the UTC hour and weekday of play
@@ -36,21 +56,24 @@ def win_probability_model(games: DataFrame, test_share: float = 0.2) -> DataFram
         ((F.floor(F.unix_micros("played_at") / F.lit(86_400_000_000)) + 3) % 7).cast("int").alias("weekday"),
         (F.col("outcome") >= 1).cast("double").alias("won"),
     ).withColumn("split", F.when(holdout(games, F.col("line_id"), test_share), "test").otherwise("train"))
-    lr = LogisticRegression(featuresCol="features", labelCol="won", maxIter=50)
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="name", outputCol="hero_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["hero_ix", "hour", "weekday"],
-                      outputCols=["hero_vec", "hour_vec", "weekday_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["hero_vec", "hour_vec", "weekday_vec"], outputCol="features"),
-        lr,
-    ])
-    # The regularization strength is chosen on a validation part of the
-    # training share by log loss, so a weak signal is not over-fitted.
-    tuned = TrainValidationSplit(
-        estimator=pipeline, trainRatio=0.75, seed=3,
-        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, [0.003, 0.03, 0.3]).build(),
-        evaluator=MulticlassClassificationEvaluator(labelCol="won", metricName="logLoss"))
-    model = tuned.fit(rows.where(F.col("split") == "train")).bestModel
+    def pipeline(reg: float) -> Pipeline:
+        return Pipeline(stages=[
+            StringIndexer(inputCol="name", outputCol="hero_ix", handleInvalid="keep"),
+            OneHotEncoder(inputCols=["hero_ix", "hour", "weekday"],
+                          outputCols=["hero_vec", "hour_vec", "weekday_vec"], handleInvalid="keep"),
+            VectorAssembler(inputCols=["hero_vec", "hour_vec", "weekday_vec"], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="won", maxIter=50, regParam=reg),
+        ])
+
+    # The regularization strength is chosen by log loss on a validation part
+    # of the training share, so a weak signal is not over-fitted; then the
+    # model is refitted on the whole training share.
+    train = rows.where(F.col("split") == "train")
+    fit_part = train.where(~holdout(train, F.col("line_id"), 0.25, seed=3))
+    check_part = train.where(holdout(train, F.col("line_id"), 0.25, seed=3))
+    best = min(regularization, key=lambda reg: log_loss(
+        fitted(pipeline(reg), fit_part).transform(check_part), "won"))
+    model = fitted(pipeline(best), train)
     scored = model.transform(rows)
     return scored.select("line_id", "name", "hour", "weekday", "won",
                          vector_to_array("probability")[1].alias("p_win"), "split")
@@ -92,7 +115,7 @@ def follow_back_model(simple: DataFrame, test_share: float = 0.2) -> DataFrame:
         VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="follows_back", maxIter=100),
     ])
-    model = pipeline.fit(rows.where(F.col("split") == "train"))
+    model = fitted(pipeline, rows.where(F.col("split") == "train"))
     return model.transform(rows).select(
         "src", "dst", "follows_back", vector_to_array("probability")[1].alias("p_follow_back"), "split")
 
@@ -114,5 +137,5 @@ def file_clusters(words: DataFrame, k: int = 8, features: int = 1 << 16, seed: i
         BisectingKMeans(featuresCol="features", k=k, seed=seed, distanceMeasure="cosine",
                         minDivisibleClusterSize=2),
     ])
-    model = pipeline.fit(docs)
+    model = fitted(pipeline, docs)
     return model.transform(docs).select("file", F.col("prediction").cast("int").alias("cluster"))

@@ -1,6 +1,6 @@
 """Learned models judged on held-out rows; report layouts on built rows."""
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
@@ -10,8 +10,13 @@ from tallyloom.plans import models, reports
 def test_follow_back_model_ranks_held_out_pairs(spark):
     scored = models.follow_back_model(spark, tables_dir("sf0.01"))
     test = scored.where("split = 'test'")
-    auc = BinaryClassificationEvaluator(rawPredictionCol="p_follow_back",
-                                        labelCol="follows_back").evaluate(test)
+    # Area under the ROC curve from ranks (Mann-Whitney), ties averaged.
+    ranked = test.withColumn("r", F.rank().over(Window.orderBy("p_follow_back"))).withColumn(
+        "r", F.avg("r").over(Window.partitionBy("p_follow_back")))
+    s = ranked.agg(F.sum(F.when(F.col("follows_back") == 1, F.col("r"))).alias("rs"),
+                   F.sum("follows_back").alias("pos"), F.count("*").alias("n")).first()
+    neg = s.n - s.pos
+    auc = (s.rs - s.pos * (s.pos + 1) / 2) / (s.pos * neg)
     assert auc > 0.7
 
 
