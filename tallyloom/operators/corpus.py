@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import base_name, clean_words, raw_tokens
+from tallyloom.functions.text import base_name, clean_words, raw_tokens, trim_ws
 from tallyloom.operators.common import global_rank, top_k, top_per_group
 
 
@@ -162,3 +162,13 @@ def distinct_words_per_file(corpus: DataFrame, rsd: float = 0.01,
              .groupBy("file").agg(F.count(F.lit(1)).alias("exact")))
     return (est.join(exact, "file", "left")
             .select("file", F.coalesce("exact", "est").cast("bigint").alias("words")))
+
+
+def repeated_lines(corpus: DataFrame, min_files: int = 2) -> DataFrame:
+    """(line, files, n) for non-blank lines present in at least ``min_files`` files."""
+    per_file = (corpus.where(trim_ws("line") != "")
+                .groupBy("line", base_name("path").alias("file"))
+                .agg(F.count(F.lit(1)).alias("c")))
+    return (per_file.groupBy("line").agg(F.count(F.lit(1)).alias("files"),
+                                         F.sum("c").cast("bigint").alias("n"))
+            .where(F.col("files") >= min_files))

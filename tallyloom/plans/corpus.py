@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import corpus as C
-from tallyloom.plans.sql_common import CLEAN_WORDS, FILE, RAW_TOKENS
+from tallyloom.plans.sql_common import CLEAN_WORDS, FILE, RAW_TOKENS, WS_CHARS
 from tallyloom.session import scratch_path
 from tallyloom.sources.keyvalue import read_pairs, write_pairs
 from tallyloom.sources.tables import read_table
@@ -220,3 +220,18 @@ def compact_then_index(spark: SparkSession, tables: str) -> DataFrame:
 COMPACT_THEN_INDEX_LISTED_SQL = INDEX_LISTED_SQL
 WORD_POSTINGS_LISTED_SQL = (f"SELECT word, list_sort(list({{'file': file, 'n': n}})) AS postings "
                             f"FROM ({COUNTS_SQL}) GROUP BY word")
+
+
+def repeated_lines(spark: SparkSession, tables: str, min_files: int = 2) -> DataFrame:
+    """Non-blank line texts found in at least ``min_files`` files (boilerplate).
+
+    ``files`` counts distinct files holding the exact text and ``n`` all its
+    occurrences. Each (line, file) is reduced map-side first, so a line
+    repeated in every file costs one row per file and task.
+    """
+    return C.repeated_lines(_corpus(spark, tables), min_files)
+
+
+REPEATED_LINES_SQL = f"""
+SELECT line, count(DISTINCT {FILE}) AS files, count(*) AS n FROM corpus_lines
+WHERE trim(line, {WS_CHARS}) <> '' GROUP BY line HAVING count(DISTINCT {FILE}) >= 2"""

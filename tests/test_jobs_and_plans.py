@@ -94,3 +94,30 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark):
 def test_top_per_group_limits_before_shuffle(spark):
     plan = _plan(corpus.top_three_files_per_word(spark, tables_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def _write_avro(spark, path, contents):
+    jvm = spark._jvm
+    schema = jvm.org.apache.avro.Schema.Parser().parse(
+        '{"type":"record","name":"EmployeeRecord","fields":[{"name":"content","type":"string"}]}')
+    writer = jvm.org.apache.avro.file.DataFileWriter(jvm.org.apache.avro.generic.GenericDatumWriter(schema))
+    writer.create(schema, jvm.java.io.File(path))
+    for c in contents:
+        rec = jvm.org.apache.avro.generic.GenericData.Record(schema)
+        rec.put("content", c)
+        writer.append(rec)
+    writer.close()
+
+
+def test_load_records_from_avro_appends(spark, scratch):
+    folder = os.path.join(scratch, "records")
+    os.makedirs(folder)
+    # Made-up employee records, one malformed on purpose.
+    _write_avro(spark, os.path.join(folder, "part-0.avro"),
+                ["7 kim 30 1", "7 ann 31 2", "8  bo\t40 3 extra", "9 cy old 1"])
+    target, quarantine = os.path.join(scratch, "employee"), os.path.join(scratch, "q")
+    jobs.load_employee_records(spark, folder, target, quarantine, fmt="avro")
+    jobs.load_employee_records(spark, folder, target, quarantine, fmt="avro")
+    rows = sorted(map(tuple, spark.read.parquet(target).collect()))
+    assert rows == [(7, "ann", 31, 2), (7, "ann", 31, 2), (8, "bo", 40, 3), (8, "bo", 40, 3)]
+    assert [r.content for r in spark.read.parquet(quarantine).collect()] == ["9 cy old 1"]
