@@ -1,7 +1,12 @@
-"""Command line: ``python -m tallyloom.plans.cli JOB --input DIR --output DIR``.
+"""Command line: ``python -m tallyloom JOB --input DIR --output DIR``.
 
 ``--input`` is the folder holding the input tables; jobs that quarantine
-rejected rows take ``--quarantine DIR``.
+rejected rows take ``--quarantine DIR``. Table transfers use their own
+arguments:
+
+* ``copy_adult_users --input TABLES --target PATH_OR_JDBC_URL [--table NAME]``
+* ``load_employee_records --records PATH --target PATH_OR_JDBC_URL [--format avro]``
+* ``upsert_employee_records --employees PATH --records PATH --output PATH``
 """
 
 from __future__ import annotations
@@ -37,20 +42,46 @@ JOBS = {
     "number_range_buckets": jobs.number_range_buckets,
     "department_lookup_broadcast": jobs.department_lookup_broadcast,
     "department_lookup_shuffle": jobs.department_lookup_shuffle,
+    "inverted_index": jobs.inverted_index_of_tables,
+    "parse_game_lines": jobs.parse_game_lines,
+    "follow_edges": jobs.follow_edges,
+    "export_employees_by_age": jobs.export_employees_by_age,
+    "export_all_employees": jobs.export_all_employees,
 }
+NO_QUARANTINE = {"word_file_counts", "word_counts_with_counters", "top_three_files_per_word",
+                 "top_ten_word_counts", "word_postings", "compact_corpus", "compact_then_index",
+                 "total_sort_numbers", "inverted_index", "export_employees_by_age",
+                 "export_all_employees"}
+TRANSFERS = ("copy_adult_users", "load_employee_records", "upsert_employee_records")
 
 
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="tallyloom")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--input", required=True, help="folder holding the input tables")
-    parser.add_argument("--output", required=True, help="output folder (replaced)")
+    parser.add_argument("job", choices=sorted([*JOBS, *TRANSFERS]))
+    parser.add_argument("--input", help="folder holding the input tables")
+    parser.add_argument("--output", help="output folder (replaced)")
     parser.add_argument("--quarantine", help="folder for rejected rows")
+    parser.add_argument("--target", help="table to append to: a Parquet path or a jdbc: URL")
+    parser.add_argument("--table", help="database table name for a jdbc: target")
+    parser.add_argument("--records", help="record file or folder")
+    parser.add_argument("--employees", help="employee table (Parquet) to merge into")
+    parser.add_argument("--format", default=None, help="record file format: avro or parquet")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
-    kwargs = {"quarantine": args.quarantine} if args.quarantine else {}
-    result = JOBS[args.job](spark, args.input, args.output, **kwargs)
+    extra = {"quarantine": args.quarantine} if args.quarantine else {}
+    if args.job == "copy_adult_users":
+        result = jobs.copy_adult_users(spark, args.input, args.target, args.table)
+    elif args.job == "load_employee_records":
+        result = jobs.load_employee_records(spark, args.records, args.target, args.quarantine,
+                                            fmt=args.format or "avro", table=args.table)
+    elif args.job == "upsert_employee_records":
+        result = jobs.upsert_employee_records(spark, args.employees, args.records, args.output,
+                                              args.quarantine, fmt=args.format or "parquet")
+    elif args.job in NO_QUARANTINE:
+        result = JOBS[args.job](spark, args.input, args.output)
+    else:
+        result = JOBS[args.job](spark, args.input, args.output, **extra)
     print(json.dumps(result, default=str))
     return result
 

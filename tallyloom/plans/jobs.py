@@ -330,3 +330,36 @@ def export_employees(spark: SparkSession, tables: str, output: str,
     ordered = S.export_order(staff.select("id", "name", "age", "department"))
     write_lines(layouts.fields_line(ordered, ["id", "name", "age", "department"]), output)
     return {"output": output}
+
+
+def inverted_index_of_tables(spark: SparkSession, tables: str, output: str) -> dict:
+    """``token<TAB>(file<4 blanks>)*`` lines straight from the corpus table."""
+    pairs = C.non_empty_lines(C.with_file(read_table(spark, tables, "corpus_lines")))
+    write_lines(layouts.index_line(C.inverted_index(pairs)), output)
+    return {"output": output}
+
+
+def parse_game_lines(spark: SparkSession, tables: str, output: str,
+                     quarantine: str | None = None) -> dict:
+    """Typed game lines as Parquet; rejected lines (line_id, line) quarantined."""
+    parsed = GM.parse_game_lines(read_table(spark, tables, "game_lines"))
+    _quarantine(parsed, quarantine)
+    write_parquet(parsed.accepted, output)
+    return {"output": output}
+
+
+def follow_edges(spark: SparkSession, tables: str, output: str,
+                 quarantine: str | None = None) -> dict:
+    """(line_id, src, dst) edges as Parquet; lines without a colon quarantined."""
+    write_parquet(GR.follow_edges(_follow(spark, tables, quarantine)), output)
+    return {"output": output}
+
+
+def export_employees_by_age(spark: SparkSession, tables: str, output: str) -> dict:
+    """ONE employee per age outside department 2; see ``export_employees``."""
+    return export_employees(spark, tables, output, one_per_age=True)
+
+
+def export_all_employees(spark: SparkSession, tables: str, output: str) -> dict:
+    """Every employee outside department 2, ascending by age."""
+    return export_employees(spark, tables, output, one_per_age=False)

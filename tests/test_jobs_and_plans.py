@@ -121,3 +121,16 @@ def test_load_records_from_avro_appends(spark, scratch):
     rows = sorted(map(tuple, spark.read.parquet(target).collect()))
     assert rows == [(7, "ann", 31, 2), (7, "ann", 31, 2), (8, "bo", 40, 3), (8, "bo", 40, 3)]
     assert [r.content for r in spark.read.parquet(quarantine).collect()] == ["9 cy old 1"]
+
+
+def test_command_line_runs_jobs(spark, scratch):
+    from tallyloom.plans.cli import main
+    out = os.path.join(scratch, "edges")
+    main(["follow_edges", "--input", tables_dir("odd"), "--output", out,
+          "--quarantine", os.path.join(scratch, "q")])
+    assert spark.read.parquet(out).count() == graph.follow_edges(spark, tables_dir("odd")).count()
+    main(["upsert_employee_records", "--employees", os.path.join(tables_dir("odd"), "employees.parquet"),
+          "--records", os.path.join(tables_dir("odd"), "employee_records.parquet"),
+          "--output", os.path.join(scratch, "merged")])
+    merged = spark.read.parquet(os.path.join(scratch, "merged"))
+    assert merged.count() == staff.upsert_employee_records(spark, tables_dir("odd")).count()
