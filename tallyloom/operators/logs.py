@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import leading_fields
 from tallyloom.operators.common import Parsed
+from tallyloom.session import checkpoint_root
 
 
 def parse_access_log(log: DataFrame) -> Parsed:
@@ -53,13 +54,15 @@ def distinct_ips_per_action(requests: DataFrame, rsd: float = 0.01,
 def heavy_ips(requests: DataFrame, report_share: float = 0.0075) -> DataFrame:
     """(ip, n) for IPs holding at least ``report_share`` of all requests.
 
-    Counts are exact (map-side partial aggregation keeps this one cheap
-    shuffle of one row per IP and task), which meets any error allowance;
-    the share threshold sits between "must report" (1%) and "must not
-    report" (0.5%).
+    Counts are exact, which meets any error allowance: map-side partial
+    aggregation makes this one cheap shuffle of one row per IP and task.
+    The per-IP counts are checkpointed once, so the total and the filter
+    both read them instead of scanning the log twice. The share threshold
+    sits between "must report" (1%) and "must not report" (0.5%).
     """
-    counts = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
-    total = requests.count()
+    checkpoint_root(requests.sparkSession)
+    counts = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(report_share * total))
 
 
