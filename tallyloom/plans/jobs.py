@@ -363,3 +363,19 @@ def export_employees_by_age(spark: SparkSession, tables: str, output: str) -> di
 def export_all_employees(spark: SparkSession, tables: str, output: str) -> dict:
     """Every employee outside department 2, ascending by age."""
     return export_employees(spark, tables, output, one_per_age=False)
+
+
+def copy_table(spark: SparkSession, source: DataFrame, target: str, where: str = "age > 10",
+               key: str = "id", order: list[str] | None = None, table: str | None = None,
+               properties: dict[str, str] | None = None) -> dict:
+    """Copy the rows of ``source`` matching ``where`` into ``target``, one per ``key``.
+
+    The surviving row per key is the smallest by ``order`` (default: the
+    other columns in order, NULLs first). ``source`` can be any DataFrame,
+    e.g. ``sources.jdbc.read_db_table(...)`` with the condition pushed into
+    the database.
+    """
+    order = order or [c for c in source.columns if c != key]
+    rows = S.smallest_row_per_key(source.where(where), [key], order)
+    append_rows(rows.select(*source.columns), target, table, properties)
+    return {"target": target}

@@ -134,3 +134,35 @@ def test_command_line_runs_jobs(spark, scratch):
           "--output", os.path.join(scratch, "merged")])
     merged = spark.read.parquet(os.path.join(scratch, "merged"))
     assert merged.count() == staff.upsert_employee_records(spark, tables_dir("odd")).count()
+
+
+def test_read_corpus_keeps_file_names_exact(spark, scratch):
+    from tallyloom.operators import corpus as C
+    from tallyloom.sources.text import read_corpus
+    folder = os.path.join(scratch, "texts", "a")
+    os.makedirs(folder)
+    for name, body in [("plain.txt", "x y\n\nz\n"), ("with blank+plus.txt", "a, b\n"), ("é 100%.txt", "c\n")]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    rows = C.with_file(read_corpus(spark, os.path.join(scratch, "texts", "a"))).select("file", "line")
+    got = sorted(map(tuple, rows.collect()))
+    assert got == sorted([("plain.txt", "x y"), ("plain.txt", ""), ("plain.txt", "z"),
+                          ("with blank+plus.txt", "a, b"), ("é 100%.txt", "c")])
+
+
+def test_random_ints_are_bounded_and_reproducible(spark):
+    from pyspark.sql import functions as F
+    from tallyloom.sources.generated import random_ints
+    a = random_ints(spark, 50_000, 100, seed=3, partitions=7)
+    b = random_ints(spark, 50_000, 100, seed=3, partitions=2)
+    stats = a.agg(F.count("*"), F.min("n"), F.max("n"), F.countDistinct("n")).first()
+    assert tuple(stats) == (50_000, 0, 99, 100)
+    assert sorted(r.n for r in a.collect()) == sorted(r.n for r in b.collect())
+
+
+def test_copy_table_keeps_one_row_per_key(spark, scratch):
+    users = spark.createDataFrame([(1, "a", 10), (2, "b", 11), (2, "c", 12), (3, None, 40)],
+                                  "id long, name string, age int")
+    target = os.path.join(scratch, "user_bak")
+    jobs.copy_table(spark, users, target)
+    assert sorted(map(tuple, spark.read.parquet(target).collect())) == [(2, "b", 11), (3, None, 40)]
