@@ -7,7 +7,7 @@ rejected. Text is exact: ``GET`` and ``get`` are different actions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import leading_fields
@@ -71,3 +71,29 @@ def ip_windows(requests: DataFrame, minutes: int = 5) -> DataFrame:
     w = F.window("logged_at", f"{minutes} minutes")
     return (requests.groupBy("ip", w.alias("w")).agg(F.count(F.lit(1)).alias("n"))
             .select("ip", F.col("w.start").alias("window_start"), "n"))
+
+
+def sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(ip, session_start, session_end, requests): an IP's requests split
+    wherever more than ``gap_minutes`` pass between consecutive requests.
+
+    Time is cut into buckets one gap wide. No gap inside a bucket can exceed
+    the limit, so each (ip, bucket) is summarized by a partial aggregate to
+    (first, last, count), and sessions are stitched over those summaries: a
+    per-IP window sees at most one row per bucket of its time span, however
+    many requests a hot IP sends.
+    """
+    gap_us = gap_minutes * 60 * 1_000_000
+    t = F.unix_micros("logged_at")
+    buckets = requests.groupBy("ip", F.floor(t / F.lit(gap_us)).alias("b")).agg(
+        F.min(t).alias("s"), F.max(t).alias("e"), F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("ip").orderBy("b")
+    prev_end = F.lag("e").over(w)
+    starts = buckets.withColumn(
+        "new", F.when(prev_end.isNull() | (F.col("s") - prev_end > gap_us), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("ip", "sid").agg(
+        F.timestamp_micros(F.min("s")).alias("session_start"),
+        F.timestamp_micros(F.max("e")).alias("session_end"),
+        F.sum("n").cast("bigint").alias("requests")).drop("sid")

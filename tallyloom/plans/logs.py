@@ -58,3 +58,18 @@ def approx_top_ips(spark: SparkSession, tables: str) -> DataFrame:
 
 
 IP_COUNTS_SQL = REQUESTS_PER_IP_SQL
+
+
+def ip_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> DataFrame:
+    """Each IP's request sessions: runs of requests with no gap over 30 minutes."""
+    return L.sessions(_requests(spark, tables), gap_minutes)
+
+
+IP_SESSIONS_SQL = f"""
+WITH r AS (SELECT ip, logged_at FROM ({REQUESTS_SQL})),
+g AS (SELECT *, CASE WHEN lag(logged_at) OVER (PARTITION BY ip ORDER BY logged_at) IS NULL
+           OR logged_at - lag(logged_at) OVER (PARTITION BY ip ORDER BY logged_at) > INTERVAL 30 MINUTE
+           THEN 1 ELSE 0 END AS new FROM r),
+s AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY logged_at ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT ip, min(logged_at) AS session_start, max(logged_at) AS session_end, count(*) AS requests
+FROM s GROUP BY ip, sid"""

@@ -250,3 +250,15 @@ def test_suggestions_and_triangles(spark):
     tri, _ = edges_of(spark, ["A:B", "B:C", "C:A", "C:D"])
     got = {r.user: r.triangles for r in GR.triangle_counts(GR.simple_edges(tri)).collect()}
     assert got == {"A": 1, "B": 1, "C": 1, "D": 0}
+
+
+def test_sessions_split_only_on_gaps_over_the_limit(spark):
+    us = datetime.timedelta(microseconds=1)
+    m = datetime.timedelta(minutes=1)
+    times = [T0, T0 + 30 * m, T0 + 60 * m, T0 + 90 * m + us, T0 + 100 * m, T0 + 200 * m]
+    log = spark.createDataFrame([(i, t, t, "h get") for i, t in enumerate(times)],
+                                "entry_id long, received_at timestamp, logged_at timestamp, line string")
+    got = sorted((r.session_start, r.session_end, r.requests)
+                 for r in L.sessions(L.parse_access_log(log).accepted).collect())
+    assert got == [(T0, T0 + 60 * m, 3), (T0 + 90 * m + us, T0 + 100 * m, 2),
+                   (T0 + 200 * m, T0 + 200 * m, 1)]
