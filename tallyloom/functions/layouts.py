@@ -97,3 +97,23 @@ def prefix_line(df: DataFrame) -> DataFrame:
 def fields_line(df: DataFrame, columns: list[str], sep: str = " ", null: str = "null") -> DataFrame:
     """Columns joined by ``sep``, NULL printed as ``null``."""
     return df.select(F.concat_ws(sep, *[F.coalesce(_s(c), F.lit(null)) for c in columns]).alias("value"))
+
+
+LAYOUTS = {
+    "word_file_n": word_file_n,
+    "postings": postings_line,
+    "index": index_line,
+    "labelled_adjacency": labelled_adjacency,
+    "user_lists": user_lists_line,
+    "followers": follower_line,
+    "pair": pair_line,
+    "shared": shared_line,
+    "ip_action": ip_action_line,
+    "band": band_line,
+    "prefix": prefix_line,
+}
+
+
+def format_report(df: DataFrame, layout: str) -> DataFrame:
+    """Render ``df`` in a named layout (see ``LAYOUTS``) as one ``value`` column."""
+    return LAYOUTS[layout](df)

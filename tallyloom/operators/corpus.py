@@ -24,7 +24,7 @@ def file_names(corpus: DataFrame) -> DataFrame:
 
 def non_empty_lines(corpus: DataFrame) -> DataFrame:
     """Drop lines that are exactly empty; blank-only lines stay."""
-    return corpus.where(F.col("line") != "")
+    return corpus.where(~F.col("line").eqNullSafe(F.lit("")))
 
 
 def word_tokens(corpus: DataFrame) -> DataFrame:

@@ -116,10 +116,12 @@ def hops_from(simple: DataFrame, source: str, max_rounds: int = 100_000,
     """
     spark = simple.sparkSession
     checkpoint_root(spark)
+    # The edges are read and parsed once; every round reads this copy.
+    edges = simple.select(F.col("src").alias("user"), "dst").checkpoint(eager=True)
     reached = spark.createDataFrame([(source, 0)], "user string, hops int")
     frontier = reached.select("user")
     for round_no in range(1, max_rounds + 1):
-        nxt = (frontier.join(simple.select(F.col("src").alias("user"), "dst"), "user")
+        nxt = (frontier.join(edges, "user")
                .select(F.col("dst").alias("user")).distinct()
                .join(reached.select("user"), "user", "left_anti"))
         nxt = _cut(nxt, round_no, checkpoint_every)

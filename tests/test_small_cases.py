@@ -262,3 +262,18 @@ def test_sessions_split_only_on_gaps_over_the_limit(spark):
                  for r in L.sessions(L.parse_access_log(log).accepted).collect())
     assert got == [(T0, T0 + 60 * m, 3), (T0 + 90 * m + us, T0 + 100 * m, 2),
                    (T0 + 200 * m, T0 + 200 * m, 1)]
+
+
+def test_generic_row_operators(spark):
+    from tallyloom.functions.layouts import format_report
+    from tallyloom.operators import relational as R
+    df = spark.createDataFrame([(1, "a", 5), (1, "a", 5), (1, None, 9), (2, "", 3)],
+                               "id long, name string, age int")
+    assert R.filter_rows(df, "age > 4", ["id"]).count() == 3
+    assert R.drop_empty(df, "name").count() == 3
+    assert R.distinct_rows(df).count() == 3
+    assert sorted(map(tuple, R.dedupe_by_key(df, ["id"]).collect())) == [(1, None, 9), (2, "", 3)]
+    u = R.union_sources({"x": df.select("id"), "y": df.select("id")})
+    assert u.groupBy("source").count().count() == 2
+    counts = _counts(spark, [("w", "f", 3)])
+    assert format_report(counts, "word_file_n").first().value == "w\tf---3"
