@@ -27,7 +27,7 @@ def graph_nodes(simple: DataFrame) -> DataFrame:
             .union(simple.select(F.col("dst").alias("user"))).distinct())
 
 
-def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
+def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
                 max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
     """(user, rank): stationary distribution of the random surfer.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,7 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut lineage there and streaming jobs keep their progress
-    there. It must be storage every executor can reach (HDFS, S3, ...).
+    there. On a cluster it must be storage every executor can reach (HDFS,
+    S3, ...) and is required; a local-mode session without one gets a new
+    temporary folder.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
@@ -55,6 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if spark.sparkContext.master.startswith("local"):
+        # Single-machine run: every task sees the local file system.
+        local = tempfile.mkdtemp(prefix="tallyloom-checkpoints-")
+        spark.sparkContext.setCheckpointDir(local)
+        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(for example an HDFS or object-store path) before running this job")
