@@ -172,3 +172,16 @@ def repeated_lines(corpus: DataFrame, min_files: int = 2) -> DataFrame:
     return (per_file.groupBy("line").agg(F.count(F.lit(1)).alias("files"),
                                          F.sum("c").cast("bigint").alias("n"))
             .where(F.col("files") >= min_files))
+
+
+def first_occurrences(corpus: DataFrame) -> DataFrame:
+    """(line_id, path, line_no, line): each distinct line text once, at its
+    first place by path then line number.
+
+    ``min`` over a (path, line_no, line_id) struct is a partial aggregate, so
+    a line repeated in every file (or the empty line) costs one row per map
+    task before the shuffle.
+    """
+    first = corpus.groupBy("line").agg(F.min(F.struct("path", "line_no", "line_id")).alias("f"))
+    return first.select(F.col("f.line_id").alias("line_id"), F.col("f.path").alias("path"),
+                        F.col("f.line_no").alias("line_no"), "line")

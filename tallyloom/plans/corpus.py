@@ -235,3 +235,14 @@ def repeated_lines(spark: SparkSession, tables: str, min_files: int = 2) -> Data
 REPEATED_LINES_SQL = f"""
 SELECT line, count(DISTINCT {FILE}) AS files, count(*) AS n FROM corpus_lines
 WHERE trim(line, {WS_CHARS}) <> '' GROUP BY line HAVING count(DISTINCT {FILE}) >= 2"""
+
+
+def corpus_line_dedupe(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct corpus line text once, kept at its first path and line number."""
+    return C.first_occurrences(_corpus(spark, tables))
+
+
+CORPUS_LINE_DEDUPE_SQL = """
+SELECT line_id, path, line_no, line FROM (
+  SELECT *, row_number() OVER (PARTITION BY line ORDER BY path, line_no, line_id) AS rn
+  FROM corpus_lines) WHERE rn = 1"""

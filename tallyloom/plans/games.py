@@ -19,7 +19,7 @@ def _rates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 GAMES_SQL = f"""
-SELECT line_id, played_at, name, CAST(t AS INTEGER) AS outcome FROM (
+SELECT line_id, timezone('UTC', played_at) AS played_at, name, CAST(t AS INTEGER) AS outcome FROM (
   SELECT line_id, played_at, split_part(line, ',', 1) AS name,
          trim(split_part(line, ',', 2), {WS_CHARS}) AS t
   FROM game_lines WHERE strpos(line, ',') > 0)
@@ -73,7 +73,7 @@ def daily_win_rates(spark: SparkSession, tables: str) -> DataFrame:
     return G.daily_win_rates(_games(spark, tables))
 
 
-DAILY_WIN_RATES_SQL = (f"SELECT name, timezone('UTC', played_at)::DATE AS day, "
+DAILY_WIN_RATES_SQL = (f"SELECT name, CAST(played_at AS DATE) AS day, "
                        f"count(*) AS games, sum(outcome)::DOUBLE / count(*) AS rate "
                        f"FROM ({GAMES_SQL}) GROUP BY ALL")
 

@@ -40,7 +40,8 @@ def access_log_distinct(spark: SparkSession, tables: str) -> DataFrame:
     return L.distinct_records(read_table(spark, tables, "access_log"))
 
 
-ACCESS_LOG_DISTINCT_SQL = "SELECT DISTINCT entry_id, received_at, logged_at, line FROM access_log"
+ACCESS_LOG_DISTINCT_SQL = ("SELECT DISTINCT entry_id, timezone('UTC', received_at) AS received_at, "
+                           "timezone('UTC', logged_at) AS logged_at, line FROM access_log")
 
 
 def approx_distinct_ips(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,5 +72,6 @@ g AS (SELECT *, CASE WHEN lag(logged_at) OVER (PARTITION BY ip ORDER BY logged_a
            OR logged_at - lag(logged_at) OVER (PARTITION BY ip ORDER BY logged_at) > INTERVAL 30 MINUTE
            THEN 1 ELSE 0 END AS new FROM r),
 s AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY logged_at ROWS UNBOUNDED PRECEDING) AS sid FROM g)
-SELECT ip, min(logged_at) AS session_start, max(logged_at) AS session_end, count(*) AS requests
+SELECT ip, timezone('UTC', min(logged_at)) AS session_start,
+       timezone('UTC', max(logged_at)) AS session_end, count(*) AS requests
 FROM s GROUP BY ip, sid"""

@@ -74,3 +74,22 @@ def test_windows_close_and_late_rows_are_bounded(spark, scratch):
     rows = closed.unionByName(jobs.open_ip_windows(spark, ckpt))
     assert rows.agg(F.sum("n")).first()[0] == 30
     assert rows.groupBy("ip", "window_start").count().where("count > 1").count() == 0
+
+
+def test_follower_counts_resume_and_match_batch(spark, scratch):
+    from tallyloom.operators import graph as GR
+    schema = "line_id long, line string"
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    first = [(1, "A:B,C,B"), (2, "B:A"), (3, "nocolon")]
+    second = [(4, "C:A,B"), (5, "A:B"), (6, "D:")]
+    for name, rows in (("a", first), ("b", second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, name))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        for q in jobs.start_follower_counts(stream, table, ckpt, os.path.join(scratch, "q"), once=True):
+            q.awaitTermination()
+    got = sorted(map(tuple, keyed_table.current(spark, table, ["user"]).collect()))
+    batch = spark.createDataFrame(first + second, schema)
+    expected = GR.follower_counts(GR.follow_edges(GR.parse_follow_lines(batch).accepted))
+    assert got == sorted(map(tuple, expected.collect()))
