@@ -29,6 +29,13 @@ def base_name(path: str | Column) -> Column:
     return F.substring_index(col_(path), "/", -1)
 
 
+def word_pieces(line: str | Column) -> Column:
+    """array<string> of a line's pieces with non-word characters deleted;
+    may hold empty strings. Explode it and drop the empty pieces (a plain
+    filter after the explode stays in generated code)."""
+    return F.split(F.regexp_replace(col_(line), NOT_WORD_CHARS, ""), WS_RUN)
+
+
 def clean_words(line: str | Column) -> Column:
     """array<string> of cleaned words of a line.
 
@@ -37,8 +44,7 @@ def clean_words(line: str | Column) -> Column:
     dropped. Deleting before splitting is equivalent, because no whitespace
     character belongs to those categories, and costs one regex pass per line.
     """
-    stripped = F.regexp_replace(col_(line), NOT_WORD_CHARS, "")
-    return F.filter(F.split(stripped, WS_RUN), lambda w: w != "")
+    return F.array_remove(word_pieces(line), "")
 
 
 def raw_tokens(line: str | Column) -> Column:

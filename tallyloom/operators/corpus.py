@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import base_name, clean_words, raw_tokens, trim_ws
+from tallyloom.functions.text import base_name, clean_words, raw_tokens, trim_ws, word_pieces
 from tallyloom.operators.common import global_rank, top_k, top_per_group
 
 
@@ -30,7 +30,7 @@ def non_empty_lines(corpus: DataFrame) -> DataFrame:
 def word_tokens(corpus: DataFrame) -> DataFrame:
     """(line_id, file, word): one row per cleaned word occurrence."""
     return corpus.select("line_id", base_name("path").alias("file"),
-                         F.explode(clean_words("line")).alias("word"))
+                         F.explode(word_pieces("line")).alias("word")).where(F.col("word") != "")
 
 
 def word_file_counts(corpus: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def word_file_counts(corpus: DataFrame) -> DataFrame:
     row per (word, file, map task).
     """
     words = corpus.select(base_name("path").alias("file"),
-                          F.explode(clean_words("line")).alias("word"))
+                          F.explode(word_pieces("line")).alias("word")).where(F.col("word") != "")
     return words.groupBy("word", "file").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -155,7 +155,7 @@ def distinct_words_per_file(corpus: DataFrame, rsd: float = 0.01,
     whose estimate is small are counted exactly, so small answers are exact.
     """
     words = corpus.select(base_name("path").alias("file"),
-                          F.explode(clean_words("line")).alias("word"))
+                          F.explode(word_pieces("line")).alias("word")).where(F.col("word") != "")
     est = words.groupBy("file").agg(F.approx_count_distinct("word", rsd).alias("est"))
     small = est.where(F.col("est") < exact_below).select("file")
     exact = (words.join(small, "file", "left_semi").distinct()
