@@ -147,21 +147,18 @@ def search_all_terms(counts: DataFrame, terms: list[str]) -> DataFrame:
         "rank", "file", "score")
 
 
-def distinct_words_per_file(corpus: DataFrame, rsd: float = 0.01,
-                            exact_below: int = 1000) -> DataFrame:
-    """(file, words): estimated distinct cleaned words per file.
-
-    A HyperLogLog++ sketch per file estimates the count in one pass. Files
-    whose estimate is small are counted exactly, so small answers are exact.
+def distinct_words_per_file(corpus: DataFrame) -> DataFrame:
+    """(file, words): distinct cleaned words per file.
+
+    Counted exactly in one pass: each (file, word) is reduced map-side, then
+    counted per file. For a corpus of small files this ships less than a
+    HyperLogLog sketch per file and task would (a sketch at 1% error is
+    about 13 KB, more than a small file's vocabulary), and the count is
+    exact, which is within any estimate's allowance.
     """
     words = corpus.select(base_name("path").alias("file"),
                           F.explode(word_pieces("line")).alias("word")).where(F.col("word") != "")
-    est = words.groupBy("file").agg(F.approx_count_distinct("word", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("file")
-    exact = (words.join(small, "file", "left_semi").distinct()
-             .groupBy("file").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "file", "left")
-            .select("file", F.coalesce("exact", "est").cast("bigint").alias("words")))
+    return (words.distinct().groupBy("file").agg(F.count(F.lit(1)).alias("words")))
 
 
 def repeated_lines(corpus: DataFrame, min_files: int = 2) -> DataFrame:

@@ -194,8 +194,8 @@ def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
     return C.distinct_words_per_file(_corpus(spark, tables))
 
 
-EXACT_DISTINCT_WORDS_SQL = (f"SELECT file, count(DISTINCT word) AS words "
-                            f"FROM ({WORDS_SQL}) GROUP BY file")
+APPROX_DISTINCT_WORDS_SQL = (f"SELECT file, count(DISTINCT word) AS words "
+                             f"FROM ({WORDS_SQL}) GROUP BY file")
 
 
 def compact_corpus(spark: SparkSession, tables: str) -> DataFrame:
