@@ -72,4 +72,4 @@ def streaming_follower_counts(spark: SparkSession, tables: str) -> DataFrame:
     _finish(jobs.start_follower_counts(read_table_stream(spark, tables, "follow_lists"),
                                        f"{root}/table", f"{root}/checkpoint",
                                        f"{root}/quarantine", once=True))
-    return keyed_table.current(spark, f"{root}/table", ["user"])
+    return jobs.follower_counts_table(spark, f"{root}/table")

@@ -94,27 +94,29 @@ def start_follower_counts(lines: DataFrame, table: str, checkpoint: str,
                           quarantine: str | None = None, once: bool = False) -> list[StreamingQuery]:
     """Edge occurrences and distinct followers per user, upserted as they change.
 
-    The state store keeps one running count per (user, follower) pair; each
-    micro-batch records the changed pairs, then recomputes only the users
-    those pairs touch from the pair table.
+    Two state-store queries share the source: one counts edges per user,
+    the other drops repeated (user, follower) pairs and counts the rest.
+    Neither reads its output back, so a micro-batch costs the same however
+    long the job has run. ``follower_counts_table`` joins the two results.
     """
     parsed = GR.parse_follow_lines(lines)
-    pairs = GR.follow_edges(parsed.accepted).groupBy("dst", "src").agg(
-        F.count(F.lit(1)).alias("c"))
-    pair_table = f"{table.rstrip('/')}_pairs"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.write_changes(batch, pair_table, batch_id)
-        spark = batch.sparkSession
-        touched = spark.read.parquet(f"{pair_table}/batch={batch_id}").select("dst").distinct()
-        latest = keyed_table.current(spark, pair_table, ["dst", "src"]).join(touched, "dst", "left_semi")
-        users = latest.groupBy(F.col("dst").alias("user")).agg(
-            F.sum("c").cast("bigint").alias("edges"), F.count(F.lit(1)).alias("followers"))
-        keyed_table.write_changes(users, table, batch_id)
-
-    w = (pairs.writeStream.outputMode("update").foreachBatch(apply)
-         .option("checkpointLocation", f"{checkpoint}/result"))
-    return [_trigger(w, once).start()] + _quarantine(parsed, quarantine, checkpoint, once)
+    edges = GR.follow_edges(parsed.accepted)
+    edge_counts = edges.groupBy(F.col("dst").alias("user")).agg(F.count(F.lit(1)).alias("edges"))
+    follower_counts = (edges.dropDuplicates(["dst", "src"])
+                       .groupBy(F.col("dst").alias("user"))
+                       .agg(F.count(F.lit(1)).alias("followers")))
+    base = table.rstrip("/")
+    return [_upsert(edge_counts, f"{base}/edges", f"{checkpoint}/edges", once),
+            _upsert(follower_counts, f"{base}/followers", f"{checkpoint}/followers", once),
+            ] + _quarantine(parsed, quarantine, checkpoint, once)
+
+
+def follower_counts_table(spark, table: str) -> DataFrame:
+    """(user, edges, followers): the current result of ``start_follower_counts``."""
+    base = table.rstrip("/")
+    return (keyed_table.current(spark, f"{base}/edges", ["user"])
+            .join(keyed_table.current(spark, f"{base}/followers", ["user"]), "user")
+            .select("user", "edges", "followers"))
 
 
 def open_ip_windows(spark, checkpoint: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Each micro-batch writes the rows whose values changed into its own folder
 ``batch=<id>``. Rewriting a folder for the same batch id replaces it, so a
 micro-batch replayed after a failure cannot double-apply. The current table
-is the newest row per key across batches; ``compact`` folds the history into
-one snapshot batch when it grows long.
+is the newest row per key across batches. Streaming jobs only append to
+it; readers pay for the history, so long-lived tables are best snapshotted
+(``current`` written to a new table) on a schedule.
 """
 
 from __future__ import annotations

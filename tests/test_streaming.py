@@ -89,7 +89,7 @@ def test_follower_counts_resume_and_match_batch(spark, scratch):
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
         for q in jobs.start_follower_counts(stream, table, ckpt, os.path.join(scratch, "q"), once=True):
             q.awaitTermination()
-    got = sorted(map(tuple, keyed_table.current(spark, table, ["user"]).collect()))
+    got = sorted(map(tuple, jobs.follower_counts_table(spark, table).collect()))
     batch = spark.createDataFrame(first + second, schema)
     expected = GR.follower_counts(GR.follow_edges(GR.parse_follow_lines(batch).accepted))
     assert got == sorted(map(tuple, expected.collect()))
