@@ -85,6 +85,10 @@ def ranked_postings(spark: SparkSession, tables: str) -> DataFrame:
     return C.ranked_postings(_counts(spark, tables))
 
 
+RANKED_POSTINGS_LISTED_SQL = (f"SELECT word, list({{'file': file, 'n': n}} ORDER BY n DESC, file) "
+                              f"AS postings FROM ({COUNTS_SQL}) GROUP BY word")
+
+
 def top_three_files_per_word(spark: SparkSession, tables: str) -> DataFrame:
     """The three files in which each word is most frequent."""
     return C.top_files_per_word(_counts(spark, tables), 3)

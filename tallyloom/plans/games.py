@@ -123,6 +123,10 @@ def rate_prefix_groups(spark: SparkSession, tables: str) -> DataFrame:
     return G.rate_prefix_groups(_rates(spark, tables))
 
 
+RATE_PREFIX_GROUPS_LISTED_SQL = (f"SELECT left(rpad(rate_text, 4, '0'), 4) AS prefix, "
+                                 f"list(name ORDER BY name) AS names FROM ({RATES_SQL}) GROUP BY 1")
+
+
 def key_value_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Every rate line split at its first tab into key and value."""
     return G.key_value(read_table(spark, tables, "rate_lines"))

@@ -35,3 +35,14 @@ def test_query_matches_reference_sql(spark, data, query, sql):
     expected = [tuple(norm(x) for x in r) for r in duck_for(data).execute(sql).fetchall()]
     assert len(got) == len(expected)
     assert as_bag(got) == as_bag(expected)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_search_matches_reference_sql(spark, data):
+    from tallyloom.plans import corpus
+    terms = corpus.frequent_terms(spark, tables_dir(data), 2) + ["Zzz-not-a-word"]
+    for chosen in (terms[:2], terms[:1], terms):
+        got = rows_of(corpus.search_all_terms(spark, tables_dir(data), chosen))
+        expected = [tuple(norm(x) for x in r)
+                    for r in duck_for(data).execute(corpus.search_all_terms_sql(chosen)).fetchall()]
+        assert got == sorted(expected)
