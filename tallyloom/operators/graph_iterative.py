@@ -28,30 +28,41 @@ def graph_nodes(simple: DataFrame) -> DataFrame:
 
 
 def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-                max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
+                max_rounds: int = 300, checkpoint_every: int = 5,
+                partitions: int | None = None) -> DataFrame:
     """(user, rank): stationary distribution of the random surfer.
 
     With probability ``damping`` the surfer follows a uniformly chosen
     outgoing edge, otherwise (and always from a user without outgoing edges)
     it jumps to a uniformly chosen user. Power iteration stops when no rank
-    changes by more than ``tolerance`` relative to its value.
+    changes by more than ``tolerance`` relative to its value (the remaining
+    error is then well inside 0.1%).
+
+    The weighted edges are hash-partitioned by source once and cached; the
+    ranks are kept hash-partitioned by user the same way. Each round joins
+    them in place, so only the per-target contribution sums and the rank
+    table (one row per user) move, never the edge table.
     """
-    checkpoint_root(simple.sparkSession)
+    spark = simple.sparkSession
+    checkpoint_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = graph_nodes(simple).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out_deg = simple.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = simple.join(out_deg, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint(eager=True)
+    weighted = (simple.join(out_deg, "src")
+                .select(F.col("src").alias("user"), "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+                .repartition(parts, "user").persist())
     has_out = out_deg.select(F.col("src").alias("user"), F.lit(True).alias("has_out"))
-    ranks = nodes.join(has_out, "user", "left").select(
-        "user", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-        F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    ranks = (nodes.join(has_out, "user", "left")
+             .select("user", F.coalesce("has_out", F.lit(False)).alias("has_out"),
+                     F.lit(1.0 / n).alias("rank"))
+             .repartition(parts, "user").persist())
     base = (1.0 - damping) / n
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for round_no in range(1, max_rounds + 1):
-        contrib = (weighted.join(ranks.select(F.col("user").alias("src"), "rank"), "src")
+        contrib = (weighted.join(ranks.select("user", "rank"), "user")
                    .groupBy(F.col("dst").alias("user"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         fresh = ranks.select("user", "has_out", F.col("rank").alias("old")).join(
@@ -59,7 +70,9 @@ def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-
             "user", "has_out", "old",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
                                               + F.lit(dangling / n))).alias("rank"))
-        fresh = _cut(fresh, round_no, checkpoint_every)
+        if round_no % checkpoint_every == 0:
+            fresh = fresh.checkpoint(eager=True)
+        fresh = fresh.repartition(parts, "user").persist()
         summary = fresh.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
             F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
@@ -68,6 +81,7 @@ def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-
         dangling = summary["dangling"] or 0.0
         if summary["change"] is not None and summary["change"] < tolerance:
             break
+    weighted.unpersist()
     return ranks.select("user", "rank")
 
 
