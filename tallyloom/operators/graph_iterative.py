@@ -92,16 +92,21 @@ def undirected_neighbors(simple: DataFrame) -> DataFrame:
 
 
 def connected_components(simple: DataFrame, max_rounds: int = 1000,
-                         checkpoint_every: int = 3) -> DataFrame:
+                         checkpoint_every: int = 3, partitions: int | None = None) -> DataFrame:
     """(user, component, size): component is the smallest name in it.
 
     Each round takes the smallest label among a user's neighbours, then
     jumps to the label's own label (pointer jumping), which shortens long
-    chains to about a logarithmic number of rounds.
+    chains to about a logarithmic number of rounds. The neighbour table is
+    cached hash-partitioned by neighbour and the labels by user, so the
+    per-round join does not move the neighbour table.
     """
-    checkpoint_root(simple.sparkSession)
-    nbrs = undirected_neighbors(simple).checkpoint(eager=True)
-    labels = graph_nodes(simple).select("user", F.col("user").alias("label")).checkpoint(eager=True)
+    spark = simple.sparkSession
+    checkpoint_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nbrs = undirected_neighbors(simple).repartition(parts, "v").persist()
+    labels = (graph_nodes(simple).select("user", F.col("user").alias("label"))
+              .repartition(parts, "user").persist())
     for round_no in range(1, max_rounds + 1):
         seen = (nbrs.join(labels.select(F.col("user").alias("v"), "label"), "v")
                 .groupBy(F.col("u").alias("user")).agg(F.min("label").alias("nl")))
@@ -111,12 +116,15 @@ def connected_components(simple: DataFrame, max_rounds: int = 1000,
         jump = labels.select(F.col("user").alias("label"), F.col("label").alias("ll"))
         fresh = step.join(jump, "label", "left").select(
             "user", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        fresh = _cut(fresh, round_no, checkpoint_every)
+        if round_no % checkpoint_every == 0:
+            fresh = fresh.checkpoint(eager=True)
+        fresh = fresh.repartition(parts, "user").persist()
         changed = fresh.where(F.col("label") != F.col("old")).limit(1).count()
         labels.unpersist()
         labels = fresh.drop("old")
         if changed == 0:
             break
+    nbrs.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("user", F.col("label").alias("component"), "size")
 
