@@ -1,4 +1,4 @@
-"""Learned models judged on held-out rows; report layouts on built rows."""
+"""Learned models evaluated on held-out rows; report layouts on built rows."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F

@@ -277,3 +277,17 @@ def test_generic_row_operators(spark):
     assert u.groupBy("source").count().count() == 2
     counts = _counts(spark, [("w", "f", 3)])
     assert format_report(counts, "word_file_n").first().value == "w\tf---3"
+
+
+def test_global_rank_equals_a_single_task_row_number(spark):
+    from pyspark.sql import Window
+    from tallyloom.operators.common import global_rank, heavy_keys
+    df = spark.range(0, 5000, 1, 7).select(
+        (F.col("id") % 97).alias("score"), F.format_string("f%05d", "id").alias("file"))
+    order = [F.desc("score"), F.asc("file")]
+    got = [tuple(r) for r in global_rank(df, order).select("rank", "file").collect()]
+    expected = [tuple(r) for r in df.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "file")
+                .orderBy("rank").collect()]
+    assert got == expected
+    hot = heavy_keys(df, "score", rows_per_task=10, max_keys=5).collect()
+    assert len(hot) == 5 and all(r._splits >= 6 for r in hot)
