@@ -170,13 +170,14 @@ def undirected_links(simple: DataFrame) -> DataFrame:
                          F.greatest("src", "dst").alias("b")).distinct()
 
 
-def triangle_counts(simple: DataFrame) -> DataFrame:
+def triangle_counts(simple: DataFrame, **skew) -> DataFrame:
     """(user, triangles) for every user with at least one link.
 
     Links are oriented from the endpoint of lower (degree, name) to the
     higher one, so every vertex has at most about sqrt(2 * links) outgoing
     links and the wedge count stays near links^1.5 even with very popular
-    accounts. Each triangle is found once, at its lowest vertex.
+    accounts. Each triangle is found once, at its lowest vertex; a vertex
+    with many outgoing links still has its wedges spread over tasks.
     """
     links = undirected_links(simple)
     ends = links.select(F.col("a").alias("u")).unionAll(links.select(F.col("b").alias("u")))
@@ -187,9 +188,8 @@ def triangle_counts(simple: DataFrame) -> DataFrame:
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
     oriented = ranked.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
                              F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
-    wedges = (oriented.withColumnRenamed("v", "v1")
-              .join(oriented.withColumnRenamed("v", "v2"), "u")
-              .where(F.col("v1") < F.col("v2")))
+    wedges = skew_join(oriented.withColumnRenamed("v", "v1"), oriented.withColumnRenamed("v", "v2"),
+                       "u", "v1", F.col("v1") < F.col("v2"), **skew)
     closed = wedges.join(links.select(F.col("a").alias("v1"), F.col("b").alias("v2")),
                          ["v1", "v2"], "left_semi")
     corners = closed.select(F.explode(F.array("u", "v1", "v2")).alias("user"))

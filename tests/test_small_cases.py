@@ -291,3 +291,12 @@ def test_global_rank_equals_a_single_task_row_number(spark):
     assert got == expected
     hot = heavy_keys(df, "score", rows_per_task=10, max_keys=5).collect()
     assert len(hot) == 5 and all(r._splits >= 6 for r in hot)
+
+
+def test_salted_triangles_equal_plain(spark):
+    lines = [f"n{i}:" + ",".join(f"n{j}" for j in range(i + 1, min(i + 6, 40))) for i in range(40)]
+    edges, _ = edges_of(spark, lines)
+    simple = GR.simple_edges(edges)
+    plain = sorted(map(tuple, GR.triangle_counts(simple).collect()))
+    salted = sorted(map(tuple, GR.triangle_counts(simple, rows_per_task=2, max_keys=1000).collect()))
+    assert plain == salted and sum(t for _, t in plain) > 0
