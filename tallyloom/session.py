@@ -22,19 +22,40 @@ DEFAULT_CONF = {
 }
 
 
+def sizing(input_bytes: int, partition_bytes: int = 256 << 20,
+           min_partitions: int = 200) -> dict[str, str]:
+    """Partition settings for an input of about ``input_bytes``.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so a
+    task's data fits in executor memory with room for sort and aggregation
+    buffers; AQE then coalesces partitions that turn out small and splits
+    skewed ones. For 100 TB at 256 MB this gives about 400,000 partitions.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def build_session(app: str = "tallyloom", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library relies on.
 
-    On a cluster leave ``master`` unset and size ``shuffle_partitions`` so one
-    partition holds roughly 128-256 MB of shuffled data; AQE coalesces small
-    partitions and splits skewed ones at run time.
+    On a cluster leave ``master`` unset and pass ``input_bytes`` (see
+    ``sizing``) or ``shuffle_partitions`` so one partition holds roughly
+    256 MB; AQE coalesces small partitions and splits skewed ones at run time.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if input_bytes:
+        settings.update(sizing(input_bytes))
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})

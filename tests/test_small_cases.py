@@ -300,3 +300,10 @@ def test_salted_triangles_equal_plain(spark):
     plain = sorted(map(tuple, GR.triangle_counts(simple).collect()))
     salted = sorted(map(tuple, GR.triangle_counts(simple, rows_per_task=2, max_keys=1000).collect()))
     assert plain == salted and sum(t for _, t in plain) > 0
+
+
+def test_sizing_targets_partition_bytes():
+    from tallyloom.session import sizing
+    conf = sizing(100 << 40)
+    assert conf["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
+    assert sizing(1 << 20)["spark.sql.shuffle.partitions"] == "200"
