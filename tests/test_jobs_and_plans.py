@@ -3,6 +3,8 @@
 import glob
 import os
 
+import pytest
+
 from conftest import tables_dir
 from tallyloom.plans import corpus, graph, jobs, logs, staff
 from tallyloom.sources.keyvalue import read_pairs, write_pairs
@@ -166,3 +168,29 @@ def test_copy_table_keeps_one_row_per_key(spark, scratch):
     target = os.path.join(scratch, "user_bak")
     jobs.copy_table(spark, users, target)
     assert sorted(map(tuple, spark.read.parquet(target).collect())) == [(2, "b", 11), (3, None, 40)]
+
+
+LAYOUT_PATTERNS = {
+    "requests_per_ip": r"^\S+\t\d+$",
+    "requests_per_ip_action": r"^\S+\+\+\S+\t\d+$",
+    "word_file_counts": r"^[^\t]+\t.*---\d+$",
+    "word_postings": r"^[^\t]+\t([^\t]*-->\d+\t)+$",
+    "inverted_index_of_tables": r"^[^\t]*\t(.*    )+$",
+    "follower_lists": r"^[^\t]*\t.*$",
+    "mutual_follows": r"^.*-.*$",
+    "common_followees": r"^.*-.*:\t.*$",
+    "rate_prefix_groups": r"^.{4}\t(.* )+$",
+    "game_win_rates": r"^[^\t]*\t-?\d+(\.\d+)?(E-?\d+)?$",
+    "export_all_employees": r"^-?\d+ \S+ (\d+|null) (\d+|null)$",
+}
+
+
+@pytest.mark.parametrize("job,pattern", sorted(LAYOUT_PATTERNS.items()))
+def test_text_jobs_write_their_layouts(spark, scratch, job, pattern):
+    import re
+    out = os.path.join(scratch, job)
+    getattr(jobs, job)(spark, tables_dir("sf0.001"), out)
+    lines = _lines(out)
+    assert lines
+    bad = [x for x in lines if not re.match(pattern, x, re.S)]
+    assert not bad, bad[:3]
