@@ -7,6 +7,9 @@ arguments:
 * ``copy_adult_users --input TABLES --target PATH_OR_JDBC_URL [--table NAME]``
 * ``load_employee_records --records PATH --target PATH_OR_JDBC_URL [--format avro]``
 * ``upsert_employee_records --employees PATH --records PATH --output PATH``
+
+Streaming jobs (``stream_*``) watch the input table's files and keep their
+progress in ``--checkpoint``; ``--once`` processes what is there and stops.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ import json
 
 from tallyloom.plans import jobs
 from tallyloom.session import build_session
+from tallyloom.sources.tables import read_table_stream
+from tallyloom.streaming import jobs as streaming
 
 JOBS = {
     "requests_per_ip": jobs.requests_per_ip,
@@ -53,11 +58,20 @@ NO_QUARANTINE = {"word_file_counts", "word_counts_with_counters", "top_three_fil
                  "total_sort_numbers", "inverted_index", "export_employees_by_age",
                  "export_all_employees"}
 TRANSFERS = ("copy_adult_users", "load_employee_records", "upsert_employee_records")
+# Streaming jobs: (input table, start function, takes a quarantine folder).
+STREAMS = {
+    "stream_requests_per_ip": ("access_log", streaming.start_requests_per_ip, True),
+    "stream_ip_windows": ("access_log", streaming.start_ip_windows, False),
+    "stream_log_dedupe": ("access_log", streaming.start_log_dedupe, False),
+    "stream_word_counts": ("corpus_lines", streaming.start_word_counts, False),
+    "stream_win_rates": ("game_lines", streaming.start_win_rates, True),
+    "stream_follower_counts": ("follow_lists", streaming.start_follower_counts, True),
+}
 
 
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="tallyloom")
-    parser.add_argument("job", choices=sorted([*JOBS, *TRANSFERS]))
+    parser.add_argument("job", choices=sorted([*JOBS, *TRANSFERS, *STREAMS]))
     parser.add_argument("--input", help="folder holding the input tables")
     parser.add_argument("--output", help="output folder (replaced)")
     parser.add_argument("--quarantine", help="folder for rejected rows")
@@ -66,11 +80,22 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--records", help="record file or folder")
     parser.add_argument("--employees", help="employee table (Parquet) to merge into")
     parser.add_argument("--format", default=None, help="record file format: avro or parquet")
+    parser.add_argument("--checkpoint", help="streaming progress folder (shared storage)")
+    parser.add_argument("--once", action="store_true",
+                        help="streaming: process the files available now, then stop")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     extra = {"quarantine": args.quarantine} if args.quarantine else {}
-    if args.job == "copy_adult_users":
+    if args.job in STREAMS:
+        table, start, quarantines = STREAMS[args.job]
+        source = read_table_stream(spark, args.input, table)
+        extra_args = (args.quarantine,) if quarantines else ()
+        started = start(source, args.output, args.checkpoint, *extra_args, once=args.once)
+        for query in started if isinstance(started, list) else [started]:
+            query.awaitTermination()
+        result = {"output": args.output, "checkpoint": args.checkpoint}
+    elif args.job == "copy_adult_users":
         result = jobs.copy_adult_users(spark, args.input, args.target, args.table)
     elif args.job == "load_employee_records":
         result = jobs.load_employee_records(spark, args.records, args.target, args.quarantine,

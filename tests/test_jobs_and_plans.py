@@ -194,3 +194,15 @@ def test_text_jobs_write_their_layouts(spark, scratch, job, pattern):
     assert lines
     bad = [x for x in lines if not re.match(pattern, x, re.S)]
     assert not bad, bad[:3]
+
+
+def test_command_line_streams_resume(spark, scratch):
+    from tallyloom.plans.cli import main
+    from tallyloom.streaming.keyed_table import current
+    args = ["stream_win_rates", "--input", tables_dir("sf0.001"), "--output", os.path.join(scratch, "t"),
+            "--checkpoint", os.path.join(scratch, "ck"), "--quarantine", os.path.join(scratch, "q"), "--once"]
+    main(args)
+    main(args)
+    got = sorted((r.name, r.rate) for r in current(spark, os.path.join(scratch, "t"), ["name"]).collect())
+    from tallyloom.plans import games
+    assert got == sorted(map(tuple, games.game_win_rates(spark, tables_dir("sf0.001")).collect()))
