@@ -34,10 +34,10 @@ def _quarantine(parsed: Parsed, path: str | None, checkpoint: str, once: bool) -
     return [_trigger(w, once).start()]
 
 
-def _upsert(aggregated: DataFrame, table: str, checkpoint: str, once: bool,
-            transform=None) -> StreamingQuery:
+def _upsert(aggregated: DataFrame, keys: list[str], table: str, checkpoint: str, once: bool,
+            snapshot_every: int = 100) -> StreamingQuery:
     w = (aggregated.writeStream.outputMode("update")
-         .foreachBatch(keyed_table.upsert_sink(table, transform))
+         .foreachBatch(keyed_table.upsert_sink(table, keys, snapshot_every=snapshot_every))
          .option("checkpointLocation", f"{checkpoint}/result"))
     return _trigger(w, once).start()
 
@@ -47,7 +47,8 @@ def start_requests_per_ip(log: DataFrame, table: str, checkpoint: str,
     """Request counts per IP, upserted as they change."""
     parsed = L.parse_access_log(log)
     counts = L.requests_per_key(parsed.accepted, ["ip"])
-    return [_upsert(counts, table, checkpoint, once)] + _quarantine(parsed, quarantine, checkpoint, once)
+    return ([_upsert(counts, ["ip"], table, checkpoint, once)]
+            + _quarantine(parsed, quarantine, checkpoint, once))
 
 
 def start_ip_windows(log: DataFrame, path: str, checkpoint: str, minutes: int = 5,
@@ -77,7 +78,7 @@ def start_log_dedupe(log: DataFrame, path: str, checkpoint: str,
 def start_word_counts(corpus: DataFrame, table: str, checkpoint: str,
                       once: bool = False) -> StreamingQuery:
     """Per-file word counts, upserted as they change."""
-    return _upsert(C.word_file_counts(corpus), table, checkpoint, once)
+    return _upsert(C.word_file_counts(corpus), ["word", "file"], table, checkpoint, once)
 
 
 def start_win_rates(lines: DataFrame, table: str, checkpoint: str,
@@ -87,7 +88,8 @@ def start_win_rates(lines: DataFrame, table: str, checkpoint: str,
     totals = parsed.accepted.groupBy("name").agg(
         F.count(F.lit(1)).alias("games"), F.sum("outcome").cast("bigint").alias("wins"))
     rates = totals.withColumn("rate", F.col("wins") / F.col("games"))
-    return [_upsert(rates, table, checkpoint, once)] + _quarantine(parsed, quarantine, checkpoint, once)
+    return ([_upsert(rates, ["name"], table, checkpoint, once)]
+            + _quarantine(parsed, quarantine, checkpoint, once))
 
 
 def start_follower_counts(lines: DataFrame, table: str, checkpoint: str,
@@ -106,8 +108,8 @@ def start_follower_counts(lines: DataFrame, table: str, checkpoint: str,
                        .groupBy(F.col("dst").alias("user"))
                        .agg(F.count(F.lit(1)).alias("followers")))
     base = table.rstrip("/")
-    return [_upsert(edge_counts, f"{base}/edges", f"{checkpoint}/edges", once),
-            _upsert(follower_counts, f"{base}/followers", f"{checkpoint}/followers", once),
+    return [_upsert(edge_counts, ["user"], f"{base}/edges", f"{checkpoint}/edges", once),
+            _upsert(follower_counts, ["user"], f"{base}/followers", f"{checkpoint}/followers", once),
             ] + _quarantine(parsed, quarantine, checkpoint, once)
 
 

@@ -3,9 +3,12 @@
 Each micro-batch writes the rows whose values changed into its own folder
 ``batch=<id>``. Rewriting a folder for the same batch id replaces it, so a
 micro-batch replayed after a failure cannot double-apply. The current table
-is the newest row per key across batches. Streaming jobs only append to
-it; readers pay for the history, so long-lived tables are best snapshotted
-(``current`` written to a new table) on a schedule.
+is the newest row per key across batches.
+
+Every ``snapshot_every`` batches the sink also writes the whole current
+table to ``<path>_snapshots/batch=<id>``. Readers start from the latest
+snapshot and read only the change folders after it (partition pruning skips
+the rest), so reading stays bounded however long the job runs.
 """
 
 from __future__ import annotations
@@ -14,25 +17,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def write_changes(changes: DataFrame, path: str, batch_id: int) -> None:
     changes.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
 
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    snaps = f"{path.rstrip('/')}_snapshots"
+    if not _exists(spark, snaps):
+        return None
+    return spark.read.parquet(snaps).agg(F.max("batch")).first()[0]
+
+
 def current(spark: SparkSession, path: str, keys: list[str],
             before_batch: int | None = None) -> DataFrame:
     """The newest row per key (optionally as of before ``before_batch``)."""
+    path = path.rstrip("/")
     history = spark.read.parquet(path)
     if before_batch is not None:
         history = history.where(F.col("batch") < before_batch)
+    snap = latest_snapshot(spark, path)
+    if snap is not None and (before_batch is None or snap < before_batch):
+        base = spark.read.parquet(f"{path}_snapshots").where(F.col("batch") == snap)
+        history = history.where(F.col("batch") > snap).unionByName(base)
     values = [c for c in history.columns if c not in keys and c != "batch"]
     newest = history.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def upsert_sink(path: str, transform=None):
-    """A ``foreachBatch`` function writing each batch's changed rows."""
+def upsert_sink(path: str, keys: list[str], transform=None, snapshot_every: int = 100):
+    """A ``foreachBatch`` function writing each batch's changed rows, plus a
+    full snapshot every ``snapshot_every`` batches."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
         write_changes(rows, path, batch_id)
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            spark = batch.sparkSession
+            full = current(spark, path, keys, before_batch=batch_id + 1)
+            full.write.mode("overwrite").parquet(f"{path.rstrip('/')}_snapshots/batch={batch_id}")
     return sink

@@ -93,3 +93,16 @@ def test_follower_counts_resume_and_match_batch(spark, scratch):
     batch = spark.createDataFrame(first + second, schema)
     expected = GR.follower_counts(GR.follow_edges(GR.parse_follow_lines(batch).accepted))
     assert got == sorted(map(tuple, expected.collect()))
+
+
+def test_keyed_table_snapshots_bound_reads(spark, scratch):
+    path = os.path.join(scratch, "table")
+    sink = keyed_table.upsert_sink(path, ["k"], snapshot_every=2)
+    schema = "k string, v long"
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)]]):
+        sink(spark.createDataFrame(rows, schema), batch_id)
+    assert keyed_table.latest_snapshot(spark, path) == 2
+    got = sorted(map(tuple, keyed_table.current(spark, path, ["k"]).collect()))
+    assert got == [("a", 2), ("b", 5), ("c", 1)]
+    before = sorted(map(tuple, keyed_table.current(spark, path, ["k"], before_batch=2).collect()))
+    assert before == [("a", 2), ("b", 1)]
