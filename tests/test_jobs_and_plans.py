@@ -206,3 +206,18 @@ def test_command_line_streams_resume(spark, scratch):
     got = sorted((r.name, r.rate) for r in current(spark, os.path.join(scratch, "t"), ["name"]).collect())
     from tallyloom.plans import games
     assert got == sorted(map(tuple, games.game_win_rates(spark, tables_dir("sf0.001")).collect()))
+
+
+def test_compact_text_files_round_trip(spark, scratch):
+    folder = os.path.join(scratch, "small")
+    os.makedirs(folder)
+    # Made-up small files: an empty line, a blank line and repeated lines.
+    files = {"a b+c.txt": "one\n\n  \none\n", "d.txt": "two, three\n"}
+    for name, body in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    out = os.path.join(scratch, "compacted")
+    jobs.compact_text_files(spark, folder, out, fmt="sequence")
+    got = sorted(map(tuple, read_pairs(spark, out, "file", "line", fmt="sequence").collect()))
+    assert got == sorted([("a b+c.txt", "one"), ("a b+c.txt", "  "), ("a b+c.txt", "one"),
+                          ("d.txt", "two, three")])
