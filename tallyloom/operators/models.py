@@ -52,29 +52,35 @@ def win_probability_model(games: DataFrame, test_share: float = 0.2,
     """
     rows = games.select(
         "line_id", "name",
-        F.hour(F.from_utc_timestamp(F.col("played_at"), "UTC")).alias("hour"),
+        (F.floor(F.unix_micros("played_at") / F.lit(3_600_000_000)) % 24).cast("int").alias("hour"),
         ((F.floor(F.unix_micros("played_at") / F.lit(86_400_000_000)) + 3) % 7).cast("int").alias("weekday"),
         (F.col("outcome") >= 1).cast("double").alias("won"),
     ).withColumn("split", F.when(holdout(games, F.col("line_id"), test_share), "test").otherwise("train"))
-    def pipeline(reg: float) -> Pipeline:
-        return Pipeline(stages=[
-            StringIndexer(inputCol="name", outputCol="hero_ix", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["hero_ix", "hour", "weekday"],
-                          outputCols=["hero_vec", "hour_vec", "weekday_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["hero_vec", "hour_vec", "weekday_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="won", maxIter=50, regParam=reg),
-        ])
+    train = rows.where(F.col("split") == "train")
+    # Encoders keep no training summary, so they are used as fitted.
+    encoder = Pipeline(stages=[
+        StringIndexer(inputCol="name", outputCol="hero_ix", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["hero_ix", "hour", "weekday"],
+                      outputCols=["hero_vec", "hour_vec", "weekday_vec"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["hero_vec", "hour_vec", "weekday_vec"], outputCol="features"),
+    ]).fit(train)
+    encoded = encoder.transform(rows).select("line_id", "name", "hour", "weekday", "won",
+                                             "split", "features")
+
+    def classifier(reg: float) -> Pipeline:
+        return Pipeline(stages=[LogisticRegression(featuresCol="features", labelCol="won",
+                                                   maxIter=25, regParam=reg)])
 
     # The regularization strength is chosen by log loss on a validation part
     # of the training share, so a weak signal is not over-fitted; then the
     # model is refitted on the whole training share.
-    train = rows.where(F.col("split") == "train")
-    fit_part = train.where(~holdout(train, F.col("line_id"), 0.25, seed=3))
-    check_part = train.where(holdout(train, F.col("line_id"), 0.25, seed=3))
+    enc_train = encoded.where(F.col("split") == "train")
+    fit_part = enc_train.where(~holdout(enc_train, F.col("line_id"), 0.25, seed=3))
+    check_part = enc_train.where(holdout(enc_train, F.col("line_id"), 0.25, seed=3))
     best = min(regularization, key=lambda reg: log_loss(
-        fitted(pipeline(reg), fit_part).transform(check_part), "won"))
-    model = fitted(pipeline(best), train)
-    scored = model.transform(rows)
+        fitted(classifier(reg), fit_part).transform(check_part), "won"))
+    model = fitted(classifier(best), enc_train)
+    scored = model.transform(encoded)
     return scored.select("line_id", "name", "hour", "weekday", "won",
                          vector_to_array("probability")[1].alias("p_win"), "split")
 
