@@ -82,7 +82,10 @@ def heavy_keys(df: DataFrame, key: str, rows_per_task: int = 200_000,
     unsplit. ``_splits`` is how many tasks a key's work is spread over.
     """
     sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_size"))
-    big = sizes.where(F.col("_size") > rows_per_task).orderBy(F.desc("_size")).limit(max_keys)
+    # A total order (ties broken by key) makes every evaluation pick the same
+    # keys, so both sides of a join agree on which keys are split.
+    big = (sizes.where(F.col("_size") > rows_per_task)
+           .orderBy(F.desc("_size"), F.asc(key)).limit(max_keys))
     return big.select(key, F.ceil(F.col("_size") / F.lit(rows_per_task)).cast("int").alias("_splits"))
 
 
