@@ -71,8 +71,9 @@ def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
                                               + F.lit(dangling / n))).alias("rank"))
         if round_no % checkpoint_every == 0:
-            fresh = fresh.checkpoint(eager=True)
-        fresh = fresh.repartition(parts, "user").persist()
+            # A checkpoint forgets its partitioning; restore it once here.
+            fresh = fresh.checkpoint(eager=True).repartition(parts, "user")
+        fresh = fresh.persist()
         summary = fresh.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
             F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
