@@ -103,3 +103,18 @@ def sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.timestamp_micros(F.min("s")).alias("session_start"),
         F.timestamp_micros(F.max("e")).alias("session_end"),
         F.sum("n").cast("bigint").alias("requests")).drop("sid")
+
+
+def daily_requests(requests: DataFrame, late_minutes: int = 5) -> DataFrame:
+    """(day, action, requests, late_share) per UTC day of ``logged_at``.
+
+    ``late_share`` is the fraction of those requests stored more than
+    ``late_minutes`` after they happened. One partial aggregate; a hot action
+    costs one row per (day, task) before the shuffle.
+    """
+    delay = F.unix_micros("received_at") - F.unix_micros("logged_at")
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros("logged_at") / F.lit(86_400_000_000)).cast("int"))
+    late = F.when(delay > late_minutes * 60 * 1_000_000, 1).otherwise(0)
+    return requests.groupBy(day.alias("day"), "action").agg(
+        F.count(F.lit(1)).alias("requests"), F.avg(late).alias("late_share"))

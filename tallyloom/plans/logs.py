@@ -75,3 +75,14 @@ s AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY logged_at ROWS UNBOUNDED
 SELECT ip, timezone('UTC', min(logged_at)) AS session_start,
        timezone('UTC', max(logged_at)) AS session_end, count(*) AS requests
 FROM s GROUP BY ip, sid"""
+
+
+def daily_requests_per_action(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests per UTC day and action, with the share stored over 5 minutes late."""
+    return L.daily_requests(_requests(spark, tables))
+
+
+DAILY_REQUESTS_PER_ACTION_SQL = f"""
+SELECT timezone('UTC', logged_at)::DATE AS day, action, count(*) AS requests,
+       avg(CASE WHEN received_at - logged_at > INTERVAL 5 MINUTE THEN 1 ELSE 0 END) AS late_share
+FROM ({REQUESTS_SQL}) GROUP BY 1, 2"""
