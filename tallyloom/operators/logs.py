@@ -118,3 +118,23 @@ def daily_requests(requests: DataFrame, late_minutes: int = 5) -> DataFrame:
     late = F.when(delay > late_minutes * 60 * 1_000_000, 1).otherwise(0)
     return requests.groupBy(day.alias("day"), "action").agg(
         F.count(F.lit(1)).alias("requests"), F.avg(late).alias("late_share"))
+
+
+DELAY_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def delay_profile(requests: DataFrame, probs: tuple[float, ...] = DELAY_QUANTILES,
+                  accuracy: int = 10_000) -> DataFrame:
+    """(action, requests, p50_seconds, p90_seconds, p99_seconds, max_seconds).
+
+    The delay is ``received_at - logged_at`` in seconds. Quantiles come from
+    mergeable percentile sketches (rank error at most 1/accuracy of the
+    action's requests), so a hot action costs one sketch per task.
+    """
+    delay = (F.unix_micros("received_at") - F.unix_micros("logged_at")) / F.lit(1e6)
+    agg = requests.groupBy("action").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.percentile_approx(delay, list(probs), accuracy).alias("q"),
+        F.max(delay).alias("max_seconds"))
+    named = [F.col("q")[i].alias(f"p{int(round(p * 100))}_seconds") for i, p in enumerate(probs)]
+    return agg.select("action", "requests", *named, "max_seconds")

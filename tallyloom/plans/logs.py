@@ -86,3 +86,12 @@ DAILY_REQUESTS_PER_ACTION_SQL = f"""
 SELECT timezone('UTC', logged_at)::DATE AS day, action, count(*) AS requests,
        avg(CASE WHEN received_at - logged_at > INTERVAL 5 MINUTE THEN 1 ELSE 0 END) AS late_share
 FROM ({REQUESTS_SQL}) GROUP BY 1, 2"""
+
+
+def late_arrival_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per action: how long requests took to reach the collector (quantiles)."""
+    return L.delay_profile(_requests(spark, tables))
+
+
+DELAYS_SQL = (f"SELECT action, (epoch_us(received_at) - epoch_us(logged_at)) / 1e6 AS delay "
+              f"FROM ({REQUESTS_SQL})")

@@ -60,3 +60,20 @@ def test_distinct_ips_one_pass_branch_stays_within_error(spark):
     exact = dict(duck_for("sf0.01").execute(logs.EXACT_DISTINCT_IPS_SQL).fetchall())
     assert set(got) == set(exact)
     assert all(abs(got[a] - n) <= max(2, 0.05 * n) for a, n in exact.items())
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_delay_quantiles_rank_within_half_a_percent(spark, data):
+    delays = {}
+    for action, d in duck_for(data).execute(logs.DELAYS_SQL).fetchall():
+        delays.setdefault(action, []).append(d)
+    rows = logs.late_arrival_profile(spark, tables_dir(data)).collect()
+    assert {r.action for r in rows} == set(delays)
+    for r in rows:
+        values = sorted(delays[r.action])
+        n = len(values)
+        assert r.requests == n and abs(r.max_seconds - values[-1]) < 1e-6
+        for p, v in ((0.5, r.p50_seconds), (0.9, r.p90_seconds), (0.99, r.p99_seconds)):
+            lo = sum(1 for x in values if x < v - 1e-9)
+            hi = sum(1 for x in values if x <= v + 1e-9)
+            assert lo <= (p + 0.005) * n + 1 and hi >= (p - 0.005) * n - 1
