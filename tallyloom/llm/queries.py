@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.fingerprints import near_duplicates
 from tallyloom.llm.hash_shards import shard_documents
+from tallyloom.llm.identifiers import KINDS, find_identifiers, marks
 from tallyloom.llm.mixing import mix_sources, taken_words
+from tallyloom.llm.page_text import extract_text
 from tallyloom.llm.passages import find_passages
+from tallyloom.llm.pseudo_likelihood import likelihood_scores
 from tallyloom.llm.quality import quality_scores
+from tallyloom.llm.vector_search import nearest
 from tallyloom.sources.tables import read_table
 
 #: Words per shingle and largest bit distance of near-duplicate documents.
@@ -29,6 +33,21 @@ def joined_digest(items: Column) -> Column:
     return F.sha2(F.array_join(F.array_sort(items), ","), 256)
 
 
+def personal_identifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal identifiers in every document: how many of each format, and where."""
+    found = find_identifiers(read_table(spark, tables, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(F.col("id").alias("doc_id"), *[count(k.name).alias(f"n_{k.name}") for k in KINDS],
+                        F.sha2(marks(F.col("base")), 256).alias("base_sha256"), marks(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = read_table(spark, tables, "embeddings")
+    best = nearest(vectors.where("vec_id % 50 = 0"), vectors, 5)
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's fingerprint and the smallest id of its near-duplicate group."""
     found = near_duplicates(read_table(spark, tables, "documents"), SHINGLE_WORDS, MAX_BITS)
@@ -42,6 +61,12 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return taken_words(layout, taken).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_text(read_table(spark, tables, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents contain passages of benchmark items, and how much of them."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
@@ -54,6 +79,14 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
         (hits > 0).alias("contaminated"), F.size("marks.near_items").cast("long").alias("n_near_items"))
 
 
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """How well the words of each document fit their surroundings, by a model of all documents."""
+    scored = likelihood_scores(read_table(spark, tables, "documents").select("doc_id", "text"))
+    words, total = F.col("likelihood.words"), F.col("likelihood.log_likelihood")
+    return scored.select("doc_id", words.alias("n_words"), total.alias("log_likelihood"),
+                         F.exp(-total / F.greatest(words, F.lit(1))).alias("pseudo_perplexity"))
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """A quality score for every document, taught by the labels not held out."""
     scored = quality_scores(read_table(spark, tables, "documents").select("doc_id", "text"),
