@@ -19,7 +19,7 @@ BLOCK_WORDS, SHARD_BLOCKS = 32, 4096
 #: A source's words are taken at most this many times.
 MAX_EPOCHS = 2
 #: Documents of one source laid out in one task, on average.
-RUN = 1 << 16
+RUN = 1 << 12
 BLANK = r" \t\n\x0B\f\r"
 #: Multipliers of the block permutations: primes, of which one that does not
 #: divide the number of blocks is used.
@@ -110,6 +110,8 @@ def draw_blocks(sources: DataFrame, seed: int) -> DataFrame:
     numbers = (settled.withColumn("end", F.sum("n").over(so_far)).join(quotas, "source_no")
                .withColumn("first", F.least(F.col("end") - F.col("n"), "quota"))
                .withColumn("end", F.least("end", "quota")).where("end > first")
+               # A source has one row per shard up to here; its blocks must not stay in one task.
+               .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard", "source_no")
                .select("shard", "source_no", "blocks", F.explode(
                    F.sequence(F.col("first"), F.col("end") - 1)).alias("number"))
                .withColumn("epoch", F.floor(F.col("number") / F.col("blocks"))))
