@@ -97,6 +97,6 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """The shard of every document, none above the byte limit."""
-    docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    return shard_documents(docs, SHARD_LIMIT).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard", "shard_bytes")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", size.alias("n_bytes"))
+    return shard_documents(docs, SHARD_LIMIT).select("doc_id", "n_bytes", "shard", "shard_bytes")
