@@ -154,7 +154,8 @@ def text_at_path(html: pd.Series, path: pd.Series) -> pd.Series:
 
 def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(host, path): where most pages of each host hold their text."""
-    votes = (pages.select(host_column(url_col).alias("host"), page_vote(html_col).alias("path"))
+    votes_once = page_vote.asNondeterministic()  # else the filter on the votes reads each page again
+    votes = (pages.select(host_column(url_col).alias("host"), votes_once(html_col).alias("path"))
              .where("path is not null").groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes")))
     return votes.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path"))
 
