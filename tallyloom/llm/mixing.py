@@ -120,7 +120,7 @@ def draw_blocks(sources: DataFrame, seed: int) -> DataFrame:
     factor = F.get(fitting, F.pmod(turn, F.size(fitting)).cast("int"))
     # The multiplier has no factor in common with the number of blocks, so an
     # epoch visits every block once.
-    steps = sources.select("source_no", F.ceil(F.col("source_size") / F.lit(BLOCK_WORDS)).alias("blocks"),
+    steps = sources.where("source_size > 0").select("source_no", F.ceil(F.col("source_size") / F.lit(BLOCK_WORDS)).alias("blocks"),
                            F.explode(F.array(*[F.lit(e).cast("long") for e in range(MAX_EPOCHS)])).alias("epoch")
                            ).select("source_no", "epoch", factor.alias("factor"), turn.alias("turn"))
     at = F.pmod(F.col("number") % F.col("blocks") * F.col("factor") + F.pmod("turn", F.col("blocks")), F.col("blocks"))

@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.sums import summed
 from tallyloom.session import checkpoint_root
 
 #: After ASCII lower-casing: digits, letters and everything beyond ASCII.
@@ -56,11 +57,12 @@ def item_windows(items: list[tuple[int, str]], width: int) -> Windows:
     return Windows(terms, rows, np.array([len(w) for w in owners], np.int64), [sorted(o) for o in owners.values()])
 
 
-def search(tokens: np.ndarray, windows: Windows, near: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(start, window, agreeing terms) for each place that may hold a window.
+def search(tokens: np.ndarray, windows: Windows, near: int,
+           frequency: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """(start, window, terms missing) for each place that holds a window.
 
-    Yields places where all but at most ``near`` terms stand where the window
-    has them, the rarest one always.
+    All but at most ``near`` terms stand where the window has them, and always
+    the rarest one that occurs at all, by ``frequency`` or else in ``tokens``.
     """
     rows, length = windows.rows, windows.length
     if not len(rows):
@@ -69,10 +71,10 @@ def search(tokens: np.ndarray, windows: Windows, near: int) -> Iterator[tuple[np
     postings = np.argsort(tokens, kind="stable")
     first = np.concatenate(([0], np.cumsum(counts)))
     inside = np.arange(rows.shape[1]) < length[:, None]
-    frequency = np.where(inside, counts[rows], np.iinfo(np.int64).max)
-    order = np.argsort(frequency, axis=1, kind="stable")
+    known = (counts if frequency is None else frequency)[rows]
+    order = np.argsort(np.where(inside & (known > 0), known, np.iinfo(np.int64).max), axis=1, kind="stable")
     rarest = np.take_along_axis(rows, order[:, :1], axis=1)[:, 0]
-    hits = counts[rarest]
+    hits = np.where((inside & (counts[rows] == 0)).sum(axis=1) <= near, counts[rarest], 0)
     alive = np.flatnonzero(hits)
     ends = np.cumsum(hits[alive])
     total = int(ends[-1]) if len(ends) else 0
@@ -93,7 +95,7 @@ def search(tokens: np.ndarray, windows: Windows, near: int) -> Iterator[tuple[np
         yield start, window, missing
 
 
-def mark_texts(texts: pd.Series, windows: Windows, near: int) -> pd.DataFrame:
+def mark_texts(texts: pd.Series, windows: Windows, near: int, frequency: np.ndarray | None) -> pd.DataFrame:
     """Words, places of hit words, and found items of each text."""
     get = windows.terms.get
     parts, sizes = [], []
@@ -106,7 +108,7 @@ def mark_texts(texts: pd.Series, windows: Windows, near: int) -> pd.DataFrame:
     begin = np.concatenate(([0], np.cumsum(np.array(sizes, np.int64) + 1)))[:-1]
     edge = np.zeros(len(tokens) + 1, np.int64)
     exact, close = [set() for _ in sizes], [set() for _ in sizes]
-    for start, window, missing in search(tokens, windows, near):
+    for start, window, missing in search(tokens, windows, near, frequency):
         whole = missing == 0
         np.add.at(edge, start[whole], 1)
         np.add.at(edge, (start + windows.length[window])[whole], -1)
@@ -135,10 +137,24 @@ def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str,
     yield block
 
 
-def marks_column(text_col: str, shared: Broadcast, near: int) -> Column:
+def term_frequency(texts: DataFrame, shared: Broadcast) -> np.ndarray:
+    """Occurrences of each benchmark term in all ``texts`` (one column)."""
+    def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+        terms = Windows(*shared.value).terms
+        counts = np.zeros(len(terms) + 1, np.int64)
+        for batch in batches:
+            for text in batch.iloc[:, 0]:
+                ids = [terms.get(w, 0) for w in words_of(text)]
+                np.add.at(counts, ids, 1)
+        return counts
+
+    return summed(texts, len(shared.value[0]) + 1, count)
+
+
+def marks_column(text_col: str, shared: Broadcast, near: int, frequency: np.ndarray | None) -> Column:
     @F.pandas_udf("words long, places array<long>, items array<long>, near_items array<long>")
     def mark(texts: pd.Series) -> pd.DataFrame:
-        return mark_texts(texts, Windows(*shared.value), near)
+        return mark_texts(texts, Windows(*shared.value), near, frequency)
 
     return mark.asNondeterministic()(F.col(text_col))  # else a filter on it runs it again
 
@@ -152,8 +168,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, near:
     ``places`` (places of the words inside an occurrence of ``width``
     consecutive words of an item; an item with fewer words is one window),
     ``items`` (those items, sorted) and ``near_items`` (items of which a
-    window occurs with 1 to ``near`` other words, its locally rarest word
-    never being one). A null or empty text has no words, an item without
+    window occurs with 1 to ``near`` other words, never in place of its
+    rarest word that occurs in ``docs``, which takes one more pass). A null or empty text has no words, an item without
     words no windows. Repeated rows stay; other columns pass through, and one
     named like ``marks`` is replaced. A task holds one block of the
     benchmark; a benchmark beyond ``block_bytes`` takes one pass over the
@@ -164,7 +180,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, near:
     for items in benchmark_blocks(benchmark, item_col, text_col, block_bytes):
         if out is not None and not items:
             break
-        found = marks_column(text_col, spark.sparkContext.broadcast(tuple(item_windows(items, width))), near)
+        shared = spark.sparkContext.broadcast(tuple(item_windows(items, width)))
+        # An exact passage is found from any of its terms, so the task's own counts will do.
+        frequency = term_frequency(docs.select(text_col), shared) if near else None
+        found = marks_column(text_col, shared, near, frequency)
         if out is None:
             out = docs.withColumn(marks, found)
             continue

@@ -11,7 +11,7 @@ the sum of its words' log-probabilities, each given both sides.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.sums import summed
+
 #: Hashed words that are told apart, their classes, hidden units, and the places
 #: of the words a prediction sees.
 CELLS, CLASSES, HIDDEN, PLACES = 1 << 16, 128, 16, (-2, -1, 1, 2)
@@ -101,24 +103,6 @@ def learn(weights: np.ndarray, memory: np.ndarray, words: np.ndarray, around: np
         weights -= RATE * change / np.sqrt(memory + 1e-8)
 
 
-def summed(docs: DataFrame, length: int, gather: Callable[[Iterator[pd.DataFrame]], np.ndarray]) -> np.ndarray:
-    """Sum over all tasks of the vectors that ``gather`` makes of their documents.
-
-    Spark adds the vectors up place by place, so the driver receives one
-    vector, however many tasks there are.
-    """
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vector = gather(batches)
-        used = np.flatnonzero(vector)
-        yield pd.DataFrame({"place": used, "amount": vector[used].astype(np.float64)})
-
-    total = np.zeros(length)
-    sums = docs.mapInPandas(emit, "place long, amount double").groupBy("place").agg(F.sum("amount").alias("amount"))
-    found = sums.toPandas()
-    total[found["place"].to_numpy(np.int64)] = found["amount"].to_numpy(np.float64)
-    return total
-
-
 def blocks(texts: pd.Series) -> Iterator[list[np.ndarray]]:
     """The texts' cells, in lists of about ``BLOCK`` words."""
     held, words = [], 0

@@ -39,11 +39,11 @@ class Voters(NamedTuple):
 
 def text_counts(text: str | None) -> np.ndarray:
     """Hashed byte-trigram counts of the whole text, then the bytes of words
-    that repeat the word before them."""
+    that repeat both words before them, which clean prose hardly does."""
     text = (text or "").encode()
     words, raw = text.split(), np.frombuffer(text, np.uint8)
     counts = np.zeros(FEATURES, np.float32)
-    counts[TRIGRAMS] = sum(len(b) + 1 for a, b in zip(words, words[1:]) if a == b)
+    counts[TRIGRAMS] = sum(len(c) + 1 for a, b, c in zip(words, words[1:], words[2:]) if a == b == c)
     for at in range(0, max(0, len(raw) - 2), 1 << 20):
         part = raw[at:at + (1 << 20) + 2].astype(np.uint32)
         hashed = (part[:-2] * 0x9E3779B1 ^ part[1:-1] * 0x85EBCA6B ^ part[2:] * 0xC2B2AE35) >> 20

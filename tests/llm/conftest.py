@@ -1,0 +1,25 @@
+import tempfile
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tallyloom.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    session = build_session(master="local[4]", shuffle_partitions=4)
+    session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-ckpt-"))
+    return session
+
+
+@pytest.fixture(scope="session")
+def docs(spark):
+    """Builds documents with a column more than needed, named like a private one."""
+    def build(rows):
+        return spark.createDataFrame([(i, t, s, 7) for i, t, s in rows],
+                                     "doc_id long, text string, source string, hash int").repartition(3)
+
+    return build
