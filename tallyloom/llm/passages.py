@@ -74,7 +74,8 @@ def search(tokens: np.ndarray, windows: Windows, near: int,
     known = (counts if frequency is None else frequency)[rows]
     order = np.argsort(np.where(inside & (known > 0), known, np.iinfo(np.int64).max), axis=1, kind="stable")
     rarest = np.take_along_axis(rows, order[:, :1], axis=1)[:, 0]
-    hits = np.where((inside & (counts[rows] == 0)).sum(axis=1) <= near, counts[rarest], 0)
+    allowed = np.where(length == rows.shape[1], near, 0)  # a short item has too few words to spare any
+    hits = np.where((inside & (counts[rows] == 0)).sum(axis=1) <= allowed, counts[rarest], 0)
     alive = np.flatnonzero(hits)
     ends = np.cumsum(hits[alive])
     total = int(ends[-1]) if len(ends) else 0
@@ -90,7 +91,7 @@ def search(tokens: np.ndarray, windows: Windows, near: int,
             place = order[window, k]
             used = place < length[window]
             missing += used & (tokens[np.where(used, start + place, 0)] != rows[window, place])
-            keep = missing <= near
+            keep = missing <= allowed[window]
             start, window, missing = start[keep], window[keep], missing[keep]
         yield start, window, missing
 
@@ -144,8 +145,8 @@ def term_frequency(texts: DataFrame, shared: Broadcast) -> np.ndarray:
         counts = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             for text in batch.iloc[:, 0]:
-                ids = [terms.get(w, 0) for w in words_of(text)]
-                np.add.at(counts, ids, 1)
+                ids = np.array([terms.get(w, 0) for w in words_of(text)], np.int64)
+                counts += np.bincount(ids, minlength=len(counts))
         return counts
 
     return summed(texts, len(shared.value[0]) + 1, count)
