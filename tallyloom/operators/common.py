@@ -73,45 +73,40 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataF
     return out.drop("_part", "_pos", "_offset").orderBy(rank)
 
 
-def heavy_keys(df: DataFrame, key: str, rows_per_task: int = 200_000,
-               max_keys: int = 10_000) -> DataFrame:
-    """The largest keys holding more than ``rows_per_task`` rows, with a split factor.
+#: Rows of one key that a task takes from either side of a pair-producing join.
+PAIR_BLOCK = 4096
 
-    At most ``max_keys`` keys are returned (the largest), so the result is
-    safe to broadcast whatever the input size; any other key simply joins
-    unsplit. ``_splits`` is how many tasks a key's work is spread over.
-    """
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_size"))
-    # A total order (ties broken by key) makes every evaluation pick the same
-    # keys, so both sides of a join agree on which keys are split.
-    big = (sizes.where(F.col("_size") > rows_per_task)
-           .orderBy(F.desc("_size"), F.asc(key)).limit(max_keys))
-    return big.select(key, F.ceil(F.col("_size") / F.lit(rows_per_task)).cast("int").alias("_splits"))
-
-
-def skew_join(left: DataFrame, right: DataFrame, key: str, left_spread: str,
-              condition: Column | None = None, rows_per_task: int = 200_000,
-              max_keys: int = 10_000) -> DataFrame:
-    """Inner equi-join on ``key`` that spreads hot keys over several tasks.
-
-    Keys with many left rows get a salt: each left row takes one salt from a
-    hash of ``left_spread`` and the right rows of that key are copied once
-    per salt, so every (left, right) match still happens exactly once but in
-    one of ``splits`` tasks. Other keys join as usual (salt 0). Apart from
-    ``key`` the two sides must have distinct column names; ``condition`` is
-    an extra predicate over them. The output has ``key`` once.
+
+def skew_join(left: DataFrame, right: DataFrame, key: str, condition: Column | None = None,
+              block: int = PAIR_BLOCK) -> DataFrame:
+    """Inner equi-join on ``key`` that bounds the pairs of every task.
+
+    A key's rows are dealt into blocks of about ``block`` rows on each side,
+    and every block of one side meets every block of the other in a cell of
+    its own. The work of a key thus spreads over as many cells as its pairs
+    need, however many rows it has; a key of at most one block per side joins
+    as usual. Apart from ``key`` the two sides must have distinct column
+    names; ``condition`` is an extra predicate over them. The output has
+    ``key`` once.
     """
-    hot = F.broadcast(heavy_keys(left, key, rows_per_task, max_keys))
-    lsalted = left.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(F.col(left_spread)), F.col("_splits")).cast("int"))
-    ).drop("_splits")
-    rsalted = right.join(hot, key, "left").select(
-        F.col(key).alias("_rkey"),
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)
-                  ).alias("_rsalt"),
-        *[c for c in right.columns if c != key])
-    on = (F.col(key) == F.col("_rkey")) & (F.col("_salt") == F.col("_rsalt"))
+    def sizes(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).alias(name))
+
+    grid = sizes(left, "_rows").join(sizes(right, "_columns"), key).where("_rows > 1 or _columns > 1")
+    count = lambda n: F.coalesce(F.col(n), F.lit(1))
+    own = lambda df, n: F.pmod(F.xxhash64(*[c for c in df.columns if c != key]), count(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), count(n) - 1))
+    lcells = left.join(grid, key, "left").withColumn("_row", own(left, "_rows")).withColumn(
+        "_column", every("_columns")).drop("_rows", "_columns")
+    rcells = right.join(grid, key, "left").withColumn("_rcolumn", own(right, "_columns")).withColumn(
+        "_rrow", every("_rows")).drop("_rows", "_columns").withColumnRenamed(key, "_rkey")
+    on = ((F.col(key) == F.col("_rkey")) & (F.col("_row") == F.col("_rrow"))
+          & (F.col("_column") == F.col("_rcolumn")))
     if condition is not None:
         on = on & condition
-    return lsalted.join(rsalted, on, "inner").drop("_rkey", "_salt", "_rsalt")
+    # A fixed number of partitions: merging those that are small in bytes would
+    # bring the pairs of many cells back into one task.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lcells = lcells.repartition(tasks, key, "_row", "_column")
+    rcells = rcells.repartition(tasks, "_rkey", "_rrow", "_rcolumn")
+    return lcells.join(rcells, on, "inner").drop("_rkey", "_row", "_column", "_rrow", "_rcolumn")

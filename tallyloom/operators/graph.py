@@ -102,7 +102,7 @@ def _weighted_pairs(edges: DataFrame, group: str, item: str, **skew) -> DataFram
         F.count(F.lit(1)).alias("m"))
     left = mult.select("x", F.col("s").alias("a"), F.col("m").alias("ma"))
     right = mult.select("x", F.col("s").alias("b"), F.col("m").alias("mb"))
-    cross = skew_join(left, right, "x", "a", F.col("a") < F.col("b"), **skew).select(
+    cross = skew_join(left, right, "x", F.col("a") < F.col("b"), **skew).select(
         "x", "a", "b", (F.col("ma") * F.col("mb")).alias("w"))
     same = mult.where(F.col("m") >= 2).select(
         "x", F.col("s").alias("a"), F.col("s").alias("b"),
@@ -131,7 +131,7 @@ def common_followers(edges: DataFrame, **skew) -> DataFrame:
 def _distinct_pair_counts(simple: DataFrame, group: str, item: str, **skew) -> DataFrame:
     left = simple.select(F.col(group).alias("x"), F.col(item).alias("a"))
     right = simple.select(F.col(group).alias("x"), F.col(item).alias("b"))
-    pairs = skew_join(left, right, "x", "a", F.col("a") < F.col("b"), **skew)
+    pairs = skew_join(left, right, "x", F.col("a") < F.col("b"), **skew)
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
 
 
@@ -155,7 +155,7 @@ def follow_suggestions(simple: DataFrame, k: int = 3, **skew) -> DataFrame:
     """
     first = simple.select(F.col("src").alias("user"), F.col("dst").alias("w"))
     second = simple.select(F.col("src").alias("w"), F.col("dst").alias("suggestion"))
-    paths = skew_join(first, second, "w", "user",
+    paths = skew_join(first, second, "w",
                       F.col("user") != F.col("suggestion"), **skew)
     scored = paths.groupBy("user", "suggestion").agg(F.count(F.lit(1)).alias("score"))
     known = simple.select(F.col("src").alias("user"), F.col("dst").alias("suggestion"))
@@ -189,7 +189,7 @@ def triangle_counts(simple: DataFrame, **skew) -> DataFrame:
     oriented = ranked.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
                              F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
     wedges = skew_join(oriented.withColumnRenamed("v", "v1"), oriented.withColumnRenamed("v", "v2"),
-                       "u", "v1", F.col("v1") < F.col("v2"), **skew)
+                       "u", F.col("v1") < F.col("v2"), **skew)
     closed = wedges.join(links.select(F.col("a").alias("v1"), F.col("b").alias("v2")),
                          ["v1", "v2"], "left_semi")
     corners = closed.select(F.explode(F.array("u", "v1", "v2")).alias("user"))

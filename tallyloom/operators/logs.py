@@ -36,25 +36,14 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
-def distinct_ips_per_action(requests: DataFrame, rsd: float = 0.01,
-                            exact_below: int = 1000) -> DataFrame:
-    """(action, ips): estimated distinct IPs per action.
-
-    HyperLogLog++ sketches give the estimate in one pass; the estimates
-    (one row per action) are checkpointed, and only when some action's
-    estimate is small is the log read again to count those actions exactly,
-    so small answers are exact and large inputs usually need one pass.
+def distinct_ips_per_action(requests: DataFrame) -> DataFrame:
+    """(action, ips): distinct IPs per action.
+
+    Repeats of a pair are dropped before the shuffle, so one scan gives exact
+    counts for about the cost of a sketch.
     """
-    checkpoint_root(requests.sparkSession)
-    est = (requests.groupBy("action").agg(F.approx_count_distinct("ip", rsd).alias("est"))
-           .checkpoint(eager=True))
-    small = est.where(F.col("est") < exact_below).select("action")
-    if small.limit(1).count() == 0:
-        return est.select("action", F.col("est").cast("bigint").alias("ips"))
-    exact = (requests.select("action", "ip").join(small, "action", "left_semi")
-             .distinct().groupBy("action").agg(F.count(F.lit(1)).alias("exact")))
-    return est.join(exact, "action", "left").select(
-        "action", F.coalesce("exact", "est").cast("bigint").alias("ips"))
+    return requests.select("action", "ip").distinct().groupBy("action").agg(
+        F.count("ip").cast("bigint").alias("ips"))
 
 
 def heavy_ips(requests: DataFrame, report_share: float = 0.0075) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import (IDF, HashingTF, Normalizer, OneHotEncoder, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import IDF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.common import skew_join
 from tallyloom.session import scratch_path
 
 
@@ -85,40 +86,45 @@ def win_probability_model(games: DataFrame, test_share: float = 0.2,
                          vector_to_array("probability")[1].alias("p_win"), "split")
 
 
-def follow_back_model(simple: DataFrame, test_share: float = 0.2) -> DataFrame:
-    """(src, dst, follows_back, p_follow_back, split) for every follow edge.
+def follow_back_features(simple: DataFrame) -> DataFrame:
+    """(src, dst, follows_back, u_out, u_in, v_out, v_in, shared) per follow edge u -> v.
 
-    Features of an edge u -> v use only the graph without that edge's
-    reverse: followee and follower counts of both users (the reverse edge's
-    own contribution removed) and the number of accounts both follow. A
-    logistic regression learns from the training share of pairs which
-    follows are returned; both directions of a pair share one split.
+    The counts use only the graph without the edge's reverse: if v follows u,
+    that follow is taken off v's followees and u's followers. ``shared`` is
+    the number of accounts both follow.
     """
-    reverse = simple.select(F.col("dst").alias("src"), F.col("src").alias("dst"),
-                            F.lit(1.0).alias("follows_back"))
-    labelled = simple.join(reverse, ["src", "dst"], "left").fillna(0.0, ["follows_back"])
+    reverse = simple.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("follows_back"))
+    labelled = simple.join(reverse, ["src", "dst"], "left").fillna(0, ["follows_back"])
     outs = simple.groupBy(F.col("src").alias("user")).agg(F.count(F.lit(1)).alias("out_deg"))
     ins = simple.groupBy(F.col("dst").alias("user")).agg(F.count(F.lit(1)).alias("in_deg"))
     deg = outs.join(ins, "user", "full").fillna(0)
     du = deg.select(F.col("user").alias("src"), F.col("out_deg").alias("u_out"), F.col("in_deg").alias("u_in"))
     dv = deg.select(F.col("user").alias("dst"), F.col("out_deg").alias("v_out"), F.col("in_deg").alias("v_in"))
-    u_targets = simple.select(F.col("src"), F.col("dst").alias("x"))
+    followed = simple.select("src", F.col("dst").alias("x"))
     v_targets = simple.select(F.col("src").alias("dst"), F.col("dst").alias("x"))
-    shared = (simple.join(u_targets, "src").join(v_targets, ["dst", "x"], "left_semi")
+    shared = (skew_join(simple, followed, "src").join(v_targets, ["dst", "x"], "left_semi")
               .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared")))
-    fb = F.col("follows_back")
-    rows = (labelled.join(du, "src").join(dv, "dst").join(shared, ["src", "dst"], "left")
-            .fillna(0, ["shared"])
-            .select("src", "dst", "follows_back",
-                    F.log1p(F.col("u_out") - fb).alias("u_out"), F.log1p("u_in").alias("u_in"),
-                    F.log1p("v_out").alias("v_out"), F.log1p(F.col("v_in") - fb).alias("v_in"),
-                    F.log1p("shared").alias("shared")))
+    back = F.col("follows_back")
+    return (labelled.join(du, "src").join(dv, "dst").join(shared, ["src", "dst"], "left").fillna(0, ["shared"])
+            .select("src", "dst", "follows_back", "u_out", (F.col("u_in") - back).alias("u_in"),
+                    (F.col("v_out") - back).alias("v_out"), "v_in", "shared"))
+
+
+def follow_back_model(simple: DataFrame, test_share: float = 0.2) -> DataFrame:
+    """(src, dst, follows_back, p_follow_back, split) for every follow edge.
+
+    A logistic regression over ``follow_back_features`` learns from the
+    training share of pairs which follows are returned; both directions of a
+    pair share one split.
+    """
+    counts = ["u_out", "u_in", "v_out", "v_in", "shared"]
+    rows = follow_back_features(simple).select(
+        "src", "dst", F.col("follows_back").cast("double").alias("follows_back"), *[F.log1p(c).alias(c) for c in counts])
     rows = rows.withColumn("split", F.when(holdout(rows, F.concat_ws("\u0000", F.least("src", "dst"),
                                                                        F.greatest("src", "dst")), test_share),
                                            "test").otherwise("train"))
-    features = ["u_out", "u_in", "v_out", "v_in", "shared"]
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="features"),
+        VectorAssembler(inputCols=counts, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="follows_back", maxIter=100),
     ])
     model = fitted(pipeline, rows.where(F.col("split") == "train"))
@@ -126,22 +132,35 @@ def follow_back_model(simple: DataFrame, test_share: float = 0.2) -> DataFrame:
         "src", "dst", "follows_back", vector_to_array("probability")[1].alias("p_follow_back"), "split")
 
 
+def word_vectors(words: DataFrame, features: int) -> DataFrame:
+    """(file, tf): hashed lower-case word counts of each file as a sparse vector.
+
+    Words are counted before a file's counts are gathered, so a row holds at
+    most ``features`` entries, whatever the size of the file.
+    """
+    @F.udf(VectorUDT())
+    def vector(counts: list) -> SparseVector:
+        return Vectors.sparse(features, [(c.place, float(c.n)) for c in counts])
+
+    place = F.pmod(F.xxhash64(F.lower("word")), F.lit(features)).cast("int")
+    counted = words.groupBy("file", place.alias("place")).agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("file").agg(vector(F.array_sort(F.collect_list(F.struct("place", "n")))).alias("tf"))
+
+
 def file_clusters(words: DataFrame, k: int = 8, features: int = 1 << 16, seed: int = 5) -> DataFrame:
     """(file, cluster): files grouped by their TF-IDF word profiles.
 
-    Each file's lower-cased words are gathered into one row (files are
-    small text files); term frequencies are hashed, weighted by inverse
-    document frequency and normalized. Bisecting k-means with cosine
-    distance then splits the files top-down, which keeps a few odd files
-    (junk, other scripts) from taking whole clusters.
+    Counts are weighted by inverse document frequency and normalized, so the
+    distance between files is that of their word shares. Bisecting k-means
+    then splits the files top-down, which keeps a few odd files (junk, other
+    scripts) from taking whole clusters. A file with only words that every
+    file has is placed like any other.
     """
-    docs = words.groupBy("file").agg(F.collect_list(F.lower("word")).alias("words"))
+    docs = word_vectors(words, features)
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
-        BisectingKMeans(featuresCol="features", k=k, seed=seed, distanceMeasure="cosine",
-                        minDivisibleClusterSize=2),
+        BisectingKMeans(featuresCol="features", k=k, seed=seed, minDivisibleClusterSize=2),
     ])
     model = fitted(pipeline, docs)
     return model.transform(docs).select("file", F.col("prediction").cast("int").alias("cluster"))

@@ -109,7 +109,7 @@ ROUNDED_RATES_SQL = f"SELECT line_id, name, {ROUND_UP_CENTS_SQL} AS rate FROM ({
 
 def hero_rate_bands(spark: SparkSession, tables: str) -> DataFrame:
     """Rounded rates split into three bands, ordered by band then rate."""
-    return G.rate_bands(_rates(spark, tables)).orderBy("band", "rate")
+    return G.rate_bands(_rates(spark, tables)).orderBy("band", "rate", "name")
 
 
 HERO_RATE_BANDS_SQL = f"""

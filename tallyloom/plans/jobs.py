@@ -22,7 +22,7 @@ from tallyloom.operators.common import Parsed
 from tallyloom.sources.jdbc import append_db_table
 from tallyloom.sources.keyvalue import read_pairs, write_pairs
 from tallyloom.sources.records import read_records
-from tallyloom.sources.sinks import write_lines, write_parquet
+from tallyloom.sources.sinks import replace_table, write_lines, write_parquet
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text import read_corpus
 
@@ -88,18 +88,19 @@ def word_postings(spark: SparkSession, tables: str, output: str) -> dict:
     return {"output": output}
 
 
-def compact_corpus(spark: SparkSession, tables: str, output: str, fmt: str = "parquet") -> dict:
-    """(file, line) pairs of every non-empty corpus line in one key/value file."""
+def compact_corpus(spark: SparkSession, tables: str, output: str, fmt: str = "parquet",
+                   files: int = 1) -> dict:
+    """(file, line) pairs of every non-empty corpus line in ``files`` key/value files."""
     pairs = C.non_empty_lines(C.with_file(read_table(spark, tables, "corpus_lines")))
-    write_pairs(pairs, output, "file", "line", fmt)
+    write_pairs(pairs.repartition(files), output, "file", "line", fmt)
     return {"output": output}
 
 
 def compact_text_files(spark: SparkSession, paths: str | list[str], output: str,
-                       fmt: str = "parquet") -> dict:
+                       fmt: str = "parquet", files: int = 1) -> dict:
     """The same compaction over plain text files (one small file per name)."""
     pairs = C.non_empty_lines(C.with_file(read_corpus(spark, paths)))
-    write_pairs(pairs, output, "file", "line", fmt)
+    write_pairs(pairs.repartition(files), output, "file", "line", fmt)
     return {"output": output}
 
 
@@ -151,7 +152,7 @@ def hero_rate_bands(spark: SparkSession, tables: str, output: str,
     """
     parsed = GM.parse_rate_lines(read_table(spark, tables, "rate_lines"))
     _quarantine(parsed, quarantine)
-    banded = GM.rate_bands(parsed.accepted).orderBy("band", "rate")
+    banded = GM.rate_bands(parsed.accepted).orderBy("band", "rate", "name")
     layouts.band_line(banded).write.mode("overwrite").partitionBy("band").text(output)
     return {"output": output}
 
@@ -306,14 +307,14 @@ def upsert_employee_records(spark: SparkSession, employees: str, records: str, o
                             quarantine: str | None = None, fmt: str = "parquet") -> dict:
     """Merge the surviving records into the employee table by id.
 
-    The merged table is written to ``output``; rerunning with ``output`` as
-    the employee table gives the same table again.
+    The merged table takes the place of ``output``, which may be the employee
+    table itself; rerunning gives the same table again. The table replaced
+    stays beside it, under the name returned as ``previous``.
     """
     parsed = S.parse_employee_records(read_records(spark, records, "content string", fmt))
     _quarantine(parsed, quarantine)
     merged = S.upsert_by_id(spark.read.parquet(employees), S.surviving_records(parsed.accepted))
-    write_parquet(merged, output)
-    return {"output": output}
+    return {"output": output, "previous": replace_table(merged, output)}
 
 
 def export_employees(spark: SparkSession, tables: str, output: str,

@@ -32,7 +32,7 @@ TOTAL_SORT_NUMBERS_SQL = "SELECT DISTINCT line AS n FROM number_lines ORDER BY n
 
 def numeric_sort_numbers(spark: SparkSession, tables: str) -> DataFrame:
     """All accepted values ascending, duplicates kept."""
-    return _numbers(spark, tables).select("n").orderBy("n")
+    return _numbers(spark, tables).orderBy("n", "line_id").select("n")
 
 
 NUMERIC_SORT_NUMBERS_SQL = f"SELECT n FROM ({NUMBERS_SQL}) ORDER BY n"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,25 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> str | None:
+    """Put ``df`` in the place of the Parquet table at ``path``.
+
+    The new table is written completely before the old one is touched, so
+    ``df`` may read from ``path`` and a failed write leaves it as it was. The
+    old table is kept under the returned name.
+    """
+    spark, target, mark = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex[:12]
+    df.write.parquet(f"{target}.new-{mark}")
+    place = spark._jvm.org.apache.hadoop.fs.Path
+    old, new, kept = place(target), place(f"{target}.new-{mark}"), place(f"{target}.previous-{mark}")
+    files = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    replaced = files.exists(old)
+    if replaced and not files.rename(old, kept):
+        raise OSError(f"cannot move {target} aside; the new table is at {new}")
+    if not files.rename(new, old):
+        if replaced:
+            files.rename(kept, old)
+        raise OSError(f"cannot move the new table to {target}; it is at {new}")
+    return kept.toString() if replaced else None

@@ -56,7 +56,7 @@ def test_distinct_ips_one_pass_branch_stays_within_error(spark):
     from tallyloom.operators import logs as L
     from tallyloom.sources.tables import read_table
     requests = L.parse_access_log(read_table(spark, tables_dir("sf0.01"), "access_log")).accepted
-    got = {r.action: r.ips for r in L.distinct_ips_per_action(requests, exact_below=0).collect()}
+    got = {r.action: r.ips for r in L.distinct_ips_per_action(requests).collect()}
     exact = dict(duck_for("sf0.01").execute(logs.EXACT_DISTINCT_IPS_SQL).fetchall())
     assert set(got) == set(exact)
     assert all(abs(got[a] - n) <= max(2, 0.05 * n) for a, n in exact.items())

@@ -72,3 +72,15 @@ def test_similar_sets_find_close_pairs_only(spark):
     got = {(r.a, r.b): r.similarity for r in similar_sets(sets).collect()}
     assert set(got) == {("a", "b")}
     assert abs(got[("a", "b")] - 9 / 11) < 1e-12
+
+
+def test_every_pair_at_the_threshold_is_found(spark):
+    # 500 pairs of sets that share 6 of 10 items in all, and 500 that share 3 of 13.
+    rows = []
+    for pair in range(1000):
+        shared = 6 if pair < 500 else 3
+        rows += [(f"{pair}{side}", f"{pair}-{i}") for side in "ab" for i in range(shared)]
+        rows += [(f"{pair}{side}", f"{pair}{side}{i}") for side in "ab" for i in range(2 if pair < 500 else 5)]
+    got = similar_sets(spark.createDataFrame(rows, "user string, item string")).collect()
+    assert {(r.a, r.b) for r in got} == {(f"{p}a", f"{p}b") for p in range(500)}
+    assert all(abs(r.similarity - 0.6) < 1e-9 for r in got)

@@ -221,3 +221,16 @@ def test_compact_text_files_round_trip(spark, scratch):
     got = sorted(map(tuple, read_pairs(spark, out, "file", "line", fmt="sequence").collect()))
     assert got == sorted([("a b+c.txt", "one"), ("a b+c.txt", "  "), ("a b+c.txt", "one"),
                           ("d.txt", "two, three")])
+
+
+def test_employee_table_survives_merging_into_itself(spark, scratch):
+    from tallyloom.plans import jobs
+    table, records = os.path.join(scratch, "staff"), os.path.join(scratch, "records")
+    spark.createDataFrame([(1, "Ann", 30, 2), (2, "Bo", None, 3)], "id long, name string, age int, department int"
+                          ).write.parquet(table)
+    spark.createDataFrame([("2 Bob 41 4",), ("3 Cy 20 1",), ("bad",)], "content string").write.parquet(records)
+    for _ in range(2):
+        kept = jobs.upsert_employee_records(spark, table, records, table)["previous"]
+        rows = sorted(tuple(r) for r in spark.read.parquet(table).select("id", "name", "age", "department").collect())
+        assert rows == [(1, "Ann", 30, 2), (2, "Bob", 41, 4), (3, "Cy", 20, 1)]
+        assert spark.read.parquet(kept).count() in (2, 3)

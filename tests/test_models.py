@@ -45,3 +45,23 @@ def test_report_layouts(spark):
     assert "---" in by["word_file_counts"] and "\t" in by["word_file_counts"]
     assert "===========" in by["hero_rate_bands"]
     assert "++" in by["requests_per_ip"]
+
+
+def test_returned_follow_is_taken_out_of_its_own_features(spark):
+    from tallyloom.operators.models import follow_back_features
+    follows = [("u", "v"), ("v", "u"), ("u", "x"), ("v", "x"), ("y", "u"), ("y", "v")]
+    rows = {(r.src, r.dst): r for r in follow_back_features(
+        spark.createDataFrame(follows, "src string, dst string")).collect()}
+    r = rows["u", "v"]  # without v -> u: u follows v and x, y follows u, v follows x, u and y follow v
+    assert (r.follows_back, r.u_out, r.u_in, r.v_out, r.v_in, r.shared) == (1, 2, 1, 1, 2, 1)
+    assert rows["y", "u"].follows_back == 0 and rows["y", "u"].shared == 1
+
+
+def test_clusters_separate_two_topics(spark):
+    from tallyloom.operators.models import file_clusters
+    topics = {"tea": "leaf cup brew steam", "sea": "wave salt shore tide"}
+    rows = [(f"{t}{i}", w) for t, words in topics.items() for i in range(6) for w in words.split() * (i + 1)]
+    rows += [("odd", "unique")]  # a file whose only word occurs nowhere else
+    got = {r.file: r.cluster for r in file_clusters(spark.createDataFrame(rows, "file string, word string"), k=3).collect()}
+    tea, sea = ({got[f"{t}{i}"] for i in range(6)} for t in topics)
+    assert len(tea) == len(sea) == 1 and tea != sea and "odd" in got

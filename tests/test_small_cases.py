@@ -234,10 +234,10 @@ def test_salted_pairs_equal_plain_pairs(spark):
     edges, _ = edges_of(spark, lines)
     simple = GR.simple_edges(edges)
     plain = GR.common_followee_counts(simple)
-    salted = GR.common_followee_counts(simple, rows_per_task=3, max_keys=1_000_000)
+    salted = GR.common_followee_counts(simple, block=3)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
     p2 = GR.common_followees(edges)
-    s2 = GR.common_followees(edges, rows_per_task=2, max_keys=1_000_000)
+    s2 = GR.common_followees(edges, block=3)
     assert sorted(map(repr, p2.collect())) == sorted(map(repr, s2.collect()))
 
 
@@ -281,7 +281,7 @@ def test_generic_row_operators(spark):
 
 def test_global_rank_equals_a_single_task_row_number(spark):
     from pyspark.sql import Window
-    from tallyloom.operators.common import global_rank, heavy_keys
+    from tallyloom.operators.common import global_rank
     df = spark.range(0, 5000, 1, 7).select(
         (F.col("id") % 97).alias("score"), F.format_string("f%05d", "id").alias("file"))
     order = [F.desc("score"), F.asc("file")]
@@ -289,8 +289,18 @@ def test_global_rank_equals_a_single_task_row_number(spark):
     expected = [tuple(r) for r in df.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "file")
                 .orderBy("rank").collect()]
     assert got == expected
-    hot = heavy_keys(df, "score", rows_per_task=10, max_keys=5).collect()
-    assert len(hot) == 5 and all(r._splits >= 6 for r in hot)
+
+
+def test_dominant_key_is_paired_in_bounded_cells(spark):
+    from tallyloom.operators.common import skew_join
+    rows = [("hot", i) for i in range(900)] + [(f"k{i}", i) for i in range(50)] + [(None, 1)]
+    left = spark.createDataFrame(rows, "k string, a long")
+    right = left.select("k", F.col("a").alias("b"))
+    split = skew_join(left, right, "k", F.col("a") < F.col("b"), block=30)
+    assert sorted(map(tuple, split.collect())) == [("hot", a, b) for a in range(900) for b in range(a + 1, 900)]
+    per_task = (skew_join(left, right, "k", block=30).groupBy(F.spark_partition_id().alias("task")).count()
+                .agg(F.max("count")).first()[0])
+    assert per_task < 900 * 900 / 2
 
 
 def test_salted_triangles_equal_plain(spark):
@@ -298,7 +308,7 @@ def test_salted_triangles_equal_plain(spark):
     edges, _ = edges_of(spark, lines)
     simple = GR.simple_edges(edges)
     plain = sorted(map(tuple, GR.triangle_counts(simple).collect()))
-    salted = sorted(map(tuple, GR.triangle_counts(simple, rows_per_task=2, max_keys=1000).collect()))
+    salted = sorted(map(tuple, GR.triangle_counts(simple, block=2).collect()))
     assert plain == salted and sum(t for _, t in plain) > 0
 
 
