@@ -127,3 +127,54 @@ def delay_profile(requests: DataFrame, probs: tuple[float, ...] = DELAY_QUANTILE
         F.max(delay).alias("max_seconds"))
     named = [F.col("q")[i].alias(f"p{int(round(p * 100))}_seconds") for i, p in enumerate(probs)]
     return agg.select("action", "requests", *named, "max_seconds")
+
+
+def parse_web_requests(log: DataFrame) -> Parsed:
+    """(entry_id, logged_at, ip, path, status, bytes) of lines with a three-digit status.
+
+    ``path`` ends before its first question mark; a size that is not a
+    number counts as 0. Repeated deliveries are kept.
+    """
+    ip, _, path, status, size = leading_fields("line", 5)
+    typed = log.select("entry_id", "logged_at", "line", ip.alias("ip"), F.substring_index(path, "?", 1).alias("path"),
+                       status.alias("status"), F.when(size.rlike("^[0-9]+$"), size).otherwise("0").alias("bytes"))
+    good = F.coalesce(F.col("status").rlike("^[0-9]{3}$"), F.lit(False))
+    accepted = typed.where(good).drop("line").withColumns(
+        {"status": F.col("status").cast("int"), "bytes": F.col("bytes").cast("bigint")})
+    return Parsed(accepted, typed.where(~good).select("entry_id", "line"))
+
+
+def path_daily_health(requests: DataFrame) -> DataFrame:
+    """(path, day, requests, ips, failed, bytes) per path and UTC day, each delivery once.
+
+    Requests are summed per client first, so a busy path's clients are
+    counted from one row each.
+    """
+    once = requests.withColumn("day", F.to_date("logged_at")).drop("logged_at").distinct()
+    per_ip = once.groupBy("path", "day", "ip").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 400).alias("failed"),
+        F.sum("bytes").alias("bytes"))
+    return per_ip.groupBy("path", "day").agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("ips"), F.sum("failed").alias("failed"),
+        F.sum("bytes").alias("bytes"))
+
+
+def next_action_shares(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(action, next_action, n, share): what clients do next within a session.
+
+    The next request of a session lies in the same ``gap_minutes`` slot or in
+    the following one. Requests are therefore ordered within an IP's slots,
+    and each slot's last request is matched with the first of the next slot,
+    so a very busy IP is spread over its slots.
+    """
+    gap = gap_minutes * 60_000_000
+    once = requests.select("entry_id", F.unix_micros("logged_at").alias("at"), "ip", "action").distinct().withColumn(
+        "slot", F.floor(F.col("at") / F.lit(gap)))
+    step = F.struct("at", "entry_id", "action")
+    following = F.lead(step).over(Window.partitionBy("ip", "slot").orderBy("at", "entry_id"))
+    first = once.groupBy("ip", "slot").agg(F.min(step).alias("first")).withColumn("slot", F.col("slot") - 1)
+    steps = once.withColumn("next", following).join(first, ["ip", "slot"], "left").withColumn(
+        "next", F.coalesce("next", "first"))
+    soon = F.when(F.col("next.at") - F.col("at") <= gap, F.col("next.action"))
+    counts = steps.groupBy("action", soon.alias("next_action")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("action")))

@@ -25,6 +25,9 @@ from tallyloom.streaming import jobs as streaming
 JOBS = {
     "requests_per_ip": jobs.requests_per_ip,
     "requests_per_ip_action": jobs.requests_per_ip_action,
+    "path_daily_health": jobs.path_daily_health,
+    "next_action_shares": jobs.next_action_shares,
+    "follow_graph_growth": jobs.follow_graph_growth,
     "word_file_counts": jobs.word_file_counts,
     "word_counts_with_counters": jobs.word_file_counts,
     "top_three_files_per_word": jobs.top_three_files_per_word,
@@ -56,8 +59,9 @@ JOBS = {
 NO_QUARANTINE = {"word_file_counts", "word_counts_with_counters", "top_three_files_per_word",
                  "top_ten_word_counts", "word_postings", "compact_corpus", "compact_then_index",
                  "total_sort_numbers", "inverted_index", "export_employees_by_age",
-                 "export_all_employees"}
-TRANSFERS = ("copy_adult_users", "load_employee_records", "upsert_employee_records")
+                 "export_all_employees", "follow_graph_growth"}
+TRANSFERS = ("copy_adult_users", "load_employee_records", "upsert_employee_records",
+             "employee_feed_reconciliation")
 # Streaming jobs: (input table, start function, takes a quarantine folder).
 STREAMS = {
     "stream_requests_per_ip": ("access_log", streaming.start_requests_per_ip, True),
@@ -76,9 +80,9 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--output", help="output folder (replaced)")
     parser.add_argument("--quarantine", help="folder for rejected rows")
     parser.add_argument("--target", help="table to append to: a Parquet path or a jdbc: URL")
-    parser.add_argument("--table", help="database table name for a jdbc: target")
+    parser.add_argument("--table", help="database table name for a jdbc: URL")
     parser.add_argument("--records", help="record file or folder")
-    parser.add_argument("--employees", help="employee table (Parquet) to merge into")
+    parser.add_argument("--employees", help="employee table: a Parquet path, or a jdbc: URL to compare with")
     parser.add_argument("--format", default=None, help="record file format: avro or parquet")
     parser.add_argument("--checkpoint", help="streaming progress folder (shared storage)")
     parser.add_argument("--once", action="store_true",
@@ -103,6 +107,10 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.job == "upsert_employee_records":
         result = jobs.upsert_employee_records(spark, args.employees, args.records, args.output,
                                               args.quarantine, fmt=args.format or "parquet")
+    elif args.job == "employee_feed_reconciliation":
+        result = jobs.employee_feed_reconciliation(
+            spark, args.employees, args.records, args.output, args.quarantine,
+            fmt=args.format or "parquet", table=args.table)
     elif args.job in NO_QUARANTINE:
         result = JOBS[args.job](spark, args.input, args.output)
     else:

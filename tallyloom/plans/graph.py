@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import graph as G
 from tallyloom.operators import graph_iterative as GI
+from tallyloom.operators.follow_history import daily_growth
 from tallyloom.operators.similarity import similar_sets
 from tallyloom.sources.tables import read_table
 
@@ -214,3 +215,26 @@ def similar_followee_sets(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs of users following largely the same accounts."""
     sets = _simple(spark, tables).select(F.col("src").alias("user"), F.col("dst").alias("item"))
     return similar_sets(sets)
+
+
+def follow_graph_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """Follows begun, ended and in force, and users taking part, day by day."""
+    return daily_growth(read_table(spark, tables, "follow_changes"))
+
+
+FOLLOW_GRAPH_GROWTH_SQL = """
+WITH counted AS (SELECT DISTINCT change_id, timezone('UTC', changed_at) AS moment, follower, followee,
+                        action = 'follow' AS active FROM follow_changes
+                 WHERE action IN ('follow', 'unfollow') AND follower <> followee),
+     steps AS (SELECT *, lead(moment) OVER w AS until, lag(active, 1, false) OVER w AS was FROM counted
+               WINDOW w AS (PARTITION BY follower, followee ORDER BY moment, change_id)),
+     days AS (SELECT CAST(unnest(generate_series(min(CAST(moment AS DATE)), max(CAST(moment AS DATE)), INTERVAL 1 DAY)) AS DATE)
+              AS day FROM counted),
+     held AS (SELECT day, follower, followee FROM days JOIN steps
+              ON active AND moment < day + INTERVAL 1 DAY AND (until IS NULL OR until >= day + INTERVAL 1 DAY))
+SELECT day, (SELECT count(*) FROM steps WHERE CAST(moment AS DATE) = day AND active AND NOT was) AS started,
+       (SELECT count(*) FROM steps WHERE CAST(moment AS DATE) = day AND NOT active AND was) AS ended,
+       (SELECT count(*) FROM held h WHERE h.day = d.day) AS follows,
+       (SELECT count(DISTINCT u) FROM (SELECT day, follower AS u FROM held UNION ALL SELECT day, followee FROM held) h
+        WHERE h.day = d.day) AS users
+FROM days d"""

@@ -19,7 +19,8 @@ from tallyloom.operators import logs as L
 from tallyloom.operators import numbers as N
 from tallyloom.operators import staff as S
 from tallyloom.operators.common import Parsed
-from tallyloom.sources.jdbc import append_db_table
+from tallyloom.operators.follow_history import daily_growth
+from tallyloom.sources.jdbc import append_db_table, read_db_table
 from tallyloom.sources.keyvalue import read_pairs, write_pairs
 from tallyloom.sources.records import read_records
 from tallyloom.sources.sinks import replace_table, write_lines, write_parquet
@@ -380,3 +381,40 @@ def copy_table(spark: SparkSession, source: DataFrame, target: str, where: str =
     rows = S.smallest_row_per_key(source.where(where), [key], order)
     append_rows(rows.select(*source.columns), target, table, properties)
     return {"target": target}
+
+
+def path_daily_health(spark: SparkSession, tables: str, output: str, quarantine: str | None = None) -> dict:
+    """Daily requests, clients, failures and bytes per web path, as Parquet."""
+    parsed = L.parse_web_requests(read_table(spark, tables, "access_log"))
+    _quarantine(parsed, quarantine)
+    write_parquet(L.path_daily_health(parsed.accepted), output)
+    return {"output": output}
+
+
+def next_action_shares(spark: SparkSession, tables: str, output: str, quarantine: str | None = None) -> dict:
+    """Shares of the actions that follow each action in a session, as Parquet."""
+    parsed = L.parse_access_log(read_table(spark, tables, "access_log"))
+    _quarantine(parsed, quarantine)
+    write_parquet(L.next_action_shares(parsed.accepted), output)
+    return {"output": output}
+
+
+def follow_graph_growth(spark: SparkSession, tables: str, output: str) -> dict:
+    """The follow graph's daily growth, as Parquet."""
+    write_parquet(daily_growth(read_table(spark, tables, "follow_changes")), output)
+    return {"output": output}
+
+
+def employee_feed_reconciliation(spark: SparkSession, employees: str, records: str, output: str,
+                                 quarantine: str | None = None, fmt: str = "parquet", table: str | None = None,
+                                 properties: dict[str, str] | None = None) -> dict:
+    """Differences between delivered records and the employee table, as Parquet.
+
+    ``employees`` is a Parquet path, or a ``jdbc:`` URL with its ``table``.
+    """
+    parsed = S.parse_employee_records(read_records(spark, records, "content string", fmt))
+    _quarantine(parsed, quarantine)
+    staff = (read_db_table(spark, employees, table, properties=properties) if employees.startswith("jdbc:")
+             else spark.read.parquet(employees))
+    write_parquet(S.reconcile_records(staff, parsed.accepted), output)
+    return {"output": output}

@@ -95,3 +95,32 @@ def late_arrival_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 DELAYS_SQL = (f"SELECT action, (epoch_us(received_at) - epoch_us(logged_at)) / 1e6 AS delay "
               f"FROM ({REQUESTS_SQL})")
+
+
+def path_daily_health(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests, clients, failures and bytes of every web path and UTC day."""
+    return L.path_daily_health(L.parse_web_requests(read_table(spark, tables, "access_log")).accepted)
+
+
+PATH_DAILY_HEALTH_SQL = f"""
+SELECT split_part(f[3], '?', 1) AS path, CAST(timezone('UTC', logged_at) AS DATE) AS day,
+       count(*) AS requests, count(DISTINCT f[1]) AS ips,
+       count(*) FILTER (CAST(f[4] AS INTEGER) >= 400) AS failed,
+       CAST(sum(CASE WHEN regexp_full_match(f[5], '[0-9]+') THEN CAST(f[5] AS BIGINT) ELSE 0 END) AS BIGINT) AS bytes
+FROM (SELECT DISTINCT entry_id, logged_at, f FROM ({FIELDS_SQL}))
+WHERE len(f) >= 4 AND regexp_full_match(f[4], '[0-9]{{3}}') GROUP BY ALL"""
+
+
+def next_action_shares(spark: SparkSession, tables: str) -> DataFrame:
+    """Which action clients take next after each action within a session."""
+    return L.next_action_shares(_requests(spark, tables))
+
+
+NEXT_ACTION_SHARES_SQL = f"""
+WITH steps AS (
+  SELECT action, logged_at, lead(action) OVER w AS next_action, lead(logged_at) OVER w AS next_at
+  FROM (SELECT DISTINCT entry_id, logged_at, ip, action FROM ({REQUESTS_SQL}))
+  WINDOW w AS (PARTITION BY ip ORDER BY logged_at, entry_id))
+SELECT action, next_action, n, n / sum(n) OVER (PARTITION BY action) AS share FROM (
+  SELECT action, CASE WHEN next_at <= logged_at + INTERVAL 30 MINUTE THEN next_action END AS next_action,
+         count(*) AS n FROM steps GROUP BY ALL)"""

@@ -171,3 +171,24 @@ def export_all_employees(spark: SparkSession, tables: str) -> DataFrame:
 
 EXPORT_ALL_EMPLOYEES_SQL = ("SELECT id, name, age, department FROM employees "
                             "WHERE department <> 2 ORDER BY age NULLS FIRST")
+
+
+def employee_feed_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """What loading the delivered records would add or change, and who is missing from them."""
+    return S.reconcile_records(read_table(spark, tables, "employees"), _records(spark, tables))
+
+
+EMPLOYEE_FEED_RECONCILIATION_SQL = f"""
+WITH old AS (SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY id ORDER BY name NULLS FIRST, age NULLS FIRST, department NULLS FIRST) AS rn FROM employees)
+      WHERE rn = 1),
+     new AS ({SURVIVORS_SQL}),
+     pairs AS (SELECT coalesce(o.id, n.id) AS id, o.id IS NULL AS added, n.id IS NULL AS missing,
+        list_filter([CASE WHEN o.name IS DISTINCT FROM n.name THEN 'name' END,
+                     CASE WHEN o.age IS DISTINCT FROM n.age THEN 'age' END,
+                     CASE WHEN o.department IS DISTINCT FROM n.department THEN 'department' END],
+                    lambda f: f IS NOT NULL) AS differing
+      FROM old o FULL JOIN new n ON o.id = n.id)
+SELECT id, CASE WHEN added THEN 'added' WHEN missing THEN 'missing' WHEN len(differing) > 0 THEN 'changed'
+                ELSE 'same' END AS status,
+       CASE WHEN added OR missing THEN []::VARCHAR[] ELSE differing END AS changed FROM pairs"""

@@ -33,3 +33,11 @@ def split_key_value(lines: DataFrame, line: str = "line", sep: str = "\t") -> Da
     """
     return lines.withColumn("key", before_first(line, sep)).withColumn(
         "value", after_first(line, sep))
+
+
+def read_word_counts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """(word, file, n) from saved ``word<TAB>file---n`` lines; others are left out."""
+    pattern = r"^([^\t]*)\t(.*)---([0-9]+)$"
+    part = lambda i: F.regexp_extract("line", pattern, i)
+    return read_lines(spark, paths).where(F.col("line").rlike(pattern)).select(
+        part(1).alias("word"), part(2).alias("file"), part(3).cast("bigint").alias("n"))

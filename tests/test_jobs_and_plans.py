@@ -234,3 +234,21 @@ def test_employee_table_survives_merging_into_itself(spark, scratch):
         rows = sorted(tuple(r) for r in spark.read.parquet(table).select("id", "name", "age", "department").collect())
         assert rows == [(1, "Ann", 30, 2), (2, "Bob", 41, 4), (3, "Cy", 20, 1)]
         assert spark.read.parquet(kept).count() in (2, 3)
+
+
+def test_many_small_files_compact_into_one_and_counts_read_back(spark, scratch):
+    from tallyloom.plans import jobs
+    from tallyloom.sources.text import read_word_counts
+    os.makedirs(os.path.join(scratch, "small"))
+    for i in range(60):
+        with open(os.path.join(scratch, "small", f"f{i}.txt"), "w") as f:
+            f.write(f"line {i}\n\n")
+    out = os.path.join(scratch, "packed")
+    jobs.compact_text_files(spark, os.path.join(scratch, "small"), out)
+    assert sum(n.endswith(".parquet") for n in os.listdir(out)) == 1
+    assert spark.read.parquet(out).count() == 60
+    counts = os.path.join(scratch, "counts")
+    jobs.word_file_counts(spark, tables_dir("odd"), counts)
+    back = read_word_counts(spark, counts)
+    expected = corpus.word_file_counts(spark, tables_dir("odd")).select("word", "file", "n")
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, map(tuple, expected.collect())))
