@@ -182,3 +182,17 @@ def first_occurrences(corpus: DataFrame) -> DataFrame:
     first = corpus.groupBy("line").agg(F.min(F.struct("path", "line_no", "line_id")).alias("f"))
     return first.select(F.col("f.line_id").alias("line_id"), F.col("f.path").alias("path"),
                         F.col("f.line_no").alias("line_no"), "line")
+
+
+def file_keywords(counts: DataFrame, k: int = 3) -> DataFrame:
+    """(file, rank, word, n, score): the words that set each file apart.
+
+    A word's score is its count in the file times the logarithm of how rarely
+    files contain it; words that every file has score 0 and are left out.
+    """
+    files = counts.select("file").distinct().count()
+    uses = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    scored = counts.join(uses, "word").withColumn(
+        "score", F.round(F.col("n") * F.log(F.lit(float(files)) / F.col("df")), 6)).where("score > 0")
+    return top_per_group(scored, ["file"], k, [F.desc("score"), F.asc("word")], rank="rank").select(
+        "file", "rank", "word", "n", "score")

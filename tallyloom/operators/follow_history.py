@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.times import utc_day
+
 
 def effective_changes(changes: DataFrame) -> DataFrame:
     """(follower, followee, at, change_id, step): changes that begin (1) or end (-1) a follow.
@@ -31,7 +33,7 @@ def daily_growth(changes: DataFrame) -> DataFrame:
     the day ends. Per user only the daily balance of follows is ordered, so
     an account with very many followers is at most one row per day.
     """
-    steps = effective_changes(changes).withColumn("day", F.to_date("at"))
+    steps = effective_changes(changes).withColumn("day", utc_day("at"))
     pairs = steps.groupBy("day").agg(F.count_if(F.col("step") > 0).alias("started"),
                                      F.count_if(F.col("step") < 0).alias("ended"))
     balance = (steps.select("day", "step", F.explode(F.array("follower", "followee")).alias("user"))
@@ -40,10 +42,21 @@ def daily_growth(changes: DataFrame) -> DataFrame:
     active = balance.withColumn("active", (F.sum("step").over(so_far) > 0).cast("int"))
     joined = (active.withColumn("step", F.col("active") - F.lag("active", 1, 0).over(so_far))
               .groupBy("day").agg(F.sum("step").alias("joined")))
-    days = counted_changes(changes).agg(F.min(F.to_date("changed_at")).alias("a"), F.max(F.to_date("changed_at")).alias("b"))
+    days = counted_changes(changes).agg(F.min(utc_day("changed_at")).alias("a"), F.max(utc_day("changed_at")).alias("b"))
     days = days.where("a is not null").select(F.explode(F.sequence("a", "b")).alias("day"))
     # From here on there is one row per day.
     until = Window.orderBy("day")
     table = days.join(pairs, "day", "left").join(joined, "day", "left").fillna(0)
     return table.select("day", "started", "ended", F.sum(F.col("started") - F.col("ended")).over(until).alias("follows"),
                         F.sum("joined").over(until).alias("users"))
+
+
+def follow_periods(changes: DataFrame) -> DataFrame:
+    """(change_id, follower, followee, started_at, ended_at) for every time a pair was followed.
+
+    ``change_id`` is the follow that began the period; ``ended_at`` is null
+    while it lasts.
+    """
+    ended = F.lead("at").over(Window.partitionBy("follower", "followee").orderBy("at", "change_id"))
+    return effective_changes(changes).withColumn("ended_at", ended).where("step > 0").select(
+        "change_id", "follower", "followee", F.col("at").alias("started_at"), "ended_at")

@@ -2,33 +2,27 @@
 
 Each round is a join plus an aggregation over the edge table; the driver
 only receives one small summary row per round (a convergence measure).
-Lineage is cut every few rounds with a reliable ``checkpoint()`` into the
-session's shared checkpoint folder, so a lost executor recomputes at most a
-few rounds.
+Every round ends with a reliable ``checkpoint()`` into the session's shared
+checkpoint folder, so a lost executor costs at most one round.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.components import component_roots
 from tallyloom.session import checkpoint_root
 
 
-def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
-    """Persist a round's result; checkpoint it every ``every`` rounds."""
-    if round_no % every == 0:
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def graph_nodes(simple: DataFrame) -> DataFrame:
     return (simple.select(F.col("src").alias("user"))
             .union(simple.select(F.col("dst").alias("user"))).distinct())
 
 
 def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-                max_rounds: int = 300, checkpoint_every: int = 5,
                 partitions: int | None = None) -> DataFrame:
     """(user, rank): stationary distribution of the random surfer.
 
@@ -38,10 +32,9 @@ def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-
     changes by more than ``tolerance`` relative to its value (the remaining
     error is then well inside 0.1%).
 
-    The weighted edges are hash-partitioned by source once and cached; the
-    ranks are kept hash-partitioned by user the same way. Each round joins
-    them in place, so only the per-target contribution sums and the rank
-    table (one row per user) move, never the edge table.
+    The weighted edges are hash-partitioned by source once and cached. Each
+    round brings the ranks (one row per user) to them, so only the ranks and
+    the contribution sums move, never the edge table.
     """
     spark = simple.sparkSession
     checkpoint_root(spark)
@@ -58,10 +51,10 @@ def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-
     ranks = (nodes.join(has_out, "user", "left")
              .select("user", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                      F.lit(1.0 / n).alias("rank"))
-             .repartition(parts, "user").persist())
+             .checkpoint())
     base = (1.0 - damping) / n
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
+    while True:
         contrib = (weighted.join(ranks.select("user", "rank"), "user")
                    .groupBy(F.col("dst").alias("user"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
@@ -70,14 +63,10 @@ def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-
             "user", "has_out", "old",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
                                               + F.lit(dangling / n))).alias("rank"))
-        if round_no % checkpoint_every == 0:
-            # A checkpoint forgets its partitioning; restore it once here.
-            fresh = fresh.checkpoint(eager=True).repartition(parts, "user")
-        fresh = fresh.persist()
+        fresh = fresh.checkpoint()  # a plan that used all earlier ranks would double every round
         summary = fresh.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
             F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
-        ranks.unpersist()
         ranks = fresh.drop("old")
         dangling = summary["dangling"] or 0.0
         if summary["change"] is not None and summary["change"] < tolerance:
@@ -86,52 +75,16 @@ def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-
     return ranks.select("user", "rank")
 
 
-def undirected_neighbors(simple: DataFrame) -> DataFrame:
-    """(u, v) both ways for every link of the graph with direction ignored."""
-    return (simple.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-            .union(simple.select(F.col("dst").alias("u"), F.col("src").alias("v"))).distinct())
-
-
-def connected_components(simple: DataFrame, max_rounds: int = 1000,
-                         checkpoint_every: int = 3, partitions: int | None = None) -> DataFrame:
-    """(user, component, size): component is the smallest name in it.
-
-    Each round takes the smallest label among a user's neighbours, then
-    jumps to the label's own label (pointer jumping), which shortens long
-    chains to about a logarithmic number of rounds. The neighbour table is
-    cached hash-partitioned by neighbour and the labels by user, so the
-    per-round join does not move the neighbour table.
-    """
-    spark = simple.sparkSession
-    checkpoint_root(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nbrs = undirected_neighbors(simple).repartition(parts, "v").persist()
-    labels = (graph_nodes(simple).select("user", F.col("user").alias("label"))
-              .repartition(parts, "user").persist())
-    for round_no in range(1, max_rounds + 1):
-        seen = (nbrs.join(labels.select(F.col("user").alias("v"), "label"), "v")
-                .groupBy(F.col("u").alias("user")).agg(F.min("label").alias("nl")))
-        step = labels.join(seen, "user", "left").select(
-            "user", F.col("label").alias("old"),
-            F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jump = labels.select(F.col("user").alias("label"), F.col("label").alias("ll"))
-        fresh = step.join(jump, "label", "left").select(
-            "user", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        if round_no % checkpoint_every == 0:
-            fresh = fresh.checkpoint(eager=True)
-        fresh = fresh.repartition(parts, "user").persist()
-        changed = fresh.where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = fresh.drop("old")
-        if changed == 0:
-            break
-    nbrs.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("user", F.col("label").alias("component"), "size")
+def connected_components(simple: DataFrame) -> DataFrame:
+    """(user, component, size): component is the smallest name in it."""
+    roots = component_roots(simple.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = (graph_nodes(simple).join(roots.withColumnRenamed("node", "user"), "user", "left")
+              .select("user", F.coalesce("root", "user").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("user", "component", "size")
 
 
-def hops_from(simple: DataFrame, source: str, max_rounds: int = 100_000,
-              checkpoint_every: int = 5) -> DataFrame:
+def hops_from(simple: DataFrame, source: str) -> DataFrame:
     """(user, hops): users reachable from ``source`` along follow edges.
 
     Breadth-first: each round joins the frontier with the edges and keeps
@@ -143,21 +96,20 @@ def hops_from(simple: DataFrame, source: str, max_rounds: int = 100_000,
     edges = simple.select(F.col("src").alias("user"), "dst").checkpoint(eager=True)
     reached = spark.createDataFrame([(source, 0)], "user string, hops int")
     frontier = reached.select("user")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         nxt = (frontier.join(edges, "user")
                .select(F.col("dst").alias("user")).distinct()
                .join(reached.select("user"), "user", "left_anti"))
-        nxt = _cut(nxt, round_no, checkpoint_every)
+        nxt = nxt.checkpoint()
         if nxt.limit(1).count() == 0:
             break
         reached = reached.unionByName(nxt.withColumn("hops", F.lit(round_no)))
-        reached = _cut(reached, round_no, checkpoint_every)
+        reached = reached.checkpoint()
         frontier = nxt
     return reached
 
 
-def reciprocal_core(simple: DataFrame, k: int = 3, max_rounds: int = 100_000,
-                    checkpoint_every: int = 3) -> DataFrame:
+def reciprocal_core(simple: DataFrame, k: int = 3) -> DataFrame:
     """(user, partners): the k-core of the mutual-follow graph.
 
     Users with fewer than ``k`` partners are removed together each round
@@ -173,12 +125,12 @@ def reciprocal_core(simple: DataFrame, k: int = 3, max_rounds: int = 100_000,
         ends = ls.select(F.col("a").alias("user")).unionAll(ls.select(F.col("b").alias("user")))
         return ends.groupBy("user").agg(F.count(F.lit(1)).alias("partners"))
 
-    for round_no in range(1, max_rounds + 1):
+    while True:
         weak = degrees(links).where(F.col("partners") < k).select("user")
-        weak = _cut(weak, round_no, checkpoint_every)
+        weak = weak.checkpoint()
         if weak.limit(1).count() == 0:
             break
         links = (links.join(weak.select(F.col("user").alias("a")), "a", "left_anti")
                  .join(weak.select(F.col("user").alias("b")), "b", "left_anti"))
-        links = _cut(links, round_no, checkpoint_every)
+        links = links.checkpoint()
     return degrees(links)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import leading_fields
+from tallyloom.functions.times import utc_day
 from tallyloom.operators.common import Parsed
 from tallyloom.session import checkpoint_root
 
@@ -150,7 +151,7 @@ def path_daily_health(requests: DataFrame) -> DataFrame:
     Requests are summed per client first, so a busy path's clients are
     counted from one row each.
     """
-    once = requests.withColumn("day", F.to_date("logged_at")).drop("logged_at").distinct()
+    once = requests.withColumn("day", utc_day("logged_at")).drop("logged_at").distinct()
     per_ip = once.groupBy("path", "day", "ip").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 400).alias("failed"),
         F.sum("bytes").alias("bytes"))

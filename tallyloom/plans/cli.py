@@ -28,6 +28,9 @@ JOBS = {
     "path_daily_health": jobs.path_daily_health,
     "next_action_shares": jobs.next_action_shares,
     "follow_graph_growth": jobs.follow_graph_growth,
+    "follow_periods": jobs.follow_history,
+    "win_rate_breaks": jobs.win_rate_breaks,
+    "file_keywords": jobs.file_keywords,
     "word_file_counts": jobs.word_file_counts,
     "word_counts_with_counters": jobs.word_file_counts,
     "top_three_files_per_word": jobs.top_three_files_per_word,
@@ -59,7 +62,8 @@ JOBS = {
 NO_QUARANTINE = {"word_file_counts", "word_counts_with_counters", "top_three_files_per_word",
                  "top_ten_word_counts", "word_postings", "compact_corpus", "compact_then_index",
                  "total_sort_numbers", "inverted_index", "export_employees_by_age",
-                 "export_all_employees", "follow_graph_growth"}
+                 "export_all_employees", "follow_graph_growth",
+                 "follow_periods", "file_keywords"}
 TRANSFERS = ("copy_adult_users", "load_employee_records", "upsert_employee_records",
              "employee_feed_reconciliation")
 # Streaming jobs: (input table, start function, takes a quarantine folder).

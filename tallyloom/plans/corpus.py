@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions import layouts
 from tallyloom.operators import corpus as C
 from tallyloom.plans.sql_common import CLEAN_WORDS, FILE, RAW_TOKENS, WS_CHARS
 from tallyloom.session import scratch_path
 from tallyloom.sources.keyvalue import read_pairs, write_pairs
+from tallyloom.sources.sinks import write_lines
 from tallyloom.sources.tables import read_table
+from tallyloom.sources.text import read_word_counts
 
 
 def _corpus(spark: SparkSession, tables: str) -> DataFrame:
@@ -250,3 +253,19 @@ CORPUS_LINE_DEDUPE_SQL = """
 SELECT line_id, path, line_no, line FROM (
   SELECT *, row_number() OVER (PARTITION BY line ORDER BY path, line_no, line_id) AS rn
   FROM corpus_lines) WHERE rn = 1"""
+
+
+def file_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    """The three words that set each file apart, ranked from saved ``word<TAB>file---n`` lines."""
+    saved = scratch_path(spark, "word-counts")
+    write_lines(layouts.word_file_n(C.word_file_counts(read_table(spark, tables, "corpus_lines"))), saved)
+    return C.file_keywords(read_word_counts(spark, saved))
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS ({WORD_FILE_COUNTS_SQL}),
+     uses AS (SELECT word, count(*) AS df FROM counts GROUP BY word),
+     scored AS (SELECT file, word, n, round(n * ln((SELECT count(DISTINCT file) FROM counts) / df), 6) AS score
+                FROM counts JOIN uses USING (word))
+SELECT file, row_number() OVER (PARTITION BY file ORDER BY score DESC, word) AS rank, word, n, score
+FROM scored WHERE score > 0 QUALIFY rank <= 3"""

@@ -136,3 +136,23 @@ KEY_VALUE_RATES_SQL = """
 SELECT line_id, split_part(line, chr(9), 1) AS key,
        CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) ELSE '' END AS value
 FROM rate_lines"""
+
+
+def win_rate_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    """The day on which each hero's win rate changed most."""
+    return G.win_rate_breaks(_games(spark, tables))
+
+
+WIN_RATE_BREAKS_SQL = f"""
+WITH days AS (SELECT name, CAST(played_at AS DATE) AS day, count(*) AS games, sum(outcome) AS won
+              FROM ({GAMES_SQL}) GROUP BY ALL),
+     sides AS (SELECT l.name, l.day, CAST(sum(r.games) FILTER (r.day < l.day) AS BIGINT) AS games_before,
+                      CAST(sum(r.games) FILTER (r.day >= l.day) AS BIGINT) AS games_after,
+                      sum(r.won) FILTER (r.day < l.day) AS won_before, sum(r.won) FILTER (r.day >= l.day) AS won_after
+               FROM days l JOIN days r ON l.name = r.name GROUP BY ALL),
+     rates AS (SELECT *, won_before / games_before AS rate_before, won_after / games_after AS rate_after,
+                      abs(rate_after - rate_before) * sqrt(games_before * games_after / (games_before + games_after)) AS c
+               FROM sides WHERE games_before >= 100 AND games_after >= 100)
+SELECT name, day, games_before, games_after, rate_before, rate_after
+FROM (SELECT *, max(c) OVER (PARTITION BY name) AS most FROM rates) WHERE c >= most - 1e-9
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY day) = 1"""

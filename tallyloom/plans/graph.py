@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import graph as G
 from tallyloom.operators import graph_iterative as GI
-from tallyloom.operators.follow_history import daily_growth
+from tallyloom.operators.follow_history import daily_growth, follow_periods
 from tallyloom.operators.similarity import similar_sets
 from tallyloom.sources.tables import read_table
 
@@ -238,3 +238,18 @@ SELECT day, (SELECT count(*) FROM steps WHERE CAST(moment AS DATE) = day AND act
        (SELECT count(DISTINCT u) FROM (SELECT day, follower AS u FROM held UNION ALL SELECT day, followee FROM held) h
         WHERE h.day = d.day) AS users
 FROM days d"""
+
+
+def follow_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every follow as periods, so that the graph can be read as of any time."""
+    return follow_periods(read_table(spark, tables, "follow_changes"))
+
+
+FOLLOW_HISTORY_SQL = """
+WITH steps AS (SELECT *, lag(active, 1, false) OVER w AS was FROM (
+       SELECT DISTINCT change_id, timezone('UTC', changed_at) AS moment, follower, followee, action = 'follow' AS active
+       FROM follow_changes WHERE action IN ('follow', 'unfollow') AND follower <> followee)
+     WINDOW w AS (PARTITION BY follower, followee ORDER BY moment, change_id)),
+     turns AS (SELECT *, lead(moment) OVER (PARTITION BY follower, followee ORDER BY moment, change_id) AS ended_at
+               FROM steps WHERE active <> was)
+SELECT change_id, follower, followee, moment AS started_at, ended_at FROM turns WHERE active"""

@@ -19,13 +19,13 @@ from tallyloom.operators import logs as L
 from tallyloom.operators import numbers as N
 from tallyloom.operators import staff as S
 from tallyloom.operators.common import Parsed
-from tallyloom.operators.follow_history import daily_growth
+from tallyloom.operators.follow_history import daily_growth, follow_periods
 from tallyloom.sources.jdbc import append_db_table, read_db_table
 from tallyloom.sources.keyvalue import read_pairs, write_pairs
 from tallyloom.sources.records import read_records
 from tallyloom.sources.sinks import replace_table, write_lines, write_parquet
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.text import read_corpus
+from tallyloom.sources.text import read_corpus, read_word_counts
 
 
 def _quarantine(parsed: Parsed, quarantine: str | None) -> None:
@@ -418,3 +418,25 @@ def employee_feed_reconciliation(spark: SparkSession, employees: str, records: s
              else spark.read.parquet(employees))
     write_parquet(S.reconcile_records(staff, parsed.accepted), output)
     return {"output": output}
+
+
+def follow_history(spark: SparkSession, tables: str, output: str) -> dict:
+    """Every follow as periods, as Parquet."""
+    write_parquet(follow_periods(read_table(spark, tables, "follow_changes")), output)
+    return {"output": output}
+
+
+def win_rate_breaks(spark: SparkSession, tables: str, output: str, quarantine: str | None = None) -> dict:
+    """Each hero's greatest change of win rate, as Parquet."""
+    parsed = GM.parse_game_lines(read_table(spark, tables, "game_lines"))
+    _quarantine(parsed, quarantine)
+    write_parquet(GM.win_rate_breaks(parsed.accepted), output)
+    return {"output": output}
+
+
+def file_keywords(spark: SparkSession, tables: str, output: str) -> dict:
+    """``output/counts`` as ``word<TAB>file---n`` lines, and ``output/keywords`` ranked from them."""
+    saved, ranked = f"{output.rstrip('/')}/counts", f"{output.rstrip('/')}/keywords"
+    word_file_counts(spark, tables, saved)
+    write_parquet(C.file_keywords(read_word_counts(spark, saved)), ranked)
+    return {"counts": saved, "keywords": ranked}
