@@ -22,6 +22,16 @@ from tallyloom.llm.quality import quality_scores
 from tallyloom.llm.vector_search import nearest
 
 
+@pytest.fixture(scope="module")
+def docs(spark):
+    """Builds documents with a column more than needed, named like a private one."""
+    def build(rows):
+        return spark.createDataFrame([(i, t, s, 7) for i, t, s in rows],
+                                     "doc_id long, text string, source string, hash int").repartition(3)
+
+    return build
+
+
 def prose(seed, words, vocabulary=400):
     draw = random.Random(seed)
     return " ".join(f"w{draw.randrange(vocabulary)}" for _ in range(words))
