@@ -60,3 +60,14 @@ def follow_periods(changes: DataFrame) -> DataFrame:
     ended = F.lead("at").over(Window.partitionBy("follower", "followee").orderBy("at", "change_id"))
     return effective_changes(changes).withColumn("ended_at", ended).where("step > 0").select(
         "change_id", "follower", "followee", F.col("at").alias("started_at"), "ended_at")
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """(follower, followee, changed_at, active) as each pair's newest change left it.
+
+    Changes of one instant count in the order of their ids. The result does
+    not depend on the order of the rows, nor on repeated ones.
+    """
+    last = F.max(F.struct("changed_at", "change_id", (F.col("action") == "follow").alias("active")))
+    return (counted_changes(changes).groupBy("follower", "followee").agg(last.alias("last"))
+            .select("follower", "followee", "last.changed_at", "last.active"))

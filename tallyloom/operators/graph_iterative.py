@@ -134,3 +134,26 @@ def reciprocal_core(simple: DataFrame, k: int = 3) -> DataFrame:
                  .join(weak.select(F.col("user").alias("b")), "b", "left_anti"))
         links = links.checkpoint()
     return degrees(links)
+
+
+def widest_reach(simple: DataFrame, accounts: int = 10) -> DataFrame:
+    """(rank, user, added, reached): accounts that together reach the most followers.
+
+    Every round chooses the account with the most followers who follow none
+    of those chosen before (ties: the smallest name) and takes the edges of
+    the followers it reaches out of the table, which shrinks from round to
+    round. Fewer accounts are returned when nobody is left to reach.
+    """
+    spark = simple.sparkSession
+    checkpoint_root(spark)
+    left, chosen, reached = simple.checkpoint(), [], 0
+    while len(chosen) < accounts:
+        best = (left.groupBy("dst").agg(F.count(F.lit(1)).alias("added"))
+                .orderBy(F.desc("added"), "dst").first())
+        if best is None:
+            break
+        reached += best.added
+        chosen.append((len(chosen) + 1, best.dst, best.added, reached))
+        followers = left.where(F.col("dst") == best.dst).select("src")
+        left = left.join(followers, "src", "left_anti").checkpoint()
+    return spark.createDataFrame(chosen, "rank int, user string, added bigint, reached bigint")

@@ -27,6 +27,7 @@ JOBS = {
     "requests_per_ip_action": jobs.requests_per_ip_action,
     "path_daily_health": jobs.path_daily_health,
     "next_action_shares": jobs.next_action_shares,
+    "access_log_archive": jobs.access_log_archive,
     "follow_graph_growth": jobs.follow_graph_growth,
     "follow_periods": jobs.follow_history,
     "win_rate_breaks": jobs.win_rate_breaks,
@@ -63,7 +64,7 @@ NO_QUARANTINE = {"word_file_counts", "word_counts_with_counters", "top_three_fil
                  "top_ten_word_counts", "word_postings", "compact_corpus", "compact_then_index",
                  "total_sort_numbers", "inverted_index", "export_employees_by_age",
                  "export_all_employees", "follow_graph_growth",
-                 "follow_periods", "file_keywords"}
+                 "follow_periods", "file_keywords", "access_log_archive"}
 TRANSFERS = ("copy_adult_users", "load_employee_records", "upsert_employee_records",
              "employee_feed_reconciliation")
 # Streaming jobs: (input table, start function, takes a quarantine folder).
@@ -74,6 +75,7 @@ STREAMS = {
     "stream_word_counts": ("corpus_lines", streaming.start_word_counts, False),
     "stream_win_rates": ("game_lines", streaming.start_win_rates, True),
     "stream_follower_counts": ("follow_lists", streaming.start_follower_counts, True),
+    "stream_current_follows": ("follow_changes", streaming.start_current_follows, False),
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import graph as G
 from tallyloom.operators import graph_iterative as GI
+from tallyloom.operators.communities import communities
 from tallyloom.operators.follow_history import daily_growth, follow_periods
 from tallyloom.operators.similarity import similar_sets
 from tallyloom.sources.tables import read_table
@@ -253,3 +254,14 @@ WITH steps AS (SELECT *, lag(active, 1, false) OVER w AS was FROM (
      turns AS (SELECT *, lead(moment) OVER (PARTITION BY follower, followee ORDER BY moment, change_id) AS ended_at
                FROM steps WHERE active <> was)
 SELECT change_id, follower, followee, moment AS started_at, ended_at FROM turns WHERE active"""
+
+
+def announcement_accounts(spark: SparkSession, tables: str, accounts: int = 10) -> DataFrame:
+    """The accounts that together carry an announcement to the most followers."""
+    return GI.widest_reach(_simple(spark, tables), accounts)
+
+
+def follow_communities(spark: SparkSession, tables: str) -> DataFrame:
+    """Users divided into communities that mostly follow each other."""
+    links = _simple(spark, tables).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    return communities(links).withColumnRenamed("node", "user")

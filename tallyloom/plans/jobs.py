@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import layouts
+from tallyloom.functions.times import utc_day
 from tallyloom.operators import corpus as C
 from tallyloom.operators import games as GM
 from tallyloom.operators import graph as GR
@@ -23,7 +24,7 @@ from tallyloom.operators.follow_history import daily_growth, follow_periods
 from tallyloom.sources.jdbc import append_db_table, read_db_table
 from tallyloom.sources.keyvalue import read_pairs, write_pairs
 from tallyloom.sources.records import read_records
-from tallyloom.sources.sinks import replace_table, write_lines, write_parquet
+from tallyloom.sources.sinks import replace_partitions, replace_table, write_lines, write_parquet
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text import read_corpus, read_word_counts
 
@@ -440,3 +441,24 @@ def file_keywords(spark: SparkSession, tables: str, output: str) -> dict:
     word_file_counts(spark, tables, saved)
     write_parquet(C.file_keywords(read_word_counts(spark, saved)), ranked)
     return {"counts": saved, "keywords": ranked}
+
+
+def access_log_archive(spark: SparkSession, tables: str, output: str, files_per_day: int = 1) -> dict:
+    """Add the access log to the archive at ``output``: a folder per UTC day of request.
+
+    Every record is stored once, unchanged. Only days that the delivery has
+    records for are read and written again, each as at most ``files_per_day``
+    files; archiving a delivery twice changes nothing. A failed run leaves
+    the archive as it was.
+    """
+    archive = output.rstrip("/")
+    log = read_table(spark, tables, "access_log").withColumn("day", utc_day("logged_at"))
+    place = spark._jvm.org.apache.hadoop.fs.Path
+    files = place(archive).getFileSystem(spark._jsc.hadoopConfiguration())
+    days = [f"{archive}/day={r.day}" for r in log.select("day").distinct().collect()]
+    old = [d for d in days if files.exists(place(d))]
+    if old:
+        log = log.unionByName(spark.read.option("basePath", archive).parquet(*old))
+    part = F.pmod(F.xxhash64("entry_id"), F.lit(files_per_day))
+    kept = replace_partitions(log.dropDuplicates(["entry_id"]).repartition("day", part), archive, "day")
+    return {"output": output, "days": len(days), "replaced": kept}

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.functions.times import utc_day
 from tallyloom.operators import logs as L
+from tallyloom.plans import jobs
 from tallyloom.plans.sql_common import WS_CHARS, WS
+from tallyloom.session import scratch_path
 from tallyloom.sources.tables import read_table
 
 
@@ -124,3 +128,17 @@ WITH steps AS (
 SELECT action, next_action, n, n / sum(n) OVER (PARTITION BY action) AS share FROM (
   SELECT action, CASE WHEN next_at <= logged_at + INTERVAL 30 MINUTE THEN next_action END AS next_action,
          count(*) AS n FROM steps GROUP BY ALL)"""
+
+
+def access_log_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive the log by day of request; report each day's records and those received on a later day."""
+    archive = scratch_path(spark, "access-log-archive")
+    jobs.access_log_archive(spark, tables, archive)
+    return spark.read.parquet(archive).groupBy("day").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(utc_day("received_at") > F.col("day")).alias("late"))
+
+
+ACCESS_LOG_ARCHIVE_SQL = """
+SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (CAST(timezone('UTC', received_at) AS DATE) > CAST(timezone('UTC', logged_at) AS DATE)) AS late
+FROM (SELECT DISTINCT entry_id, logged_at, received_at FROM access_log) GROUP BY 1"""

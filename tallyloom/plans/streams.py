@@ -73,3 +73,18 @@ def streaming_follower_counts(spark: SparkSession, tables: str) -> DataFrame:
                                        f"{root}/table", f"{root}/checkpoint",
                                        f"{root}/quarantine", once=True))
     return jobs.follower_counts_table(spark, f"{root}/table")
+
+
+def streaming_current_follows(spark: SparkSession, tables: str) -> DataFrame:
+    """The follows now in force, kept right over streamed, unordered changes."""
+    root = scratch_path(spark, "current-follows")
+    _finish(jobs.start_current_follows(read_table_stream(spark, tables, "follow_changes"),
+                                       f"{root}/table", f"{root}/checkpoint", once=True))
+    return jobs.current_follows_table(spark, f"{root}/table")
+
+
+STREAMING_CURRENT_FOLLOWS_SQL = """
+SELECT follower, followee, timezone('UTC', changed_at) AS changed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY follower, followee ORDER BY changed_at DESC, change_id DESC) AS place
+    FROM (SELECT DISTINCT * FROM follow_changes WHERE action IN ('follow', 'unfollow') AND follower <> followee))
+WHERE place = 1 AND action = 'follow'"""

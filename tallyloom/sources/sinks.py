@@ -61,3 +61,38 @@ def replace_table(df: DataFrame, path: str) -> str | None:
             files.rename(kept, old)
         raise OSError(f"cannot move the new table to {target}; it is at {new}")
     return kept.toString() if replaced else None
+
+
+def replace_partitions(df: DataFrame, path: str, by: str) -> str:
+    """Put ``df`` in the place of those partitions of the table at ``path`` that it has rows for.
+
+    The table is a folder per value of ``by``. All new folders are written
+    before the first old one is moved, so ``df`` may read from ``path``, and
+    if a move fails those before it are taken back. The replaced folders are
+    kept under the returned name.
+    """
+    spark, target, mark = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex[:12]
+    staged, kept = f"{target}.new-{mark}", f"{target}.previous-{mark}"
+    df.write.partitionBy(by).parquet(staged)
+    place = spark._jvm.org.apache.hadoop.fs.Path
+    files = place(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(place(staged)) if f.isDirectory()]
+    moved = []
+
+    def move(source: str, to: str) -> None:
+        if not files.rename(place(source), place(to)):
+            raise OSError(f"cannot move {source} to {to}")
+        moved.append((source, to))
+
+    files.mkdirs(place(target))
+    files.mkdirs(place(kept))
+    try:
+        for name in names:
+            if files.exists(place(f"{target}/{name}")):
+                move(f"{target}/{name}", f"{kept}/{name}")
+            move(f"{staged}/{name}", f"{target}/{name}")
+    except Exception:
+        for source, to in reversed(moved):
+            files.rename(place(to), place(source))
+        raise
+    return kept

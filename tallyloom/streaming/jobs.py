@@ -19,6 +19,7 @@ from tallyloom.operators import games as G
 from tallyloom.operators import graph as GR
 from tallyloom.operators import logs as L
 from tallyloom.operators.common import Parsed
+from tallyloom.operators.follow_history import latest_changes
 from tallyloom.streaming import keyed_table
 
 
@@ -54,7 +55,11 @@ def start_requests_per_ip(log: DataFrame, table: str, checkpoint: str,
 def start_ip_windows(log: DataFrame, path: str, checkpoint: str, minutes: int = 5,
                      lateness: str = "10 minutes", once: bool = False) -> StreamingQuery:
     """Requests per IP per tumbling event-time window, appended once each
-    window closes (``lateness`` after its end, by the largest logged_at seen)."""
+    window closes (``lateness`` after its end, by the largest logged_at seen).
+
+    A micro-batch takes all files that are there, and only its end moves the
+    closing time, so a backlog of files may be read in any order.
+    """
     requests = L.parse_access_log(log).accepted.withWatermark("logged_at", lateness)
     windows = L.ip_windows(requests, minutes)
     w = (windows.writeStream.format("parquet").outputMode("append").option("path", path)
@@ -94,31 +99,43 @@ def start_win_rates(lines: DataFrame, table: str, checkpoint: str,
 
 def start_follower_counts(lines: DataFrame, table: str, checkpoint: str,
                           quarantine: str | None = None, once: bool = False) -> list[StreamingQuery]:
-    """Edge occurrences and distinct followers per user, upserted as they change.
+    """Edge occurrences and distinct followers per user, added up as they arrive.
 
-    Two state-store queries share the source: one counts edges per user,
-    the other drops repeated (user, follower) pairs and counts the rest.
-    Neither reads its output back, so a micro-batch costs the same however
-    long the job has run. ``follower_counts_table`` joins the two results.
+    Each micro-batch writes what it adds to either count, so both change
+    together. The state store remembers the (user, follower) pairs seen; no
+    batch reads earlier results, and its cost does not grow with the table.
     """
     parsed = GR.parse_follow_lines(lines)
-    edges = GR.follow_edges(parsed.accepted)
-    edge_counts = edges.groupBy(F.col("dst").alias("user")).agg(F.count(F.lit(1)).alias("edges"))
-    follower_counts = (edges.dropDuplicates(["dst", "src"])
-                       .groupBy(F.col("dst").alias("user"))
-                       .agg(F.count(F.lit(1)).alias("followers")))
-    base = table.rstrip("/")
-    return [_upsert(edge_counts, ["user"], f"{base}/edges", f"{checkpoint}/edges", once),
-            _upsert(follower_counts, ["user"], f"{base}/followers", f"{checkpoint}/followers", once),
-            ] + _quarantine(parsed, quarantine, checkpoint, once)
+    edges = GR.follow_edges(parsed.accepted).select(F.col("dst").alias("user"), "src")
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    news = edges.select("user", one.alias("edges"), none.alias("followers")).unionAll(
+        edges.dropDuplicates(["user", "src"]).select("user", none.alias("edges"), one.alias("followers")))
+    sink = keyed_table.upsert_sink(
+        table, ["user"], lambda batch: keyed_table.added(batch, ["user"]), combine=keyed_table.added)
+    w = (news.writeStream.outputMode("append").foreachBatch(sink)
+         .option("checkpointLocation", f"{checkpoint}/result"))
+    return [_trigger(w, once).start()] + _quarantine(parsed, quarantine, checkpoint, once)
 
 
 def follower_counts_table(spark, table: str) -> DataFrame:
     """(user, edges, followers): the current result of ``start_follower_counts``."""
-    base = table.rstrip("/")
-    return (keyed_table.current(spark, f"{base}/edges", ["user"])
-            .join(keyed_table.current(spark, f"{base}/followers", ["user"]), "user")
-            .select("user", "edges", "followers"))
+    return keyed_table.current(spark, table, ["user"], combine=keyed_table.added)
+
+
+def start_current_follows(changes: DataFrame, table: str, checkpoint: str,
+                          once: bool = False) -> StreamingQuery:
+    """Every pair's latest follow change, upserted as newer ones arrive.
+
+    The state store keeps the latest change of each pair, an unfollow too, so
+    that a late follow cannot bring back what a newer change has ended.
+    """
+    return _upsert(latest_changes(changes), ["follower", "followee"], table, checkpoint, once)
+
+
+def current_follows_table(spark, table: str) -> DataFrame:
+    """(follower, followee, changed_at): the follows now in force."""
+    latest = keyed_table.current(spark, table, ["follower", "followee"])
+    return latest.where("active").select("follower", "followee", "changed_at")
 
 
 def open_ip_windows(spark, checkpoint: str) -> DataFrame:

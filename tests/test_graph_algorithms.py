@@ -4,6 +4,7 @@ import numpy as np
 
 from tallyloom.operators import graph as GR
 from tallyloom.operators import graph_iterative as GI
+from tallyloom.operators.communities import communities
 from tallyloom.operators.similarity import similar_sets
 
 
@@ -84,3 +85,25 @@ def test_every_pair_at_the_threshold_is_found(spark):
     got = similar_sets(spark.createDataFrame(rows, "user string, item string")).collect()
     assert {(r.a, r.b) for r in got} == {(f"{p}a", f"{p}b") for p in range(500)}
     assert all(abs(r.similarity - 0.6) < 1e-9 for r in got)
+
+
+def test_announcement_accounts_add_followers_not_yet_reached(spark):
+    simple = simple_of(spark, ["u:A,B", "v:A,B", "w:A,w", "x:C,D", "x:C"])
+    got = [tuple(r) for r in GI.widest_reach(simple).orderBy("rank").collect()]
+    assert got == [(1, "A", 3, 3), (2, "C", 1, 4)]
+    assert GI.widest_reach(simple, 1).count() == 1
+    assert GI.widest_reach(simple.where("false")).count() == 0
+
+
+def test_communities_separate_groups_joined_by_single_links(spark):
+    groups = [[f"{g}{i}" for i in range(6)] for g in "abcd"]
+    links = [(x, y) for g in groups for x in g for y in g if x != y]
+    links += [(groups[i][0], groups[(i + 1) % 4][1]) for i in range(4)]
+    links += [("solo", "solo"), ("solo", None), ("p", "q")]
+    got = communities(spark.createDataFrame(links, "a string, b string")).collect()
+    expected = {(n, g[0], 6) for g in groups for n in g} | {("p", "p", 2), ("q", "p", 2)}
+    assert len(got) == 26 and {tuple(r) for r in got} == expected
+
+
+def test_communities_of_an_empty_graph(spark):
+    assert communities(spark.createDataFrame([], "a string, b string")).count() == 0

@@ -252,3 +252,22 @@ def test_many_small_files_compact_into_one_and_counts_read_back(spark, scratch):
     back = read_word_counts(spark, counts)
     expected = corpus.word_file_counts(spark, tables_dir("odd")).select("word", "file", "n")
     assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, map(tuple, expected.collect())))
+
+
+def test_archive_merges_late_records_into_their_day(spark, scratch):
+    import datetime
+    schema = "entry_id long, received_at timestamp, logged_at timestamp, line string"
+    day = lambda d, hour=12: datetime.datetime(2026, 3, d, hour)
+    rows = [(1, day(2), day(2), "10.0.0.1 get"), (1, day(2), day(2), "10.0.0.1 get"), (2, day(3), day(3), "")]
+    late = [(3, day(4), day(2), "10.0.0.1 put"), (2, day(3), day(3), ""), (4, day(4), day(4), "x")]
+    archive = os.path.join(scratch, "archive")
+    for name, delivery in (("a", rows), ("b", late), ("b2", late)):
+        folder = os.path.join(scratch, name)
+        spark.createDataFrame(delivery, schema).repartition(3).write.parquet(f"{folder}/access_log.parquet")
+        jobs.access_log_archive(spark, folder, archive)
+    kept = spark.read.parquet(archive)
+    assert sorted((r.entry_id, str(r.day), r.line) for r in kept.collect()) == [
+        (1, "2026-03-02", "10.0.0.1 get"), (2, "2026-03-03", ""), (3, "2026-03-02", "10.0.0.1 put"),
+        (4, "2026-03-04", "x")]
+    for folder in os.listdir(archive):
+        assert len([f for f in os.listdir(os.path.join(archive, folder)) if f.endswith(".parquet")]) == 1

@@ -11,7 +11,7 @@ import pytest
 from conftest import duck_for, tables_dir
 from helpers import as_bag, norm, rows_of
 
-MODULES = ["corpus", "logs", "games", "numbers", "staff", "graph"]
+MODULES = ["corpus", "logs", "games", "numbers", "staff", "graph", "streams"]
 
 
 def _pairs():

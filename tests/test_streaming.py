@@ -106,3 +106,52 @@ def test_keyed_table_snapshots_bound_reads(spark, scratch):
     assert got == [("a", 2), ("b", 5), ("c", 1)]
     before = sorted(map(tuple, keyed_table.current(spark, path, ["k"], before_batch=2).collect()))
     assert before == [("a", 2), ("b", 1)]
+
+
+def test_replayed_batch_is_not_applied_twice(spark, scratch):
+    path = os.path.join(scratch, "table")
+    sink = keyed_table.upsert_sink(path, ["k"], snapshot_every=2, combine=keyed_table.added)
+    for batch_id, v in [(0, 1), (1, 10), (1, 10), (2, 100), (2, 100), (3, 1000)]:
+        sink(spark.createDataFrame([("a", v)], "k string, v long"), batch_id)
+    got = keyed_table.current(spark, path, ["k"], combine=keyed_table.added)
+    assert [tuple(r) for r in got.collect()] == [("a", 1111)]
+
+
+def test_windows_count_a_backlog_read_in_any_order(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for start in (120, 60, 0):  # the newest file comes first
+        _write_batch(spark, src, f"from-{start}", _rows(start, 60, late_minutes=9))
+    jobs.start_ip_windows(_stream(spark, src), out, ckpt, once=True).awaitTermination()
+    rows = spark.read.parquet(out).unionByName(jobs.open_ip_windows(spark, ckpt))
+    assert rows.agg(F.sum("n")).first()[0] == 180
+
+
+def test_word_counts_resume(spark, scratch):
+    schema = "path string, line string"
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    for name, rows in (("a", [("d/f1", "red blue red")]), ("b", [("d/f1", "red"), ("d/f2", "blue")])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, name))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        jobs.start_word_counts(stream, table, ckpt, once=True).awaitTermination()
+    got = keyed_table.current(spark, table, ["word", "file"]).select("word", "file", "n").collect()
+    assert sorted(map(tuple, got)) == [("blue", "f1", 1), ("blue", "f2", 1), ("red", "f1", 3)]
+
+
+def test_current_follows_ignore_late_changes(spark, scratch):
+    schema = "change_id long, changed_at timestamp, follower string, followee string, action string"
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    at = lambda minute: T0 + datetime.timedelta(minutes=minute)
+    first = [(1, at(5), "a", "b", "unfollow"), (2, at(1), "a", "c", "follow"), (2, at(1), "a", "c", "follow"),
+             (3, at(1), "a", "a", "follow"), (4, at(1), None, "b", "follow"), (5, at(3), "b", "a", "follow")]
+    second = [(6, at(4), "a", "b", "follow"), (7, at(3), "b", "a", "unfollow"), (8, at(9), "a", "c", "mute")]
+    for name, rows in (("a", first), ("b", second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, name))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        jobs.start_current_follows(stream, table, ckpt, once=True).awaitTermination()
+    assert [tuple(r) for r in jobs.current_follows_table(spark, table).collect()] == [("a", "c", at(1))]
