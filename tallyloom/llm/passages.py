@@ -5,7 +5,8 @@ inverted index over its own documents and answers every benchmark window from
 it. The index is thus as distributed as the corpus, and no text is shuffled.
 A window is looked up by its rarest term; the posting list of that term,
 shifted by the term's place in the window, gives the possible starts, and the
-other terms' places are checked against them.
+other terms' places are checked against them. Where some words may differ, it
+is looked up by one more term than that, as one of them must be in its place.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.sums import summed
 from tallyloom.session import checkpoint_root
 
 #: After ASCII lower-casing: digits, letters and everything beyond ASCII.
@@ -57,12 +57,10 @@ def item_windows(items: list[tuple[int, str]], width: int) -> Windows:
     return Windows(terms, rows, np.array([len(w) for w in owners], np.int64), [sorted(o) for o in owners.values()])
 
 
-def search(tokens: np.ndarray, windows: Windows, near: int,
-           frequency: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
-    """(start, window, terms missing) for each place that holds a window.
+def search(tokens: np.ndarray, windows: Windows, near: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(start, window, terms missing) once for each place that holds a window.
 
-    All but at most ``near`` terms stand where the window has them, and always
-    the rarest one that occurs at all, by ``frequency`` or else in ``tokens``.
+    All but at most ``near`` terms stand where the window has them.
     """
     rows, length = windows.rows, windows.length
     if not len(rows):
@@ -71,32 +69,36 @@ def search(tokens: np.ndarray, windows: Windows, near: int,
     postings = np.argsort(tokens, kind="stable")
     first = np.concatenate(([0], np.cumsum(counts)))
     inside = np.arange(rows.shape[1]) < length[:, None]
-    known = (counts if frequency is None else frequency)[rows]
+    known = counts[rows]
     order = np.argsort(np.where(inside & (known > 0), known, np.iinfo(np.int64).max), axis=1, kind="stable")
-    rarest = np.take_along_axis(rows, order[:, :1], axis=1)[:, 0]
     allowed = np.where(length == rows.shape[1], near, 0)  # a short item has too few words to spare any
-    hits = np.where((inside & (counts[rows] == 0)).sum(axis=1) <= allowed, counts[rarest], 0)
-    alive = np.flatnonzero(hits)
-    ends = np.cumsum(hits[alive])
-    total = int(ends[-1]) if len(ends) else 0
-    for low in range(0, total, STARTS):
-        at = np.arange(low, min(low + STARTS, total))
-        pick = np.searchsorted(ends, at, side="right")
-        window = alive[pick]
-        start = postings[first[rarest[window]] + at - (ends[pick] - hits[window])] - order[window, 0]
-        missing = np.zeros(len(start), np.int64)
-        keep = (start >= 0) & (start + length[window] <= len(tokens))
-        start, window, missing = start[keep], window[keep], missing[keep]
-        for k in range(1, rows.shape[1]):
-            place = order[window, k]
-            used = place < length[window]
-            missing += used & (tokens[np.where(used, start + place, 0)] != rows[window, place])
-            keep = missing <= allowed[window]
+    spare = allowed - (inside & (known == 0)).sum(axis=1)
+    for by in range(min(near + 1, rows.shape[1])):
+        term = np.take_along_axis(rows, order[:, by:by + 1], axis=1)[:, 0]
+        hits = np.where(spare >= by, counts[term], 0)
+        alive = np.flatnonzero(hits)
+        ends = np.cumsum(hits[alive])
+        total = int(ends[-1]) if len(ends) else 0
+        for low in range(0, total, STARTS):
+            at = np.arange(low, min(low + STARTS, total))
+            pick = np.searchsorted(ends, at, side="right")
+            window = alive[pick]
+            start = postings[first[term[window]] + at - (ends[pick] - hits[window])] - order[window, by]
+            missing = np.zeros(len(start), np.int64)
+            keep = (start >= 0) & (start + length[window] <= len(tokens))
             start, window, missing = start[keep], window[keep], missing[keep]
-        yield start, window, missing
-
-
-def mark_texts(texts: pd.Series, windows: Windows, near: int, frequency: np.ndarray | None) -> pd.DataFrame:
+            for k in range(rows.shape[1]):
+                place = order[window, k]
+                used = place < length[window]
+                differs = used & (tokens[np.where(used, start + place, 0)] != rows[window, place])
+                missing += differs
+                # A start with a rarer term in its place was found by that term.
+                keep = differs if k < by else missing <= allowed[window]
+                start, window, missing = start[keep], window[keep], missing[keep]
+            yield start, window, missing
+
+
+def mark_texts(texts: pd.Series, windows: Windows, near: int) -> pd.DataFrame:
     """Words, places of hit words, and found items of each text."""
     get = windows.terms.get
     parts, sizes = [], []
@@ -109,7 +111,7 @@ def mark_texts(texts: pd.Series, windows: Windows, near: int, frequency: np.ndar
     begin = np.concatenate(([0], np.cumsum(np.array(sizes, np.int64) + 1)))[:-1]
     edge = np.zeros(len(tokens) + 1, np.int64)
     exact, close = [set() for _ in sizes], [set() for _ in sizes]
-    for start, window, missing in search(tokens, windows, near, frequency):
+    for start, window, missing in search(tokens, windows, near):
         whole = missing == 0
         np.add.at(edge, start[whole], 1)
         np.add.at(edge, (start + windows.length[window])[whole], -1)
@@ -138,24 +140,10 @@ def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str,
     yield block
 
 
-def term_frequency(texts: DataFrame, shared: Broadcast) -> np.ndarray:
-    """Occurrences of each benchmark term in all ``texts`` (one column)."""
-    def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-        terms = Windows(*shared.value).terms
-        counts = np.zeros(len(terms) + 1, np.int64)
-        for batch in batches:
-            for text in batch.iloc[:, 0]:
-                ids = np.array([terms.get(w, 0) for w in words_of(text)], np.int64)
-                counts += np.bincount(ids, minlength=len(counts))
-        return counts
-
-    return summed(texts, len(shared.value[0]) + 1, count)
-
-
-def marks_column(text_col: str, shared: Broadcast, near: int, frequency: np.ndarray | None) -> Column:
+def marks_column(text_col: str, shared: Broadcast, near: int) -> Column:
     @F.pandas_udf("words long, places array<long>, items array<long>, near_items array<long>")
     def mark(texts: pd.Series) -> pd.DataFrame:
-        return mark_texts(texts, Windows(*shared.value), near, frequency)
+        return mark_texts(texts, Windows(*shared.value), near)
 
     return mark.asNondeterministic()(F.col(text_col))  # else a filter on it runs it again
 
@@ -169,10 +157,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, near:
     ``places`` (places of the words inside an occurrence of ``width``
     consecutive words of an item; an item with fewer words is one window),
     ``items`` (those items, sorted) and ``near_items`` (items of which a
-    window occurs with 1 to ``near`` other words, never in place of its
-    rarest word that occurs in ``docs``, which takes one more pass). A null or empty text has no words, an item without
-    words no windows. Repeated rows stay; other columns pass through, and one
-    named like ``marks`` is replaced. A task holds one block of the
+    window occurs with 1 to ``near`` other words, whichever these are). A null
+    or empty text has no words, an item without words no windows. Repeated
+    rows stay; other columns pass through, and one named like ``marks`` is
+    replaced. A task holds one block of the
     benchmark; a benchmark beyond ``block_bytes`` takes one pass over the
     documents for each block, with the marks so far carried along.
     """
@@ -182,9 +170,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, near:
         if out is not None and not items:
             break
         shared = spark.sparkContext.broadcast(tuple(item_windows(items, width)))
-        # An exact passage is found from any of its terms, so the task's own counts will do.
-        frequency = term_frequency(docs.select(text_col), shared) if near else None
-        found = marks_column(text_col, shared, near, frequency)
+        found = marks_column(text_col, shared, near)
         if out is None:
             out = docs.withColumn(marks, found)
             continue

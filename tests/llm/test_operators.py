@@ -178,6 +178,17 @@ def test_near_passages_may_differ_in_some_words(spark, docs):
     assert marks[1].near_items == [1] and marks[1].items == [] and marks[2].near_items == []
 
 
+def test_near_passages_are_found_whichever_words_differ(spark, docs):
+    item = "one two three four five six seven eight nine ten".split()
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    changed = [{a, b} for a in range(10) for b in range(a, 10)]
+    rows = [(i, " ".join("other" if k in c else w for k, w in enumerate(item)), "a") for i, c in enumerate(changed)]
+    rows += [(100 + i, w, "a") for i, w in enumerate(item)]  # every word occurs somewhere
+    marks = {r.doc_id: r.marks for r in find_passages(docs(rows), benchmark, 10, near=2).collect()}
+    assert all(marks[i].near_items == [1] and marks[i].items == [] for i in range(len(changed)))
+    assert all(marks[100 + i].near_items == [] for i in range(10))
+
+
 # quality
 
 def test_quality_is_learnt_from_usable_labels_only(spark, docs):
