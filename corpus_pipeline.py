@@ -18,7 +18,7 @@ from tallyloom.llm.hash_shards import shard_documents
 from tallyloom.llm.mixing import mix_sources, mixed_documents
 from tallyloom.llm.passages import find_passages
 from tallyloom.llm.quality import quality_scores
-from tallyloom.llm.queries import MAX_BITS, PASSAGE_WORDS, SHARD_LIMIT, SHINGLE_WORDS, held_out
+from tallyloom.llm.queries import MAX_BITS, NEAR_WORDS, PASSAGE_WORDS, SHARD_LIMIT, SHINGLE_WORDS, held_out
 from tallyloom.session import scratch_path
 from tallyloom.sources.tables import read_table
 
@@ -37,9 +37,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of any benchmark item."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"), PASSAGE_WORDS, marks="_marks")
-    return found.where(F.size("_marks.places") == 0).drop("_marks")
+    """Documents without a passage of any benchmark item, reworded passages included."""
+    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"), PASSAGE_WORDS, NEAR_WORDS, marks="_marks")
+    return found.where((F.size("_marks.places") == 0) & (F.size("_marks.near_items") == 0)).drop("_marks")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
