@@ -30,10 +30,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
-    others = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti")
+    """One row of each near-duplicate group: one with its smallest id, or any if none has an id."""
+    path = scratch_path(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)  # so that each row keeps its number
+    docs = spark.read.parquet(path)
+    ids = docs.select(F.col("_row").alias("id"), "doc_id")
+    rows = near_duplicates(docs, SHINGLE_WORDS, MAX_BITS, "_row").join(ids, "id")
+    kept = rows.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "id")).alias("kept"))
+    others = rows.select("id").join(kept.select("kept.id"), "id", "left_anti").select(F.col("id").alias("_row"))
+    return docs.join(others, "_row", "left_anti").drop("_row")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,3 +18,14 @@ def test_documents_with_reworded_benchmark_items_go(spark, scratch):
                                  "doc_id long, text string")
     kept = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch)
     assert [r.doc_id for r in kept.collect()] == [3]
+
+
+def test_one_row_of_each_group_stays(spark):
+    twice, nameless, mixed = prose(3, 300), prose(4, 300), prose(5, 300)
+    rows = [(5, twice), (5, twice), (6, twice), (None, nameless), (None, nameless), (None, f"{nameless} end"),
+            (None, mixed), (9, mixed), (8, mixed), (7, prose(6, 300))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text[:20]) for r in kept.collect()) == sorted(
+        [(5, twice[:20]), (0, nameless[:20]), (8, mixed[:20]), (7, prose(6, 300)[:20])])
