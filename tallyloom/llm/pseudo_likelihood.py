@@ -26,9 +26,8 @@ from tallyloom.llm.sums import summed
 CELLS, CLASSES, HIDDEN, PLACES = 1 << 16, 128, 16, (-2, -1, 1, 2)
 #: Classes that rarer words share; the last class of all stands for a text's edge.
 SHARED = 32
-#: Training rounds, each on its own share of the documents; part of the words
-#: masked in training; words in a step; step size.
-ROUNDS, MASKED, STEP, RATE = 3, 0.25, 1024, 0.05
+#: Training rounds, each on its own share of the documents; words in a step; step size.
+ROUNDS, STEP, RATE = 3, 1024, 0.05
 #: Words that are handled at once.
 BLOCK = 1 << 16
 SHAPES = ((len(PLACES), CLASSES, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
@@ -85,7 +84,7 @@ def surroundings(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn(weights: np.ndarray, memory: np.ndarray, words: np.ndarray, around: np.ndarray) -> None:
-    """Steps of adaptive gradient descent over masked words, in place."""
+    """Steps of adaptive gradient descent over words in random order, in place."""
     for at in range(0, len(words), STEP):
         word, near = words[at:at + STEP], around[at:at + STEP]
         hidden, scores = predict(weights, near)
@@ -137,9 +136,9 @@ def train(texts: DataFrame) -> Model:
             for batch in batches:
                 for block in blocks(batch["text"]):
                     words, around = surroundings([classes[c] for c in block])
-                    masked = draw.permutation(len(words))[:int(np.ceil(MASKED * len(words)))]
-                    learn(weights, memory, words[masked], around[masked])
-                    seen += len(masked)
+                    order = draw.permutation(len(words))
+                    learn(weights, memory, words[order], around[order])
+                    seen += len(words)
             return np.append(weights * float(seen), seen)
 
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number)
@@ -169,9 +168,8 @@ def log_likelihoods(texts: pd.Series, model: Model) -> pd.DataFrame:
 def likelihood_scores(docs: DataFrame, text_col: str = "text", score: str = "likelihood") -> DataFrame:
     """``docs`` with the struct ``score``: ``words`` and ``log_likelihood``.
 
-    The model learns from all of ``docs``, every text once, with a quarter of
-    its words masked; then every word of every text is scored. Null and empty
-    texts have no words and a log-likelihood of 0. Repeated rows count as
+    The model learns to predict every word of every text in ``docs`` once;
+    then every word of every text is scored. Null and empty texts have no words and a log-likelihood of 0. Repeated rows count as
     often as they occur. Other columns pass through, and one named like
     ``score`` is replaced.
     """

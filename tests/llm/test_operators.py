@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tallyloom.operators.components import component_roots
+from tallyloom.llm import pseudo_likelihood
 from tallyloom.llm.fingerprints import fingerprint, index_positions, near_duplicates, near_links
 from tallyloom.llm.hash_shards import shard_documents
 from tallyloom.llm.identifiers import find_identifiers
@@ -19,6 +20,7 @@ from tallyloom.llm.passages import find_passages
 from tallyloom.llm.preferences import preference_examples
 from tallyloom.llm.pseudo_likelihood import likelihood_scores
 from tallyloom.llm.quality import quality_scores
+from tallyloom.llm.sums import summed
 from tallyloom.llm.vector_search import nearest
 
 
@@ -295,6 +297,13 @@ def test_ordered_text_is_likelier_than_shuffled(docs):
     assert likelihood_scores(docs([])).count() == 0
 
 
+def test_every_word_is_learnt_once(docs, monkeypatch):
+    sums = []
+    monkeypatch.setattr(pseudo_likelihood, "summed", lambda *of: sums.append(summed(*of)) or sums[-1])
+    pseudo_likelihood.train(docs([(i, prose(i, 50 + i), "a") for i in range(30)]).select("text"))
+    assert sum(s[-1] for s in sums[1:]) == sums[0].sum() == sum(50 + i for i in range(30))
+
+
 # vectors
 
 def test_nearest_equals_a_full_comparison(spark):
