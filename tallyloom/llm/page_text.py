@@ -1,7 +1,7 @@
 """Main text of web pages by the consensus of their host.
 
-Pages of one host share a layout. Each page scores its containers by the text
-they hold and votes for the path of the best; the path with most votes is the
+Pages of one host share a layout. Each page votes for the path of the smallest
+container that holds its heading and nearly all its text; the path with most votes is the
 host's, and every page is then read again at that path. A page on which its
 own best container is misleading, such as one with a long advert, is thus
 corrected by the others.
@@ -35,16 +35,25 @@ BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|share|"
     r"sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Part of a page's text that its article holds at least.
+NEARLY = 0.9
 #: Copies of each host's path among which its pages are spread.
 SPREAD = 16
 
 
 class PageReader(HTMLParser):
-    """Collects the text blocks of a page with the containers they lie in."""
+    """Collects the text blocks of a page with the containers they lie in.
 
-    def __init__(self) -> None:
+    Elements whose class or id marks boilerplate are numbered from 1 and left
+    out, except those in ``kept``.
+    """
+
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, container, outside the article
+        # tag, container, outside the article, marked element around, inside an element of OUTSIDE
+        self.open: list[tuple[str, int, bool, int, bool]] = []
+        self.kept, self.around, self.held = kept, [0], [0]  # of marked elements: the next one out, unlinked characters
+        self.headings: list[int] = []  # containers of main headings
         self.paths, self.parents = ["/"], [0]
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
         self.words: list[str] = []
@@ -54,6 +63,8 @@ class PageReader(HTMLParser):
         text = " ".join("".join(self.words).split())
         if text:
             self.blocks.append((self.open[-1][1] if self.open else 0, text, self.linked))
+            if any(t == "h1" for t, *_ in self.open):
+                self.headings.append(self.blocks[-1][0])
         self.words, self.linked = [], 0
 
     def outside(self) -> bool:
@@ -71,21 +82,27 @@ class PageReader(HTMLParser):
             self.end(CLOSES.get(tag, ()), CONTAINERS | {"ul", "ol", "dl", "table"} - {tag})
         named = dict(attrs)
         label = " ".join(filter(None, (named.get("class"), named.get("id"))))
-        outside = self.outside() or tag in OUTSIDE or tag not in WHOLE and bool(BOILERPLATE.search(label))
-        at = self.open[-1][1] if self.open else 0
+        _, at, outside, mark, never = self.open[-1] if self.open else ("", 0, False, 0, False)
+        never = never or tag in OUTSIDE
+        if not never and tag not in WHOLE and BOILERPLATE.search(label):
+            self.around.append(mark)
+            self.held.append(0)
+            mark = len(self.held) - 1
+            outside = outside or mark not in self.kept
+        outside = outside or never
         if tag in CONTAINERS and not outside:
             name = re.sub(r"\d+", "#", f"{tag}.{'.'.join(sorted((named.get('class') or '').split()))}".rstrip("."))
             self.parents.append(at)
             self.paths.append(f"{self.paths[at].rstrip('/')}/{name}")
             at = len(self.paths) - 1
         self.links += tag == "a"
-        self.open.append((tag, at, outside))
+        self.open.append((tag, at, outside, mark, never))
 
     def end(self, tags: tuple[str, ...], until: frozenset[str]) -> None:
         """End the innermost open element of ``tags``, looking no further than ``until``."""
         for n in range(len(self.open) - 1, -1, -1):
             if self.open[n][0] in tags:
-                self.links -= sum(t == "a" for t, _, _ in self.open[n:])
+                self.links -= sum(t == "a" for t, *_ in self.open[n:])
                 del self.open[n:]
                 return
             if self.open[n][0] in until:
@@ -98,33 +115,44 @@ class PageReader(HTMLParser):
         self.end((tag,), frozenset() if tag in CONTAINERS or tag in OUTSIDE else CONTAINERS | OUTSIDE)
 
     def handle_data(self, data: str) -> None:
+        if not self.links and not (self.open and self.open[-1][4]):
+            self.held[self.open[-1][3] if self.open else 0] += len("".join(data.split()))
         if not self.outside():
             self.words.append(data)
             self.linked += len(data) * (self.links > 0)
 
 
-def read_page(html: str | None) -> PageReader:
-    reader = PageReader()
+def read_page(html: str | None, kept: frozenset[int] = frozenset()) -> PageReader:
+    """The page without its boilerplate; what holds most of its text is none, whatever its class."""
+    reader = PageReader(kept)
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    return reader
+    held = reader.held
+    for n in range(len(held) - 1, 0, -1):
+        held[reader.around[n]] += held[n]
+    most = frozenset(n for n in range(1, len(held)) if 2 * held[n] > held[0])
+    return read_page(html, most) if most != kept else reader
 
 
 def best_path(page: PageReader) -> str | None:
-    """Path of the container with most text of its own; None on a page without text.
+    """Path of the smallest container that holds nearly all text; None on a page without text.
 
-    A block counts for the container around it and half for the next one out,
-    so an article in sections outweighs each section. Linked text does not
-    count.
+    Linked text does not count. A main heading is short, so the container must
+    also hold the first one.
     """
-    scores = [0.0] * len(page.paths)
+    held = [0] * len(page.paths)
     for at, text, linked in page.blocks:
-        worth = max(len(text) - 2 * linked, 0)
-        scores[at] += worth
-        scores[page.parents[at]] += worth / 2 * (at != page.parents[at])
-    best = max(range(len(scores)), key=lambda n: (scores[n], -n))
-    return page.paths[best] if page.blocks else None
+        held[at] += max(len(text) - 2 * linked, 0)
+    first = [at in page.headings[:1] for at in range(len(held))]
+    for at in range(len(held) - 1, 0, -1):
+        held[page.parents[at]] += held[at]
+        first[page.parents[at]] |= first[at]
+    if not page.blocks:
+        return None
+    fit = (n for n in range(len(held) - 1, 0, -1)
+           if held[n] >= NEARLY * held[0] > 0 and (first[n] or not page.headings))
+    return page.paths[next(fit, 0)]
 
 
 def text_at(page: PageReader, path: str | None) -> str:

@@ -269,6 +269,18 @@ def test_pages_are_read_where_their_host_has_its_text(spark):
     assert (got[10], got[11], got[12], got[13]) == ("", "", "Only <this", "")
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Head</h1><div class=content><p>{a}</div></article>",
+    "<article><h1>Head</h1><div class=one><p>{a}</div><div class=two><p>{b}</div></article>",
+    "<div class='layout with-sidebar'><div class=sidebar>Other</div><article><h1>Head</h1><p>{a}</article></div>",
+    "<div class='elementor-widget-container widget'><h1>Head</h1><p>{a}</div><div class=widget>Other</div>"])
+def test_nested_layouts_keep_the_whole_article(spark, page):
+    a, b = ("first " * 170).strip(), ("second " * 130).strip()
+    html = f"<body><nav>Menu</nav>{page.format(a=a, b=b)}<footer>End</footer></body>"
+    pages = spark.createDataFrame([(1, "http://host.example/p", html)], "page_id long, url string, html string")
+    assert extract_text(pages).first().text.split("\n\n") == ["Head", a, *[b] * ("{b}" in page)]
+
+
 # preference examples; the turns are made up for the test
 
 def test_shared_turns_become_the_prompt(spark):
