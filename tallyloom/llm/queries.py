@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.fingerprints import near_duplicates
 from tallyloom.llm.hash_shards import shard_documents
 from tallyloom.llm.identifiers import KINDS, find_identifiers, marks
+from tallyloom.llm.language import predict_languages
 from tallyloom.llm.mixing import mix_sources, taken_words
 from tallyloom.llm.page_text import extract_text
 from tallyloom.llm.passages import find_passages
@@ -100,3 +101,11 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     docs = read_table(spark, tables, "documents").select("doc_id", "text", size.alias("n_bytes"))
     return shard_documents(docs, SHARD_LIMIT).select("doc_id", "n_bytes", "shard", "shard_bytes")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, taught by the languages of three quarters of them."""
+    kept_back = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = predict_languages(read_table(spark, tables, "documents").select("doc_id", "text", "lang"), ~kept_back)
+    return found.select("doc_id", kept_back.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        F.col("language.score").alias("score"))
