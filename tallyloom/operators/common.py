@@ -110,3 +110,21 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, condition: Column | N
     lcells = lcells.repartition(tasks, key, "_row", "_column")
     rcells = rcells.repartition(tasks, "_rkey", "_rrow", "_rcolumn")
     return lcells.join(rcells, on, "inner").drop("_rkey", "_row", "_column", "_rrow", "_rcolumn")
+
+
+def with_running_total(rows: DataFrame, group: list[str], order: list[str], amount: Column, before: str) -> DataFrame:
+    """Add ``before``: the sum of ``amount`` over the rows of the group that come earlier by ``order``.
+
+    The rows are sorted over all tasks and checkpointed there. Each task adds
+    up its own stretch of a group, and a table of one row per group and task
+    tells what comes before it, so a group may be far larger than a task.
+    """
+    checkpoint_root(rows.sparkSession)
+    lying = rows.withColumn("_amount", amount.cast("long")).orderBy(*group, *order).withColumn(
+        "_at", F.monotonically_increasing_id()).checkpoint().withColumn("_part", F.shiftright("_at", 33))
+    stretch = [*group, "_part"]
+    inside = Window.partitionBy(*stretch).orderBy("_at")
+    parts = lying.groupBy(*stretch).agg(F.sum("_amount").alias("_all"))
+    parts = parts.withColumn("_earlier", F.sum("_all").over(Window.partitionBy(*group).orderBy("_part")) - F.col("_all"))
+    total = F.col("_earlier") + F.sum("_amount").over(inside) - F.col("_amount")
+    return lying.join(parts.drop("_all"), stretch).withColumn(before, total).drop("_amount", "_at", "_part", "_earlier")

@@ -196,3 +196,17 @@ def triangle_counts(simple: DataFrame, **skew) -> DataFrame:
     per_user = corners.groupBy("user").agg(F.count(F.lit(1)).alias("triangles"))
     return (degree.select(F.col("u").alias("user")).join(per_user, "user", "left")
             .select("user", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
+
+
+def connections(simple: DataFrame) -> DataFrame:
+    """(user, follows, followers, mutual): how each user is connected.
+
+    Both ends of an edge count it, and the two counts of one pair meet before
+    they are added up, so a very popular account costs a row per task.
+    """
+    no, yes = F.lit(0).cast("long"), F.lit(1).cast("long")
+    ends = simple.select(F.col("src").alias("user"), F.col("dst").alias("other"), yes.alias("to"), no.alias("back")).unionAll(
+        simple.select(F.col("dst").alias("user"), F.col("src").alias("other"), no.alias("to"), yes.alias("back")))
+    pairs = ends.groupBy("user", "other").agg(F.max("to").alias("to"), F.max("back").alias("back"))
+    return pairs.groupBy("user").agg(F.sum("to").alias("follows"), F.sum("back").alias("followers"),
+                                     F.sum(F.col("to") * F.col("back")).alias("mutual"))

@@ -23,7 +23,7 @@ def graph_nodes(simple: DataFrame) -> DataFrame:
 
 
 def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, bucketed: bool = False) -> DataFrame:
     """(user, rank): stationary distribution of the random surfer.
 
     With probability ``damping`` the surfer follows a uniformly chosen
@@ -45,8 +45,8 @@ def follow_rank(simple: DataFrame, damping: float = 0.85, tolerance: float = 1e-
         return nodes.withColumn("rank", F.lit(0.0))
     out_deg = simple.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = (simple.join(out_deg, "src")
-                .select(F.col("src").alias("user"), "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-                .repartition(parts, "user").persist())
+                .select(F.col("src").alias("user"), "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+    weighted = (weighted if bucketed else weighted.repartition(parts, "user")).persist()
     has_out = out_deg.select(F.col("src").alias("user"), F.lit(True).alias("has_out"))
     ranks = (nodes.join(has_out, "user", "left")
              .select("user", F.coalesce("has_out", F.lit(False)).alias("has_out"),
@@ -84,16 +84,18 @@ def connected_components(simple: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("user", "component", "size")
 
 
-def hops_from(simple: DataFrame, source: str) -> DataFrame:
+def hops_from(simple: DataFrame, source: str, bucketed: bool = False) -> DataFrame:
     """(user, hops): users reachable from ``source`` along follow edges.
 
     Breadth-first: each round joins the frontier with the edges and keeps
-    users not reached before. An unknown source gives (source, 0).
+    users not reached before. An unknown source gives (source, 0). Edges
+    that are stored ``bucketed`` by ``src`` are read where they lie.
     """
     spark = simple.sparkSession
     checkpoint_root(spark)
     # The edges are read and parsed once; every round reads this copy.
-    edges = simple.select(F.col("src").alias("user"), "dst").checkpoint(eager=True)
+    edges = simple.select(F.col("src").alias("user"), "dst")
+    edges = edges if bucketed else edges.checkpoint(eager=True)
     reached = spark.createDataFrame([(source, 0)], "user string, hops int")
     frontier = reached.select("user")
     for round_no in count(1):

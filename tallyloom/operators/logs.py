@@ -69,30 +69,48 @@ def ip_windows(requests: DataFrame, minutes: int = 5) -> DataFrame:
             .select("ip", F.col("w.start").alias("window_start"), "n"))
 
 
+def session_slots(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(ip, slot, first, last, n): each IP's requests within time slots one gap wide.
+
+    No gap inside a slot can exceed the limit, so a slot never holds parts of
+    two sessions. Times are in microseconds.
+    """
+    at = F.unix_micros("logged_at")
+    return requests.groupBy("ip", F.floor(at / F.lit(gap_minutes * 60_000_000)).alias("slot")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n"))
+
+
+def merged_slots(slots: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per slot from slots that were counted in parts."""
+    return slots.groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+
+
+def numbered_sessions(slots: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``slots`` with the number of the session they belong to, per IP."""
+    w = Window.partitionBy("ip").orderBy("slot")
+    before = F.lag("last").over(w)
+    starts = before.isNull() | (F.col("first") - before > gap_minutes * 60_000_000)
+    return slots.withColumn("new", starts.cast("int")).withColumn(
+        "session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("new")
+
+
+def slot_sessions(slots: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(ip, session_start, session_end, requests) stitched from slots."""
+    return numbered_sessions(slots, gap_minutes).groupBy("ip", "session").agg(
+        F.timestamp_micros(F.min("first")).alias("session_start"),
+        F.timestamp_micros(F.max("last")).alias("session_end"),
+        F.sum("n").cast("bigint").alias("requests")).drop("session")
+
+
 def sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """(ip, session_start, session_end, requests): an IP's requests split
     wherever more than ``gap_minutes`` pass between consecutive requests.
 
-    Time is cut into buckets one gap wide. No gap inside a bucket can exceed
-    the limit, so each (ip, bucket) is summarized by a partial aggregate to
-    (first, last, count), and sessions are stitched over those summaries: a
-    per-IP window sees at most one row per bucket of its time span, however
-    many requests a hot IP sends.
+    Requests are first summed up in slots of one gap, so a per-IP window sees
+    at most one row per slot of its time span, however many requests a hot IP
+    sends.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    t = F.unix_micros("logged_at")
-    buckets = requests.groupBy("ip", F.floor(t / F.lit(gap_us)).alias("b")).agg(
-        F.min(t).alias("s"), F.max(t).alias("e"), F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("ip").orderBy("b")
-    prev_end = F.lag("e").over(w)
-    starts = buckets.withColumn(
-        "new", F.when(prev_end.isNull() | (F.col("s") - prev_end > gap_us), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return numbered.groupBy("ip", "sid").agg(
-        F.timestamp_micros(F.min("s")).alias("session_start"),
-        F.timestamp_micros(F.max("e")).alias("session_end"),
-        F.sum("n").cast("bigint").alias("requests")).drop("sid")
+    return slot_sessions(session_slots(requests, gap_minutes), gap_minutes)
 
 
 def daily_requests(requests: DataFrame, late_minutes: int = 5) -> DataFrame:
@@ -134,14 +152,14 @@ def parse_web_requests(log: DataFrame) -> Parsed:
     """(entry_id, logged_at, ip, path, status, bytes) of lines with a three-digit status.
 
     ``path`` ends before its first question mark; a size that is not a
-    number counts as 0. Repeated deliveries are kept.
+    number, or too large for one, counts as 0. Repeated deliveries are kept.
     """
     ip, _, path, status, size = leading_fields("line", 5)
     typed = log.select("entry_id", "logged_at", "line", ip.alias("ip"), F.substring_index(path, "?", 1).alias("path"),
-                       status.alias("status"), F.when(size.rlike("^[0-9]+$"), size).otherwise("0").alias("bytes"))
+                       status.alias("status"), F.when(size.rlike("^[0-9]+$"), size).alias("bytes"))
     good = F.coalesce(F.col("status").rlike("^[0-9]{3}$"), F.lit(False))
     accepted = typed.where(good).drop("line").withColumns(
-        {"status": F.col("status").cast("int"), "bytes": F.col("bytes").cast("bigint")})
+        {"status": F.col("status").cast("int"), "bytes": F.coalesce(F.col("bytes").try_cast("bigint"), F.lit(0))})
     return Parsed(accepted, typed.where(~good).select("entry_id", "line"))
 
 

@@ -8,6 +8,11 @@ arguments:
 * ``load_employee_records --records PATH --target PATH_OR_JDBC_URL [--format avro]``
 * ``upsert_employee_records --employees PATH --records PATH --output PATH``
 
+What other jobs have stored is asked without reading their input again:
+
+* ``search_stored_index --stored INDEX --terms WORD... --output PATH``
+* ``clients_in_period --stored SUMMARIES --days FIRST LAST --output PATH``
+
 Streaming jobs (``stream_*``) watch the input table's files and keep their
 progress in ``--checkpoint``; ``--once`` processes what is there and stops.
 """
@@ -39,6 +44,10 @@ JOBS = {
     "word_postings": jobs.word_postings,
     "compact_corpus": jobs.compact_corpus,
     "compact_then_index": jobs.compact_then_index,
+    "pack_corpus_by_size": jobs.pack_corpus_by_size,
+    "stored_search_index": jobs.stored_search_index,
+    "daily_client_summaries": jobs.daily_client_summaries,
+    "frequent_action_paths": jobs.frequent_action_paths,
     "game_win_rates": jobs.game_win_rates,
     "heroes_above_half": jobs.heroes_above_half,
     "hero_rate_bands": jobs.hero_rate_bands,
@@ -57,6 +66,7 @@ JOBS = {
     "inverted_index": jobs.inverted_index_of_tables,
     "parse_game_lines": jobs.parse_game_lines,
     "follow_edges": jobs.follow_edges,
+    "follow_graph_store": jobs.follow_graph_store,
     "export_employees_by_age": jobs.export_employees_by_age,
     "export_all_employees": jobs.export_all_employees,
 }
@@ -64,14 +74,21 @@ NO_QUARANTINE = {"word_file_counts", "word_counts_with_counters", "top_three_fil
                  "top_ten_word_counts", "word_postings", "compact_corpus", "compact_then_index",
                  "total_sort_numbers", "inverted_index", "export_employees_by_age",
                  "export_all_employees", "follow_graph_growth",
-                 "follow_periods", "file_keywords", "access_log_archive"}
+                 "follow_periods", "file_keywords", "access_log_archive",
+                 "pack_corpus_by_size", "stored_search_index"}
 TRANSFERS = ("copy_adult_users", "load_employee_records", "upsert_employee_records",
              "employee_feed_reconciliation")
+# Questions to results that other jobs have stored.
+SEARCHES = {
+    "search_stored_index": lambda spark, args: jobs.search_stored_index(spark, args.stored, args.output, args.terms),
+    "clients_in_period": lambda spark, args: jobs.clients_in_period(spark, args.stored, args.output, *args.days),
+}
 # Streaming jobs: (input table, start function, takes a quarantine folder).
 STREAMS = {
     "stream_requests_per_ip": ("access_log", streaming.start_requests_per_ip, True),
     "stream_ip_windows": ("access_log", streaming.start_ip_windows, False),
     "stream_log_dedupe": ("access_log", streaming.start_log_dedupe, False),
+    "stream_ip_sessions": ("access_log", streaming.start_ip_sessions, True),
     "stream_word_counts": ("corpus_lines", streaming.start_word_counts, False),
     "stream_win_rates": ("game_lines", streaming.start_win_rates, True),
     "stream_follower_counts": ("follow_lists", streaming.start_follower_counts, True),
@@ -81,7 +98,7 @@ STREAMS = {
 
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="tallyloom")
-    parser.add_argument("job", choices=sorted([*JOBS, *TRANSFERS, *STREAMS]))
+    parser.add_argument("job", choices=sorted([*JOBS, *TRANSFERS, *SEARCHES, *STREAMS]))
     parser.add_argument("--input", help="folder holding the input tables")
     parser.add_argument("--output", help="output folder (replaced)")
     parser.add_argument("--quarantine", help="folder for rejected rows")
@@ -89,6 +106,9 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--table", help="database table name for a jdbc: URL")
     parser.add_argument("--records", help="record file or folder")
     parser.add_argument("--employees", help="employee table: a Parquet path, or a jdbc: URL to compare with")
+    parser.add_argument("--stored", help="search index or daily summaries that an earlier job wrote")
+    parser.add_argument("--terms", nargs="+", help="words that the files must contain")
+    parser.add_argument("--days", nargs=2, metavar=("FIRST", "LAST"), help="first and last day, as YYYY-MM-DD")
     parser.add_argument("--format", default=None, help="record file format: avro or parquet")
     parser.add_argument("--checkpoint", help="streaming progress folder (shared storage)")
     parser.add_argument("--once", action="store_true",
@@ -105,6 +125,8 @@ def main(argv: list[str] | None = None) -> dict:
         for query in started if isinstance(started, list) else [started]:
             query.awaitTermination()
         result = {"output": args.output, "checkpoint": args.checkpoint}
+    elif args.job in SEARCHES:
+        result = SEARCHES[args.job](spark, args)
     elif args.job == "copy_adult_users":
         result = jobs.copy_adult_users(spark, args.input, args.target, args.table)
     elif args.job == "load_employee_records":

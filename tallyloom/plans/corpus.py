@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import layouts
 from tallyloom.operators import corpus as C
+from tallyloom.operators.search_index import add_to_index, index_blocks
+from tallyloom.plans import jobs
 from tallyloom.plans.sql_common import CLEAN_WORDS, FILE, RAW_TOKENS, WS_CHARS
 from tallyloom.session import scratch_path
 from tallyloom.sources.keyvalue import read_pairs, write_pairs
@@ -269,3 +271,23 @@ WITH counts AS ({WORD_FILE_COUNTS_SQL}),
                 FROM counts JOIN uses USING (word))
 SELECT file, row_number() OVER (PARTITION BY file ORDER BY score DESC, word) AS rank, word, n, score
 FROM scored WHERE score > 0 QUALIFY rank <= 3"""
+
+
+def stored_search_index(spark: SparkSession, tables: str, block: int = 128) -> DataFrame:
+    """Every word's postings in blocks, read back from an index stored for the corpus."""
+    index = scratch_path(spark, "search-index")
+    add_to_index(_corpus(spark, tables), index, block)
+    return index_blocks(spark, index, block)
+
+
+STORED_SEARCH_INDEX_LISTED_SQL = f"""
+SELECT word, CAST(place // 128 AS INTEGER) AS block, list({{'file': file, 'n': n}} ORDER BY file) AS postings
+FROM (SELECT *, row_number() OVER (PARTITION BY word ORDER BY file) - 1 AS place FROM ({COUNTS_SQL}))
+GROUP BY word, block"""
+
+
+def pack_corpus_by_size(spark: SparkSession, tables: str, target_bytes: int = 1 << 20) -> DataFrame:
+    """What each of the files holds that the corpus is merged into, each of about ``target_bytes``."""
+    stored = scratch_path(spark, "packed-corpus")
+    jobs.pack_corpus_by_size(spark, tables, stored, target_bytes=target_bytes)
+    return spark.read.parquet(f"{stored}/contents")

@@ -9,7 +9,11 @@ from tallyloom.operators import graph as G
 from tallyloom.operators import graph_iterative as GI
 from tallyloom.operators.communities import communities
 from tallyloom.operators.follow_history import daily_growth, follow_periods
+from tallyloom.operators.reach_groups import mutual_reach
 from tallyloom.operators.similarity import similar_sets
+from tallyloom.plans import jobs
+from tallyloom.session import scratch_path
+from tallyloom.sources.graphs import read_graph
 from tallyloom.sources.tables import read_table
 
 
@@ -180,8 +184,10 @@ c AS (SELECT u, count(*) AS k FROM (SELECT p AS u FROM t UNION ALL SELECT q FROM
 SELECT n.u AS "user", coalesce(c.k, 0)::BIGINT AS triangles FROM n LEFT JOIN c USING (u)"""
 
 
-def follow_rank(spark: SparkSession, tables: str) -> DataFrame:
-    """Random-surfer rank of every user in the follow graph."""
+def follow_rank(spark: SparkSession, tables: str, stored: str | None = None) -> DataFrame:
+    """Random-surfer rank of every user in the follow graph, or in the graph ``stored`` at a path."""
+    if stored:
+        return GI.follow_rank(read_graph(spark, stored), bucketed=True)
     return GI.follow_rank(_simple(spark, tables))
 
 
@@ -197,11 +203,15 @@ def busiest_user(spark: SparkSession, tables: str) -> str:
     return row[0].src if row else ""
 
 
-def hops_from_user(spark: SparkSession, tables: str, source: str | None = None) -> DataFrame:
+def hops_from_user(spark: SparkSession, tables: str, source: str | None = None,
+                   stored: str | None = None) -> DataFrame:
     """Users reachable from ``source`` with their fewest hops.
 
     Without ``source`` the user with the most outgoing edges is the start.
+    With the path of a ``stored`` graph, its edges are used.
     """
+    if stored and source is not None:
+        return GI.hops_from(read_graph(spark, stored), source, bucketed=True)
     if source is None:
         source = busiest_user(spark, tables)
     return GI.hops_from(_simple(spark, tables), source)
@@ -265,3 +275,24 @@ def follow_communities(spark: SparkSession, tables: str) -> DataFrame:
     """Users divided into communities that mostly follow each other."""
     links = _simple(spark, tables).select(F.col("src").alias("a"), F.col("dst").alias("b"))
     return communities(links).withColumnRenamed("node", "user")
+
+
+def follow_graph_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the cleaned follow graph and report from it how each user is connected."""
+    stored = scratch_path(spark, "follow-graph")
+    jobs.follow_graph_store(spark, tables, stored)
+    return G.connections(read_graph(spark, stored))
+
+
+FOLLOW_GRAPH_STORE_SQL = f"""
+WITH e AS ({SIMPLE_SQL}),
+     ends AS (SELECT src AS "user", 1 AS follows, 0 AS followers,
+                     CASE WHEN (dst, src) IN (SELECT (src, dst) FROM e) THEN 1 ELSE 0 END AS mutual FROM e
+              UNION ALL SELECT dst, 0, 1, 0 FROM e)
+SELECT "user", sum(follows)::BIGINT AS follows, sum(followers)::BIGINT AS followers, sum(mutual)::BIGINT AS mutual
+FROM ends GROUP BY 1"""
+
+
+def mutual_reach_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of users who can all reach each other along follow edges."""
+    return mutual_reach(_simple(spark, tables))

@@ -19,8 +19,13 @@ from tallyloom.operators import graph as GR
 from tallyloom.operators import logs as L
 from tallyloom.operators import numbers as N
 from tallyloom.operators import staff as S
+from tallyloom.operators.action_paths import frequent_action_paths as frequent_paths
 from tallyloom.operators.common import Parsed
+from tallyloom.operators.daily_clients import clients_in_periods, daily_summaries, merged_summaries
 from tallyloom.operators.follow_history import daily_growth, follow_periods
+from tallyloom.operators.packing import pack_lines
+from tallyloom.operators.search_index import add_to_index, search_stored_index as search_index
+from tallyloom.sources.graphs import write_graph
 from tallyloom.sources.jdbc import append_db_table, read_db_table
 from tallyloom.sources.keyvalue import read_pairs, write_pairs
 from tallyloom.sources.records import read_records
@@ -90,19 +95,53 @@ def word_postings(spark: SparkSession, tables: str, output: str) -> dict:
     return {"output": output}
 
 
-def compact_corpus(spark: SparkSession, tables: str, output: str, fmt: str = "parquet",
-                   files: int = 1) -> dict:
-    """(file, line) pairs of every non-empty corpus line in ``files`` key/value files."""
-    pairs = C.non_empty_lines(C.with_file(read_table(spark, tables, "corpus_lines")))
+#: Bytes of text in each file of a compacted corpus, unless a number of files is chosen.
+COMPACTED_BYTES = 256 << 20
+
+
+def _compact(pairs: DataFrame, output: str, fmt: str, files: int | None) -> dict:
+    """Write (file, line) pairs as ``files`` key/value files, or as many as their bytes ask for."""
+    if files is None:
+        size = pairs.agg(F.sum(F.octet_length("line") + F.octet_length("file"))).first()[0] or 0
+        files = max(1, -(-size // COMPACTED_BYTES))
     write_pairs(pairs.repartition(files), output, "file", "line", fmt)
-    return {"output": output}
+    return {"output": output, "files": files}
+
+
+def compact_corpus(spark: SparkSession, tables: str, output: str, fmt: str = "parquet",
+                   files: int | None = None) -> dict:
+    """(file, line) pairs of every non-empty corpus line in few key/value files."""
+    return _compact(C.non_empty_lines(C.with_file(read_table(spark, tables, "corpus_lines"))), output, fmt, files)
 
 
 def compact_text_files(spark: SparkSession, paths: str | list[str], output: str,
-                       fmt: str = "parquet", files: int = 1) -> dict:
+                       fmt: str = "parquet", files: int | None = None) -> dict:
     """The same compaction over plain text files (one small file per name)."""
-    pairs = C.non_empty_lines(C.with_file(read_corpus(spark, paths)))
-    write_pairs(pairs.repartition(files), output, "file", "line", fmt)
+    return _compact(C.non_empty_lines(C.with_file(read_corpus(spark, paths))), output, fmt, files)
+
+
+def pack_corpus_by_size(spark: SparkSession, tables: str, output: str, target_bytes: int = 128 << 20) -> dict:
+    """Merge the corpus into key/value files of about ``target_bytes`` of text each.
+
+    ``output/files/output=<n>/`` holds one file of (key, value) pairs, the
+    base name of the text file and the line. ``output/contents`` tells which
+    lines of which text file lie where.
+    """
+    packed, root = pack_lines(read_table(spark, tables, "corpus_lines"), target_bytes), output.rstrip("/")
+    pairs = C.with_file(packed.lines).select("output", F.col("file").alias("key"), F.col("line").alias("value"))
+    write_parquet(pairs.repartition("output"), f"{root}/files", partition_by=["output"])
+    write_parquet(packed.contents, f"{root}/contents")
+    return {"files": f"{root}/files", "contents": f"{root}/contents"}
+
+
+def stored_search_index(spark: SparkSession, tables: str, output: str) -> dict:
+    """Add the corpus to the search index stored at ``output``; files it has already are skipped."""
+    return {"output": output, **add_to_index(read_table(spark, tables, "corpus_lines"), output)}
+
+
+def search_stored_index(spark: SparkSession, index: str, output: str, terms: list[str]) -> dict:
+    """Files that contain every term, ranked, as Parquet, from the stored index alone."""
+    write_parquet(search_index(spark, index, terms), output)
     return {"output": output}
 
 
@@ -113,7 +152,8 @@ def inverted_index(spark: SparkSession, compacted: str, output: str, fmt: str =
     return {"output": output}
 
 
-def compact_then_index(spark: SparkSession, tables: str, output: str, fmt: str = "parquet") -> dict:
+def compact_then_index(spark: SparkSession, tables: str, output: str, fmt: str = "parquet",
+                       files: int | None = None) -> dict:
     """Compact into ``output/compacted``, then index it into ``output/index``.
 
     The index reads only the compacted output, and only after compaction has
@@ -121,7 +161,7 @@ def compact_then_index(spark: SparkSession, tables: str, output: str, fmt: str =
     """
     staged = f"{output.rstrip('/')}/compacted"
     index = f"{output.rstrip('/')}/index"
-    compact_corpus(spark, tables, staged, fmt)
+    compact_corpus(spark, tables, staged, fmt, files)
     inverted_index(spark, staged, index, fmt)
     return {"compacted": staged, "index": index}
 
@@ -229,7 +269,7 @@ def numeric_sort_numbers(spark: SparkSession, tables: str, output: str,
     """Accepted values ascending, one per line, in ordered part files."""
     parsed = N.parse_numbers(read_table(spark, tables, "number_lines"))
     _quarantine(parsed, quarantine)
-    ordered = parsed.accepted.select("n").orderBy("n")
+    ordered = parsed.accepted.orderBy("n", "line_id")
     write_lines(ordered.select(F.col("n").cast("string").alias("value")), output)
     return {"output": output}
 
@@ -462,3 +502,45 @@ def access_log_archive(spark: SparkSession, tables: str, output: str, files_per_
     part = F.pmod(F.xxhash64("entry_id"), F.lit(files_per_day))
     kept = replace_partitions(log.dropDuplicates(["entry_id"]).repartition("day", part), archive, "day")
     return {"output": output, "days": len(days), "replaced": kept}
+
+
+def daily_client_summaries(spark: SparkSession, tables: str, output: str, quarantine: str | None = None) -> dict:
+    """Add the access log to the daily summaries of clients stored at ``output``.
+
+    The table has one row per day, whose size does not grow with its requests.
+    Late records and repeated deliveries are merged into the days they belong
+    to. The table replaced stays beside it, under the name returned.
+    """
+    parsed = L.parse_access_log(read_table(spark, tables, "access_log"))
+    _quarantine(parsed, quarantine)
+    summaries = daily_summaries(parsed.accepted)
+    place = spark._jvm.org.apache.hadoop.fs.Path(output)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        summaries = merged_summaries(summaries.unionByName(spark.read.parquet(output)))
+    return {"output": output, "previous": replace_table(summaries.coalesce(1), output)}
+
+
+def clients_in_period(spark: SparkSession, summaries: str, output: str, first_day: str, last_day: str) -> dict:
+    """Distinct clients from ``first_day`` to ``last_day``, as Parquet, from the stored summaries alone."""
+    period = spark.range(1).select(F.lit(first_day).cast("date").alias("first_day"),
+                                   F.lit(last_day).cast("date").alias("last_day"))
+    write_parquet(clients_in_periods(spark.read.parquet(summaries), period), output)
+    return {"output": output}
+
+
+def follow_graph_store(spark: SparkSession, tables: str, output: str, quarantine: str | None = None) -> dict:
+    """Store the cleaned follow graph at ``output``, in the place of an earlier one.
+
+    ``plans.graph`` runs its rank and its hops on the stored graph too.
+    """
+    edges = GR.simple_edges(GR.follow_edges(_follow(spark, tables, quarantine)))
+    return {"output": output, "previous": write_graph(edges, output)}
+
+
+def frequent_action_paths(spark: SparkSession, tables: str, output: str, quarantine: str | None = None,
+                          min_share: float = 0.01) -> dict:
+    """Sequences of actions that at least ``min_share`` of the sessions contain, as Parquet."""
+    parsed = L.parse_access_log(read_table(spark, tables, "access_log"))
+    _quarantine(parsed, quarantine)
+    write_parquet(frequent_paths(parsed.accepted, min_share), output)
+    return {"output": output}

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import utc_day
+from tallyloom.operators import action_paths
+from tallyloom.operators import daily_clients
 from tallyloom.operators import logs as L
 from tallyloom.plans import jobs
 from tallyloom.plans.sql_common import WS_CHARS, WS
@@ -134,7 +136,8 @@ def access_log_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Archive the log by day of request; report each day's records and those received on a later day."""
     archive = scratch_path(spark, "access-log-archive")
     jobs.access_log_archive(spark, tables, archive)
-    return spark.read.parquet(archive).groupBy("day").agg(
+    days = read_table(spark, tables, "access_log").withColumn("day", utc_day("logged_at"))
+    return spark.read.schema(days.schema).parquet(archive).groupBy("day").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(utc_day("received_at") > F.col("day")).alias("late"))
 
 
@@ -142,3 +145,22 @@ ACCESS_LOG_ARCHIVE_SQL = """
 SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day, count(*) AS records,
        count(*) FILTER (CAST(timezone('UTC', received_at) AS DATE) > CAST(timezone('UTC', logged_at) AS DATE)) AS late
 FROM (SELECT DISTINCT entry_id, logged_at, received_at FROM access_log) GROUP BY 1"""
+
+
+def distinct_ips_by_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct clients of every period of days, from stored daily summaries."""
+    stored = scratch_path(spark, "daily-clients")
+    jobs.daily_client_summaries(spark, tables, stored)
+    return daily_clients.clients_in_every_period(spark.read.parquet(stored))
+
+
+EXACT_IPS_BY_PERIOD_SQL = f"""
+WITH seen AS (SELECT DISTINCT ip, CAST(timezone('UTC', logged_at) AS DATE) AS day FROM ({REQUESTS_SQL})),
+     days AS (SELECT DISTINCT day FROM seen)
+SELECT f.day AS first_day, l.day AS last_day, count(DISTINCT ip) AS ips
+FROM days f JOIN days l ON f.day <= l.day JOIN seen ON seen.day BETWEEN f.day AND l.day GROUP BY 1, 2"""
+
+
+def frequent_action_paths(spark: SparkSession, tables: str, min_share: float = 0.01) -> DataFrame:
+    """Sequences of actions that at least ``min_share`` of all sessions contain."""
+    return action_paths.frequent_action_paths(_requests(spark, tables), min_share)

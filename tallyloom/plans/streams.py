@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.plans.logs import REQUESTS_SQL
 from tallyloom.session import scratch_path
 from tallyloom.sources.tables import read_table_stream
 from tallyloom.streaming import jobs, keyed_table
@@ -88,3 +89,20 @@ SELECT follower, followee, timezone('UTC', changed_at) AS changed_at FROM (
     SELECT *, row_number() OVER (PARTITION BY follower, followee ORDER BY changed_at DESC, change_id DESC) AS place
     FROM (SELECT DISTINCT * FROM follow_changes WHERE action IN ('follow', 'unfollow') AND follower <> followee))
 WHERE place = 1 AND action = 'follow'"""
+
+
+def streaming_ip_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every client's request sessions, kept right over the streamed log with late and repeated records."""
+    root = scratch_path(spark, "ip-sessions")
+    _finish(jobs.start_ip_sessions(read_table_stream(spark, tables, "access_log"), f"{root}/table",
+                                   f"{root}/checkpoint", f"{root}/quarantine", once=True))
+    return jobs.ip_sessions_table(spark, f"{root}/table")
+
+
+STREAMING_IP_SESSIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT entry_id, ip, logged_at FROM ({REQUESTS_SQL})),
+g AS (SELECT *, CASE WHEN logged_at - lag(logged_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new FROM r
+      WINDOW w AS (PARTITION BY ip ORDER BY logged_at, entry_id)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY logged_at, entry_id ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT ip, timezone('UTC', min(logged_at)) AS started_at, timezone('UTC', max(logged_at)) AS ended_at,
+       count(*) AS requests FROM s GROUP BY ip, session"""

@@ -10,22 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources.sinks import replace_folder
+
 TEXT = "org.apache.hadoop.io.Text"
 
 
 def write_pairs(df: DataFrame, path: str, key: str, value: str,
                 fmt: str = "parquet") -> None:
-    """Write (key, value) text pairs.
+    """Write (key, value) text pairs, replacing the output folder.
 
-    ``parquet`` replaces the output folder. ``sequence`` needs a path that
-    does not exist yet (Hadoop output formats refuse to overwrite).
+    Hadoop refuses to write SequenceFiles over others, so with ``sequence``
+    the earlier folder is kept beside the new one, as ``<path>.previous-<id>``.
     """
     pairs = df.select(df[key].cast("string").alias("key"),
                       df[value].cast("string").alias("value"))
     if fmt == "parquet":
         pairs.write.mode("overwrite").parquet(path)
     elif fmt == "sequence":
-        pairs.rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
+        replace_folder(df.sparkSession, path, pairs.rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile)
     else:
         raise ValueError(f"unknown key/value format {fmt!r}")
 

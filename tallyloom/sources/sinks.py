@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -41,28 +42,33 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> str | None:
-    """Put ``df`` in the place of the Parquet table at ``path``.
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> str | None:
+    """Put what ``write`` writes to the folder it is given in the place of ``path``.
 
-    The new table is written completely before the old one is touched, so
-    ``df`` may read from ``path`` and a failed write leaves it as it was. The
-    old table is kept under the returned name.
+    The new folder is written completely before the old one is touched, so
+    ``write`` may read from ``path`` and a failed write leaves it as it was.
+    The old folder is kept under the returned name.
     """
-    spark, target, mark = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex[:12]
-    df.write.parquet(f"{target}.new-{mark}")
+    target, mark = path.rstrip("/"), uuid.uuid4().hex[:12]
+    write(f"{target}.new-{mark}")
     place = spark._jvm.org.apache.hadoop.fs.Path
     old, new, kept = place(target), place(f"{target}.new-{mark}"), place(f"{target}.previous-{mark}")
     files = old.getFileSystem(spark._jsc.hadoopConfiguration())
     replaced = files.exists(old)
     if replaced and not files.rename(old, kept):
-        raise OSError(f"cannot move {target} aside; the new table is at {new}")
+        raise OSError(f"cannot move {target} aside; the new folder is at {new}")
     if not files.rename(new, old):
         if replaced:
             files.rename(kept, old)
-        raise OSError(f"cannot move the new table to {target}; it is at {new}")
+        raise OSError(f"cannot move the new folder to {target}; it is at {new}")
     return kept.toString() if replaced else None
 
 
+def replace_table(df: DataFrame, path: str) -> str | None:
+    """Put ``df``, which may read from ``path``, in the place of the Parquet table there."""
+    return replace_folder(df.sparkSession, path, df.write.parquet)
+
+
 def replace_partitions(df: DataFrame, path: str, by: str) -> str:
     """Put ``df`` in the place of those partitions of the table at ``path`` that it has rows for.
 

@@ -148,3 +148,26 @@ def open_ip_windows(spark, checkpoint: str) -> DataFrame:
     return state.select(F.col("key.ip").alias("ip"),
                         F.col("key.window.start").alias("window_start"),
                         F.col("value.count").alias("n"))
+
+
+def start_ip_sessions(log: DataFrame, table: str, checkpoint: str, quarantine: str | None = None,
+                      once: bool = False) -> list[StreamingQuery]:
+    """Every IP's requests by half-hour slot, added up as they arrive in any order.
+
+    A slot never holds parts of two sessions, so the slots are all that is
+    needed to tell the sessions at any time: a late request may lengthen a
+    session or join two, and nothing written before has to be found again.
+    The state store remembers the record ids seen.
+    """
+    parsed = L.parse_access_log(log)
+    once_each = parsed.accepted.select("entry_id", "logged_at", "ip").dropDuplicates(["entry_id"])
+    sink = keyed_table.upsert_sink(table, ["ip", "slot"], L.session_slots, combine=L.merged_slots)
+    w = (once_each.writeStream.outputMode("append").foreachBatch(sink)
+         .option("checkpointLocation", f"{checkpoint}/result"))
+    return [_trigger(w, once).start()] + _quarantine(parsed, quarantine, checkpoint, once)
+
+
+def ip_sessions_table(spark, table: str) -> DataFrame:
+    """(ip, started_at, ended_at, requests): all sessions as of the last finished batch."""
+    slots = keyed_table.current(spark, table, ["ip", "slot"], combine=L.merged_slots)
+    return L.slot_sessions(slots).withColumnsRenamed({"session_start": "started_at", "session_end": "ended_at"})

@@ -155,3 +155,26 @@ def test_current_follows_ignore_late_changes(spark, scratch):
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
         jobs.start_current_follows(stream, table, ckpt, once=True).awaitTermination()
     assert [tuple(r) for r in jobs.current_follows_table(spark, table).collect()] == [("a", "c", at(1))]
+
+
+def test_ip_sessions_resume_and_join_with_late_records(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    at = lambda minute: T0 + datetime.timedelta(minutes=minute)
+    row = lambda entry, minute, ip="a": (entry, at(500), at(minute), f"{ip} get /")
+    deliveries = [[row(1, 0), row(2, 30), row(3, 85), row(4, 0, "b"), (9, at(500), at(0), "broken")],
+                  [row(5, 58), row(2, 30), row(6, 200)],  # 58 joins two sessions
+                  [row(7, 140), row(5, 58)]]
+    for n, rows in enumerate(deliveries):
+        _write_batch(spark, src, str(n), rows)
+        for query in jobs.start_ip_sessions(_stream(spark, src), table, ckpt, os.path.join(scratch, "bad"), once=True):
+            query.awaitTermination()
+        seen = {r[0]: r for part in deliveries[: n + 1] for r in part}
+        found = sorted(tuple(r) for r in jobs.ip_sessions_table(spark, table).collect())
+        assert found == [
+            [("a", at(0), at(30), 2), ("a", at(85), at(85), 1), ("b", at(0), at(0), 1)],
+            [("a", at(0), at(85), 4), ("a", at(200), at(200), 1), ("b", at(0), at(0), 1)],
+            [("a", at(0), at(85), 4), ("a", at(140), at(140), 1), ("a", at(200), at(200), 1), ("b", at(0), at(0), 1)]][n]
+        assert sum(r[3] for r in found) == len(seen) - 1
+    assert [r.entry_id for r in spark.read.parquet(os.path.join(scratch, "bad")).collect()] == [9]
