@@ -29,7 +29,7 @@ from tallyloom.sources.graphs import write_graph
 from tallyloom.sources.jdbc import append_db_table, read_db_table
 from tallyloom.sources.keyvalue import read_pairs, write_pairs
 from tallyloom.sources.records import read_records
-from tallyloom.sources.sinks import replace_partitions, replace_table, write_lines, write_parquet
+from tallyloom.sources.sinks import replace_partitions, replace_table, undo_unfinished, write_lines, write_parquet
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text import read_corpus, read_word_counts
 
@@ -489,9 +489,11 @@ def access_log_archive(spark: SparkSession, tables: str, output: str, files_per_
     Every record is stored once, unchanged. Only days that the delivery has
     records for are read and written again, each as at most ``files_per_day``
     files; archiving a delivery twice changes nothing. A failed run leaves
-    the archive as it was.
+    the archive as it was; if it was lost while moving days into place, the
+    next run first takes its moves back.
     """
     archive = output.rstrip("/")
+    undo_unfinished(spark, archive)
     log = read_table(spark, tables, "access_log").withColumn("day", utc_day("logged_at"))
     place = spark._jvm.org.apache.hadoop.fs.Path
     files = place(archive).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -73,9 +73,10 @@ def replace_partitions(df: DataFrame, path: str, by: str) -> str:
     """Put ``df`` in the place of those partitions of the table at ``path`` that it has rows for.
 
     The table is a folder per value of ``by``. All new folders are written
-    before the first old one is moved, so ``df`` may read from ``path``, and
-    if a move fails those before it are taken back. The replaced folders are
-    kept under the returned name.
+    before the first old one is moved, so ``df`` may read from ``path``. If a
+    move fails, those before it are taken back; if the run itself is lost
+    between two moves, ``undo_unfinished`` takes them back later. The replaced
+    folders are kept under the returned name.
     """
     spark, target, mark = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex[:12]
     staged, kept = f"{target}.new-{mark}", f"{target}.previous-{mark}"
@@ -83,22 +84,44 @@ def replace_partitions(df: DataFrame, path: str, by: str) -> str:
     place = spark._jvm.org.apache.hadoop.fs.Path
     files = place(target).getFileSystem(spark._jsc.hadoopConfiguration())
     names = [f.getPath().getName() for f in files.listStatus(place(staged)) if f.isDirectory()]
-    moved = []
-
-    def move(source: str, to: str) -> None:
-        if not files.rename(place(source), place(to)):
-            raise OSError(f"cannot move {source} to {to}")
-        moved.append((source, to))
-
     files.mkdirs(place(target))
-    files.mkdirs(place(kept))
+    for name in names:  # the plan: these folders move, and their mark goes when all have
+        files.mkdirs(place(f"{kept}/_moving/{name}"))
     try:
         for name in names:
             if files.exists(place(f"{target}/{name}")):
-                move(f"{target}/{name}", f"{kept}/{name}")
-            move(f"{staged}/{name}", f"{target}/{name}")
+                _move(files, place(f"{target}/{name}"), place(f"{kept}/{name}"))
+            _move(files, place(f"{staged}/{name}"), place(f"{target}/{name}"))
     except Exception:
-        for source, to in reversed(moved):
-            files.rename(place(to), place(source))
+        undo_unfinished(spark, path)
         raise
+    if names:
+        _move(files, place(f"{kept}/_moving"), place(f"{kept}/_moved"))
     return kept
+
+
+def _move(files, source, to) -> None:
+    if not files.rename(source, to):
+        raise OSError(f"cannot move {source} to {to}")
+
+
+def undo_unfinished(spark: SparkSession, path: str) -> int:
+    """Take back the moves of ``replace_partitions`` runs that ended between two of them.
+
+    Returns how many runs were undone. Call it before reading or replacing
+    partitions of ``path``, while no other run is replacing any.
+    """
+    target, place = path.rstrip("/"), spark._jvm.org.apache.hadoop.fs.Path
+    files = place(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    plans = files.globStatus(place(f"{target}.previous-*/_moving")) or []
+    for plan in plans:
+        kept = plan.getPath().getParent().toString()
+        staged = ".new-".join(kept.rsplit(".previous-", 1))
+        for name in [f.getPath().getName() for f in files.listStatus(plan.getPath())]:
+            new, now, old = (place(f"{folder}/{name}") for folder in (staged, target, kept))
+            if not files.exists(new) and files.exists(now):
+                _move(files, now, new)
+            if files.exists(old):
+                _move(files, old, now)
+        _move(files, plan.getPath(), place(f"{kept}/_undone"))
+    return len(plans)

@@ -12,6 +12,7 @@ from tallyloom.operators import daily_clients as D
 from tallyloom.operators import logs as L
 from tallyloom.operators.packing import pack_lines
 from tallyloom.plans import graph, jobs, logs
+from tallyloom.sources import sinks
 from tallyloom.sources.graphs import read_graph, write_graph
 from tallyloom.sources.keyvalue import read_pairs, write_pairs
 
@@ -122,3 +123,30 @@ def test_sizes_too_large_for_a_number_count_as_none(spark):
 def test_archive_of_an_empty_log(spark, scratch):
     spark.createDataFrame([], LOG).write.parquet(f"{scratch}/access_log.parquet")
     assert logs.access_log_archive(spark, scratch).count() == 0
+
+
+@pytest.mark.parametrize("lost_after", range(5))
+def test_archive_is_whole_after_a_run_lost_between_moves(spark, scratch, monkeypatch, lost_after):
+    def deliver(name, rows):
+        spark.createDataFrame(rows, LOG).write.parquet(f"{scratch}/{name}/access_log.parquet")
+        jobs.access_log_archive(spark, f"{scratch}/{name}", f"{scratch}/archive")
+
+    def stored():
+        return sorted(r.entry_id for r in spark.read.parquet(f"{scratch}/archive").collect())
+
+    deliver("first", [(1, at(1), at(1), "a get"), (2, at(2), at(2), "a get")])
+    moves, move = [], sinks._move
+
+    def lost(*args):  # neither this move nor any attempt to take it back happens
+        if len(moves) >= lost_after:
+            raise KeyboardInterrupt
+        moves.append(move(*args))
+
+    monkeypatch.setattr(sinks, "_move", lost)
+    with pytest.raises(KeyboardInterrupt):
+        deliver("second", [(3, at(2), at(1), "b get"), (4, at(2), at(2), "b get"), (5, at(3), at(3), "b get")])
+    monkeypatch.undo()
+    assert sinks.undo_unfinished(spark, f"{scratch}/archive") == 1
+    assert stored() == [1, 2]
+    deliver("third", [(6, at(3), at(2), "c get")])
+    assert stored() == [1, 2, 6]
