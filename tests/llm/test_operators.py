@@ -281,6 +281,29 @@ def test_nested_layouts_keep_the_whole_article(spark, page):
     assert extract_text(pages).first().text.split("\n\n") == ["Head", a, *[b] * ("{b}" in page)]
 
 
+@pytest.mark.parametrize("page", [
+    "<p class=lead>Lead here.</p><div class=content><h1>Head</h1><p>{a}</p></div><section><p>Closing.</p></section>",
+    "<div><p>Lead here.</p><div class=x><h1>Head</h1><p class=share-price>{a}</p></div>"
+    "<p class=social-policy>Closing.</p></div><div class=share-buttons>Share it.</div>",
+    "<main><p>Lead here.</p><h1>Head</h1><p>{a}</p><p>Closing.</p></main><div id=comments><p>{a} {a} {a}</p></div>"])
+def test_short_parts_of_an_article_stay(spark, page):
+    a = ("word " * 400).strip() + "."
+    html = f"<body><nav>Menu</nav>{page.format(a=a)}<div class=ad>Buy this.</div><footer>End</footer></body>"
+    pages = spark.createDataFrame([("http://host.example/p", html, "kept")], "url string, html string, _path string")
+    row = extract_text(pages).first()
+    assert sorted(row.text.split("\n\n")) == sorted(["Lead here.", "Head", a, "Closing."])
+    assert row._path == "kept"
+
+
+def test_hosts_too_many_to_send_are_joined_alike(spark, monkeypatch):
+    pages = spark.createDataFrame(
+        [(i, f"http://h{i % 3}.example/{i}", PAGE.format(more="")) for i in range(12)] + [(12, None, None)],
+        "page_id long, url string, html string")
+    sent = sorted(extract_text(pages).collect())
+    monkeypatch.setattr("tallyloom.llm.page_text.SENT_BYTES", 0)
+    assert sorted(extract_text(pages).collect()) == sent
+
+
 # preference examples; the turns are made up for the test
 
 def test_shared_turns_become_the_prompt(spark):
