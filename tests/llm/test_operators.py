@@ -339,6 +339,35 @@ def test_every_word_is_learnt_once(docs, monkeypatch):
     assert sum(s[-1] for s in sums[1:]) == sums[0].sum() == sum(50 + i for i in range(30))
 
 
+def test_scores_do_not_depend_on_partitions(docs, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "BYTES_PER_WEIGHT", 1)  # several parts although the texts are few
+    rows = [(i, prose(i % 90, 200 + i % 90), "a") for i in range(120)]  # some texts twice
+    one, six = ({r.doc_id: r.likelihood.log_likelihood for r in likelihood_scores(docs(rows).repartition(n)).collect()}
+                for n in (1, 6))
+    assert all(abs(one[i] - six[i]) < 1e-4 * abs(one[i]) for i in one)
+    assert one[0] == pytest.approx(one[90])
+
+
+def test_probabilities_of_all_classes_add_up_to_one():
+    model = pseudo_likelihood.start_model(np.arange(1 << 16) % 97)
+    classes, around = np.arange(model.side**2), np.tile(np.array([[3, 5, 7, 9]]), (model.side**2, 1))
+    logs = pseudo_likelihood.predict(model.weights, model.side, classes, around)
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_gradient_equals_finite_differences():
+    side, draw = 4, np.random.default_rng(1)
+    weights = draw.normal(0, 0.5, sum(np.prod(s) for s in pseudo_likelihood.shapes(side)))
+    words, around, amounts = draw.integers(0, 16, 30), draw.integers(0, 16, (30, 4)), draw.random(30)
+    loss = lambda w: -(pseudo_likelihood.predict(w, side, words, around).astype(float) * amounts).sum()
+    change = np.zeros_like(weights)
+    pseudo_likelihood.predict(weights, side, words, around, change, amounts)
+    for at in range(0, len(weights), 7):
+        step = np.zeros_like(weights)
+        step[at] = 1e-2
+        assert (loss(weights + step) - loss(weights - step)) / 2e-2 == pytest.approx(change[at], abs=2e-3)
+
+
 # vectors
 
 def test_nearest_equals_a_full_comparison(spark):
