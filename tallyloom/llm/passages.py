@@ -1,40 +1,95 @@
 """Benchmark passages inside training documents.
 
-The documents are indexed where they lie: each task builds a positional
-inverted index over its own documents and answers every benchmark window from
-it. The index is thus as distributed as the corpus, and no text is shuffled.
-A window is looked up by its rarest term; the posting list of that term,
-shifted by the term's place in the window, gives the possible starts, and the
-other terms' places are checked against them. Where some words may differ, it
-is looked up by one more term than that, as one of them must be in its place.
+The documents' words are stored as a positional inverted index: a Parquet table
+with a row for each term of each segment, which is a run of whole texts, and
+the term's places in the segment. A search reads the benchmark's terms from it
+and brings each segment's lists together. A window is looked up by its rarest
+term: that term's list, shifted by its place in the window, gives the possible
+starts, which are then intersected with the shifted lists of the other terms,
+rarest first. Where some words may differ, a window is looked up by one more
+term than that, as one of them must be in its place.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import checkpoint_root
+from tallyloom.session import scratch_path
 
 #: After ASCII lower-casing: digits, letters and everything beyond ASCII.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: The same words for Spark's functions, in text of any case.
+ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Words in a segment of the index, to within one text.
+SEGMENT_WORDS = 1 << 20
 #: Benchmark text searched at once; larger benchmarks are searched block by block.
 BLOCK_BYTES = 32 << 20
 #: Possible window starts held at once.
 STARTS = 1 << 21
+INDEX = "segment long, term binary, places array<int>, texts array<binary>"
+FOUND = "text binary, places array<int>, items array<long>, near_items array<long>"
 
 
 def words_of(text: str | None) -> list[bytes]:
     return WORD.findall(text.encode().lower()) if text else []
 
 
+def segment_rows(number: int, keys: list[bytes], tokens: list[np.ndarray], terms: dict[bytes, int]) -> pa.RecordBatch:
+    """The index rows of one segment; the empty term stands after each text."""
+    line = np.concatenate(tokens)
+    ends = np.concatenate(([0], np.cumsum(np.bincount(line, minlength=len(terms)))))
+    places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                      pa.array(np.argsort(line, kind="stable"), pa.int32()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(terms), number)), pa.array(list(terms), pa.binary()), places,
+         pa.array([keys] + [None] * (len(terms) - 1), pa.list_(pa.binary()))],
+        names=["segment", "term", "places", "texts"])
+
+
+def index_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index rows of a task's texts (key, text), segment by segment."""
+    number = TaskContext.get().partitionId() << 32
+    keys, tokens, held = [], [], 0
+    terms = defaultdict(count().__next__)
+    for batch in batches:
+        for key, text in zip(batch.column(0), batch.column(1)):
+            words = WORD.findall(text.as_py().lower())
+            terms[b""]
+            keys.append(key.as_py())
+            tokens.append(np.fromiter(map(terms.__getitem__, words), np.int64, len(words)))
+            tokens.append(np.zeros(1, np.int64))
+            held += len(words)
+            if held >= SEGMENT_WORDS:
+                yield segment_rows(number, keys, tokens, terms)
+                number, keys, tokens, held = number + 1, [], [], 0
+                terms = defaultdict(count().__next__)
+    if keys:
+        yield segment_rows(number, keys, tokens, terms)
+
+
+def store_index(texts: DataFrame, path: str) -> DataFrame:
+    """The positional index of ``texts`` (key binary, text string), written to ``path``.
+
+    A row holds the ascending ``places`` of one ``term`` in one ``segment``.
+    The empty term's places are the ends of the segment's texts, and its row
+    alone lists their keys in ``texts``. Null texts are left out. The table
+    can be searched for any number of benchmarks.
+    """
+    rows = texts.where("text is not null").select("key", F.col("text").cast("binary"))
+    rows.mapInArrow(index_texts, INDEX).write.parquet(path)
+    return texts.sparkSession.read.schema(INDEX).parquet(path)
+
+
 class Windows(NamedTuple):
     """The distinct windows of some benchmark items, as rows of term numbers."""
 
@@ -57,25 +112,54 @@ def item_windows(items: list[tuple[int, str]], width: int) -> Windows:
     return Windows(terms, rows, np.array([len(w) for w in owners], np.int64), [sorted(o) for o in owners.values()])
 
 
-def search(tokens: np.ndarray, windows: Windows, near: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(start, window, terms missing) once for each place that holds a window.
+class Lists(NamedTuple):
+    """A segment's posting lists, by the benchmark's term numbers.
+
+    ``places`` holds the lists end to end; ``first`` and ``counts`` say where
+    each begins and how long it is. ``term_at`` is the lists merged, for
+    intersecting: the term at each place, 0 for one the benchmark lacks.
+    """
+
+    places: np.ndarray
+    first: np.ndarray
+    counts: np.ndarray
+    term_at: np.ndarray
+    ends: np.ndarray
+
+
+def read_lists(rows: pa.Table, terms: dict[bytes, int]) -> tuple[Lists, list[bytes]]:
+    """The lists of one segment's index rows, and the keys of its texts."""
+    lists = rows["places"].combine_chunks()
+    sizes, places = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    names = rows["term"].to_pylist()
+    numbers = np.fromiter((terms.get(t, 0) for t in names), np.int64, len(names))
+    begin = np.cumsum(sizes) - sizes
+    at = names.index(b"")
+    ends = places[begin[at]:begin[at] + sizes[at]]
+    first, counts = np.zeros((2, len(terms) + 1), np.int64)
+    first[numbers], counts[numbers] = begin, sizes
+    counts[0] = 0
+    term_at = np.zeros(ends[-1] + 1, np.int32)
+    term_at[places] = np.repeat(numbers, sizes)
+    return Lists(places, first, counts, term_at, ends), rows["texts"][at].as_py()
+
+
+def search(lists: Lists, windows: Windows, near: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, start, window, terms missing) once for each place that holds a window.
 
     All but at most ``near`` terms stand where the window has them.
     """
     rows, length = windows.rows, windows.length
     if not len(rows):
         return
-    counts = np.bincount(tokens, minlength=len(windows.terms) + 1)
-    postings = np.argsort(tokens, kind="stable")
-    first = np.concatenate(([0], np.cumsum(counts)))
     inside = np.arange(rows.shape[1]) < length[:, None]
-    known = counts[rows]
+    known = lists.counts[rows]
     order = np.argsort(np.where(inside & (known > 0), known, np.iinfo(np.int64).max), axis=1, kind="stable")
     allowed = np.where(length == rows.shape[1], near, 0)  # a short item has too few words to spare any
     spare = allowed - (inside & (known == 0)).sum(axis=1)
     for by in range(min(near + 1, rows.shape[1])):
         term = np.take_along_axis(rows, order[:, by:by + 1], axis=1)[:, 0]
-        hits = np.where(spare >= by, counts[term], 0)
+        hits = np.where(spare >= by, lists.counts[term], 0)
         alive = np.flatnonzero(hits)
         ends = np.cumsum(hits[alive])
         total = int(ends[-1]) if len(ends) else 0
@@ -83,47 +167,44 @@ def search(tokens: np.ndarray, windows: Windows, near: int) -> Iterator[tuple[np
             at = np.arange(low, min(low + STARTS, total))
             pick = np.searchsorted(ends, at, side="right")
             window = alive[pick]
-            start = postings[first[term[window]] + at - (ends[pick] - hits[window])] - order[window, by]
+            start = lists.places[lists.first[term[window]] + at - (ends[pick] - hits[window])] - order[window, by]
+            start, window = start[start >= 0], window[start >= 0]
+            text = np.searchsorted(lists.ends, start)
+            keep = start + length[window] <= lists.ends[text]  # no window runs from one text into the next
+            text, start, window = text[keep], start[keep], window[keep]
             missing = np.zeros(len(start), np.int64)
-            keep = (start >= 0) & (start + length[window] <= len(tokens))
-            start, window, missing = start[keep], window[keep], missing[keep]
             for k in range(rows.shape[1]):
                 place = order[window, k]
                 used = place < length[window]
-                differs = used & (tokens[np.where(used, start + place, 0)] != rows[window, place])
+                differs = used & (lists.term_at[np.where(used, start + place, 0)] != rows[window, place])
                 missing += differs
                 # A start with a rarer term in its place was found by that term.
                 keep = differs if k < by else missing <= allowed[window]
-                start, window, missing = start[keep], window[keep], missing[keep]
-            yield start, window, missing
-
-
-def mark_texts(texts: pd.Series, windows: Windows, near: int) -> pd.DataFrame:
-    """Words, places of hit words, and found items of each text."""
-    get = windows.terms.get
-    parts, sizes = [], []
-    for text in texts:
-        words = words_of(text)
-        sizes.append(len(words))
-        parts.append(np.fromiter((get(w, 0) for w in words), np.int32, len(words)))
-        parts.append(np.zeros(1, np.int32))  # no window runs from one document into the next
-    tokens = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-    begin = np.concatenate(([0], np.cumsum(np.array(sizes, np.int64) + 1)))[:-1]
-    edge = np.zeros(len(tokens) + 1, np.int64)
-    exact, close = [set() for _ in sizes], [set() for _ in sizes]
-    for start, window, missing in search(tokens, windows, near):
+                text, start, window, missing = text[keep], start[keep], window[keep], missing[keep]
+            yield text, start, window, missing
+
+
+def search_segment(rows: pa.Table, windows: Windows, near: int) -> pa.Table:
+    """The texts of one segment that hold windows: places of hit words, and found items."""
+    lists, keys = read_lists(rows, windows.terms)
+    edge = np.zeros(len(lists.term_at) + 1, np.int64)
+    exact, close = defaultdict(set), defaultdict(set)
+    for text, start, window, missing in search(lists, windows, near):
         whole = missing == 0
         np.add.at(edge, start[whole], 1)
         np.add.at(edge, (start + windows.length[window])[whole], -1)
-        doc = np.searchsorted(begin, start, side="right") - 1
         for sets, of in ((exact, whole), (close, ~whole)):
-            for d, w in set(zip(doc[of].tolist(), window[of].tolist())):
-                sets[d].update(windows.owners[w])
-    hit = np.cumsum(edge)[:-1] > 0
-    return pd.DataFrame({
-        "words": np.array(sizes, np.int64),
-        "places": [np.flatnonzero(hit[b:b + n]) for n, b in zip(sizes, begin)],
-        "items": [sorted(s) for s in exact], "near_items": [sorted(s) for s in close]})
+            for t, w in set(zip(text[of].tolist(), window[of].tolist())):
+                sets[t].update(windows.owners[w])
+    hit = np.cumsum(edge) > 0
+    begin = np.concatenate(([0], lists.ends[:-1] + 1))
+    found = sorted({*exact, *close})
+    whole_numbers = pa.list_(pa.int64())
+    return pa.table({
+        "text": pa.array([keys[t] for t in found], pa.binary()),
+        "places": pa.array([np.flatnonzero(hit[begin[t]:lists.ends[t]]) for t in found], pa.list_(pa.int32())),
+        "items": pa.array([sorted(exact[t]) for t in found], whole_numbers),
+        "near_items": pa.array([sorted(close[t]) for t in found], whole_numbers)})
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str,
@@ -140,12 +221,42 @@ def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str,
     yield block
 
 
-def marks_column(text_col: str, shared: Broadcast, near: int) -> Column:
-    @F.pandas_udf("words long, places array<long>, items array<long>, near_items array<long>")
-    def mark(texts: pd.Series) -> pd.DataFrame:
-        return mark_texts(texts, Windows(*shared.value), near)
+def search_index(index: DataFrame, benchmark: DataFrame, width: int, near: int, item_col: str = "item_id",
+                 text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """(text, places, items, near_items): the indexed texts with passages, by key.
+
+    Only lists of the benchmark's terms leave the index. The windows of one
+    block of the benchmark are sent to all tasks; a benchmark beyond
+    ``block_bytes`` is searched block by block, each from the same index.
+    """
+    spark, path = index.sparkSession, scratch_path(index.sparkSession, "passages")
+    plain = F.translate(F.coalesce(text_col, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = F.regexp_extract_all(plain, F.lit(ANY_CASE_WORD), F.lit(0))
+    terms = benchmark.select(F.explode(F.array_append(words, F.lit("")).cast("array<binary>")).alias("term"))
+    lists = index.join(terms, "term", "left_semi").select("segment", "term", "places", "texts")
+
+    def searcher(shared: Broadcast):
+        def answer(rows: pa.Table) -> pa.Table:
+            return search_segment(rows, Windows(*shared.value), near)
+
+        return answer
 
-    return mark.asNondeterministic()(F.col(text_col))  # else a filter on it runs it again
+    for items in benchmark_blocks(benchmark, item_col, text_col, block_bytes):
+        shared = spark.sparkContext.broadcast(tuple(item_windows(items, width)))
+        lists.groupBy("segment").applyInArrow(searcher(shared), FOUND).write.mode("append").parquet(path)
+        shared.unpersist()
+    every = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+    # Copies of a text have equal marks, of which a set keeps one.
+    return spark.read.schema(FOUND).parquet(path).groupBy("text").agg(
+        every("places"), every("items"), every("near_items"))
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, lengthened until no column has it."""
+    taken = {c.lower() for c in columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, near: int = 0,
@@ -160,22 +271,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, near:
     window occurs with 1 to ``near`` other words, whichever these are). A null
     or empty text has no words, an item without words no windows. Repeated
     rows stay; other columns pass through, and one named like ``marks`` is
-    replaced. A task holds one block of the
-    benchmark; a benchmark beyond ``block_bytes`` takes one pass over the
-    documents for each block, with the marks so far carried along.
+    replaced.
+
+    Texts are indexed and found again by their MD5. What is found is stored
+    before it is joined to ``docs``, so Spark knows its size and moves the
+    documents only if it is too large to send to all tasks.
     """
     spark = docs.sparkSession
-    out = None
-    for items in benchmark_blocks(benchmark, item_col, text_col, block_bytes):
-        if out is not None and not items:
-            break
-        shared = spark.sparkContext.broadcast(tuple(item_windows(items, width)))
-        found = marks_column(text_col, shared, near)
-        if out is None:
-            out = docs.withColumn(marks, found)
-            continue
-        checkpoint_root(spark)
-        both = lambda name: F.array_sort(F.array_union(f"{marks}.{name}", f"_more.{name}")).alias(name)
-        out = out.checkpoint().withColumn("_more", found).withColumn(marks, F.struct(
-            f"{marks}.words", both("places"), both("items"), both("near_items"))).drop("_more")
-    return out
+    key, words, hits = (unused(name, docs.columns) for name in ("_key", "_words", "_hits"))
+    digest = F.unhex(F.md5(F.col(text_col).cast("binary")))
+    index = store_index(docs.select(digest.alias("key"), F.col(text_col).alias("text")), scratch_path(spark, "postings"))
+    path = scratch_path(spark, "found")
+    search_index(index, benchmark, width, near, item_col, text_col, block_bytes).write.parquet(path)
+    found = spark.read.parquet(path).select(F.col("text").alias(key), F.struct("places", "items", "near_items").alias(hits))
+    none = lambda name, kind: F.coalesce(F.col(f"{hits}.{name}"), F.array().cast(f"array<{kind}>")).alias(name)
+    counted = docs.withColumn(key, digest).withColumn(
+        words, F.coalesce(F.regexp_count(text_col, F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long"))
+    return counted.join(found, key, "left").withColumn(marks, F.struct(
+        F.col(words).alias("words"), none("places", "int"), none("items", "long"),
+        none("near_items", "long"))).drop(key, words, hits)

@@ -16,7 +16,7 @@ from tallyloom.llm.hash_shards import shard_documents
 from tallyloom.llm.identifiers import find_identifiers
 from tallyloom.llm.mixing import BLOCK_WORDS, mix_sources, mixed_documents, source_targets, taken_words
 from tallyloom.llm.page_text import extract_text
-from tallyloom.llm.passages import find_passages
+from tallyloom.llm.passages import find_passages, search_index, store_index
 from tallyloom.llm.preferences import preference_examples
 from tallyloom.llm.pseudo_likelihood import likelihood_scores
 from tallyloom.llm.quality import quality_scores
@@ -191,6 +191,22 @@ def test_near_passages_are_found_whichever_words_differ(spark, docs):
     assert all(marks[100 + i].near_items == [] for i in range(10))
 
 
+def test_near_passages_do_not_run_from_one_text_into_the_next(spark):
+    item = "one two three four five six seven eight nine ten".split()
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = spark.createDataFrame([(1, " ".join(item[:5])), (2, " ".join(item[6:]))], "doc_id long, text string").coalesce(1)
+    assert all(r.marks.near_items == [] for r in find_passages(rows, benchmark, 10, near=2).collect())
+
+
+def test_a_stored_index_answers_several_benchmarks(spark, tmp_path):
+    texts = spark.createDataFrame([(b"a", "One two. One"), (b"b", "two one"), (b"c", None), (b"d", "")], "key binary, text string")
+    index = store_index(texts, str(tmp_path / "index"))
+    assert {bytes(r.term) for r in index.collect()} == {b"", b"one", b"two"}
+    for phrase, holders in (("one two", {b"a"}), ("two one", {b"a", b"b"}), ("three", set())):
+        found = search_index(index, spark.createDataFrame([(1, phrase)], "item_id long, text string"), 10, 0)
+        assert {bytes(r.text) for r in found.collect()} == holders
+
+
 # quality
 
 def test_quality_is_learnt_from_usable_labels_only(spark, docs):
