@@ -36,23 +36,25 @@ SEGMENT_WORDS = 1 << 20
 BLOCK_BYTES = 32 << 20
 #: Possible window starts held at once.
 STARTS = 1 << 21
-INDEX = "segment long, term binary, places array<int>, texts array<binary>"
-FOUND = "text binary, places array<int>, items array<long>, near_items array<long>"
+INDEX = "segment long, term binary, places array<int>, texts array<{key}>"
+FOUND = ("segment long, number long, key {key}, words long, "
+         "places array<int>, items array<long>, near_items array<long>")
 
 
 def words_of(text: str | None) -> list[bytes]:
     return WORD.findall(text.encode().lower()) if text else []
 
 
-def segment_rows(number: int, keys: list[bytes], tokens: list[np.ndarray], terms: dict[bytes, int]) -> pa.RecordBatch:
+def segment_rows(number: int, keys: list, tokens: list[np.ndarray],
+                 terms: dict[bytes, int], key_type: pa.DataType) -> pa.RecordBatch:
     """The index rows of one segment; the empty term stands after each text."""
     line = np.concatenate(tokens)
     ends = np.concatenate(([0], np.cumsum(np.bincount(line, minlength=len(terms)))))
-    places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                      pa.array(np.argsort(line, kind="stable"), pa.int32()))
+    by_term = np.sort(line << 32 | np.arange(len(line))) & 0xFFFFFFFF  # the places, by term and then in order
+    places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(by_term, pa.int32()))
     return pa.RecordBatch.from_arrays(
         [pa.array(np.full(len(terms), number)), pa.array(list(terms), pa.binary()), places,
-         pa.array([keys] + [None] * (len(terms) - 1), pa.list_(pa.binary()))],
+         pa.array([keys] + [None] * (len(terms) - 1), pa.list_(key_type))],
         names=["segment", "term", "places", "texts"])
 
 
@@ -62,32 +64,34 @@ def index_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, tokens, held = [], [], 0
     terms = defaultdict(count().__next__)
     for batch in batches:
-        for key, text in zip(batch.column(0), batch.column(1)):
+        key_type = batch.column(0).type
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             words = WORD.findall(text.as_py().lower())
             terms[b""]
-            keys.append(key.as_py())
+            keys.append(key)
             tokens.append(np.fromiter(map(terms.__getitem__, words), np.int64, len(words)))
             tokens.append(np.zeros(1, np.int64))
             held += len(words)
             if held >= SEGMENT_WORDS:
-                yield segment_rows(number, keys, tokens, terms)
+                yield segment_rows(number, keys, tokens, terms, key_type)
                 number, keys, tokens, held = number + 1, [], [], 0
                 terms = defaultdict(count().__next__)
     if keys:
-        yield segment_rows(number, keys, tokens, terms)
+        yield segment_rows(number, keys, tokens, terms, key_type)
 
 
 def store_index(texts: DataFrame, path: str) -> DataFrame:
-    """The positional index of ``texts`` (key binary, text string), written to ``path``.
+    """The positional index of ``texts`` (key of any simple type, text), written to ``path``.
 
     A row holds the ascending ``places`` of one ``term`` in one ``segment``.
     The empty term's places are the ends of the segment's texts, and its row
-    alone lists their keys in ``texts``. Null texts are left out. The table
-    can be searched for any number of benchmarks.
+    alone lists their keys in ``texts``. A null text counts as empty; keys may
+    be null or repeated. The table can be searched for any number of benchmarks.
     """
-    rows = texts.where("text is not null").select("key", F.col("text").cast("binary"))
-    rows.mapInArrow(index_texts, INDEX).write.parquet(path)
-    return texts.sparkSession.read.schema(INDEX).parquet(path)
+    schema = INDEX.format(key=texts.schema["key"].dataType.simpleString())
+    rows = texts.select("key", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    rows.mapInArrow(index_texts, schema).write.parquet(path)
+    return texts.sparkSession.read.schema(schema).parquet(path)
 
 
 class Windows(NamedTuple):
@@ -127,7 +131,7 @@ class Lists(NamedTuple):
     ends: np.ndarray
 
 
-def read_lists(rows: pa.Table, terms: dict[bytes, int]) -> tuple[Lists, list[bytes]]:
+def read_lists(rows: pa.Table, terms: dict[bytes, int]) -> tuple[Lists, pa.Array]:
     """The lists of one segment's index rows, and the keys of its texts."""
     lists = rows["places"].combine_chunks()
     sizes, places = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
@@ -141,7 +145,7 @@ def read_lists(rows: pa.Table, terms: dict[bytes, int]) -> tuple[Lists, list[byt
     counts[0] = 0
     term_at = np.zeros(ends[-1] + 1, np.int32)
     term_at[places] = np.repeat(numbers, sizes)
-    return Lists(places, first, counts, term_at, ends), rows["texts"][at].as_py()
+    return Lists(places, first, counts, term_at, ends), rows["texts"][at].values
 
 
 def search(lists: Lists, windows: Windows, near: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -185,7 +189,7 @@ def search(lists: Lists, windows: Windows, near: int) -> Iterator[tuple[np.ndarr
 
 
 def search_segment(rows: pa.Table, windows: Windows, near: int) -> pa.Table:
-    """The texts of one segment that hold windows: places of hit words, and found items."""
+    """Every text of one segment: its words, places of hit words, and found items."""
     lists, keys = read_lists(rows, windows.terms)
     edge = np.zeros(len(lists.term_at) + 1, np.int64)
     exact, close = defaultdict(set), defaultdict(set)
@@ -196,15 +200,16 @@ def search_segment(rows: pa.Table, windows: Windows, near: int) -> pa.Table:
         for sets, of in ((exact, whole), (close, ~whole)):
             for t, w in set(zip(text[of].tolist(), window[of].tolist())):
                 sets[t].update(windows.owners[w])
-    hit = np.cumsum(edge) > 0
     begin = np.concatenate(([0], lists.ends[:-1] + 1))
-    found = sorted({*exact, *close})
-    whole_numbers = pa.list_(pa.int64())
+    hit = np.flatnonzero(np.cumsum(edge) > 0)
+    first_hits = np.append(np.searchsorted(hit, begin), len(hit))
+    places = hit - np.repeat(begin, np.diff(first_hits))
+    items = lambda sets: pa.array([sorted(sets.get(t, ())) for t in range(len(keys))], pa.list_(pa.int64()))
     return pa.table({
-        "text": pa.array([keys[t] for t in found], pa.binary()),
-        "places": pa.array([np.flatnonzero(hit[begin[t]:lists.ends[t]]) for t in found], pa.list_(pa.int32())),
-        "items": pa.array([sorted(exact[t]) for t in found], whole_numbers),
-        "near_items": pa.array([sorted(close[t]) for t in found], whole_numbers)})
+        "segment": pa.array(np.full(len(keys), rows["segment"][0].as_py())), "number": pa.array(np.arange(len(keys))),
+        "key": keys, "words": pa.array(lists.ends - begin, pa.int64()),
+        "places": pa.ListArray.from_arrays(pa.array(first_hits, pa.int32()), pa.array(places, pa.int32())),
+        "items": items(exact), "near_items": items(close)})
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str,
@@ -223,16 +228,22 @@ def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str,
 
 def search_index(index: DataFrame, benchmark: DataFrame, width: int, near: int, item_col: str = "item_id",
                  text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(text, places, items, near_items): the indexed texts with passages, by key.
+    """(key, words, places, items, near_items) for every indexed text.
 
-    Only lists of the benchmark's terms leave the index. The windows of one
+    ``words`` is the text's number of words, ``places`` are those of the words
+    inside an occurrence of ``width`` consecutive words of an item (an item
+    with fewer words is one window), ``items`` are those items, sorted, and
+    ``near_items`` those of which a window occurs with 1 to ``near`` other
+    words. Without items or words nothing is found. Only lists of the benchmark's terms leave the index. The windows of one
     block of the benchmark are sent to all tasks; a benchmark beyond
     ``block_bytes`` is searched block by block, each from the same index.
     """
     spark, path = index.sparkSession, scratch_path(index.sparkSession, "passages")
     plain = F.translate(F.coalesce(text_col, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = F.regexp_extract_all(plain, F.lit(ANY_CASE_WORD), F.lit(0))
-    terms = benchmark.select(F.explode(F.array_append(words, F.lit("")).cast("array<binary>")).alias("term"))
+    terms = benchmark.select(F.explode(words.cast("array<binary>")).alias("term")).unionAll(
+        spark.range(1).select(F.lit("").cast("binary")))
+    found = FOUND.format(key=index.schema["texts"].dataType.elementType.simpleString())
     lists = index.join(terms, "term", "left_semi").select("segment", "term", "places", "texts")
 
     def searcher(shared: Broadcast):
@@ -243,12 +254,12 @@ def search_index(index: DataFrame, benchmark: DataFrame, width: int, near: int,
 
     for items in benchmark_blocks(benchmark, item_col, text_col, block_bytes):
         shared = spark.sparkContext.broadcast(tuple(item_windows(items, width)))
-        lists.groupBy("segment").applyInArrow(searcher(shared), FOUND).write.mode("append").parquet(path)
+        lists.groupBy("segment").applyInArrow(searcher(shared), found).write.mode("append").parquet(path)
         shared.unpersist()
-    every = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
-    # Copies of a text have equal marks, of which a set keeps one.
-    return spark.read.schema(FOUND).parquet(path).groupBy("text").agg(
-        every("places"), every("items"), every("near_items"))
+    every = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+    return spark.read.schema(found).parquet(path).groupBy("segment", "number").agg(  # one row from each block
+        F.first("key").alias("key"), F.first("words").alias("words"),
+        every("places"), every("items"), every("near_items")).drop("segment", "number")
 
 
 def unused(name: str, columns: list[str]) -> str:
@@ -282,8 +293,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, near:
     digest = F.unhex(F.md5(F.col(text_col).cast("binary")))
     index = store_index(docs.select(digest.alias("key"), F.col(text_col).alias("text")), scratch_path(spark, "postings"))
     path = scratch_path(spark, "found")
-    search_index(index, benchmark, width, near, item_col, text_col, block_bytes).write.parquet(path)
-    found = spark.read.parquet(path).select(F.col("text").alias(key), F.struct("places", "items", "near_items").alias(hits))
+    marked = search_index(index, benchmark, width, near, item_col, text_col, block_bytes)
+    marked.where("size(places) + size(near_items) > 0").dropDuplicates(["key"]).write.parquet(path)
+    found = spark.read.parquet(path).select(F.col("key").alias(key), F.struct("places", "items", "near_items").alias(hits))
     none = lambda name, kind: F.coalesce(F.col(f"{hits}.{name}"), F.array().cast(f"array<{kind}>")).alias(name)
     counted = docs.withColumn(key, digest).withColumn(
         words, F.coalesce(F.regexp_count(text_col, F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long"))

@@ -11,10 +11,11 @@ from tallyloom.llm.identifiers import KINDS, find_identifiers, marks
 from tallyloom.llm.language import predict_languages
 from tallyloom.llm.mixing import mix_sources, taken_words
 from tallyloom.llm.page_text import extract_text
-from tallyloom.llm.passages import find_passages
+from tallyloom.llm.passages import search_index, store_index
 from tallyloom.llm.pseudo_likelihood import likelihood_scores
 from tallyloom.llm.quality import quality_scores
 from tallyloom.llm.vector_search import nearest
+from tallyloom.session import scratch_path
 from tallyloom.sources.tables import read_table
 
 #: Words per shingle and largest bit distance of near-duplicate documents.
@@ -70,14 +71,15 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents contain passages of benchmark items, and how much of them."""
-    docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    found = find_passages(docs, read_table(spark, tables, "benchmark"), PASSAGE_WORDS, NEAR_WORDS)
-    hits = F.size("marks.places").cast("long")
+    docs = read_table(spark, tables, "documents").select(F.col("doc_id").alias("key"), "text")
+    found = search_index(store_index(docs, scratch_path(spark, "postings")), read_table(spark, tables, "benchmark"),
+                         PASSAGE_WORDS, NEAR_WORDS)
+    hits = F.size("places").cast("long")
     return found.select(
-        "doc_id", F.col("marks.words").alias("n_words"), hits.alias("n_hit"),
-        F.size("marks.items").cast("long").alias("n_items"),
-        joined_digest(F.transform("marks.items", lambda i: i.cast("string"))).alias("items_sha256"),
-        (hits > 0).alias("contaminated"), F.size("marks.near_items").cast("long").alias("n_near_items"))
+        F.col("key").alias("doc_id"), F.col("words").alias("n_words"), hits.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        joined_digest(F.transform("items", lambda i: i.cast("string"))).alias("items_sha256"),
+        (hits > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
 
 
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:

@@ -203,8 +203,9 @@ def test_a_stored_index_answers_several_benchmarks(spark, tmp_path):
     index = store_index(texts, str(tmp_path / "index"))
     assert {bytes(r.term) for r in index.collect()} == {b"", b"one", b"two"}
     for phrase, holders in (("one two", {b"a"}), ("two one", {b"a", b"b"}), ("three", set())):
-        found = search_index(index, spark.createDataFrame([(1, phrase)], "item_id long, text string"), 10, 0)
-        assert {bytes(r.text) for r in found.collect()} == holders
+        found = search_index(index, spark.createDataFrame([(1, phrase)], "item_id long, text string"), 10, 0).collect()
+        assert {bytes(r.key): r.words for r in found} == {b"a": 3, b"b": 2, b"c": 0, b"d": 0}
+        assert {bytes(r.key) for r in found if r["items"]} == holders
 
 
 # quality
