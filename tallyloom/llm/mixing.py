@@ -21,9 +21,8 @@ MAX_EPOCHS = 2
 #: Documents of one source laid out in one task, on average.
 RUN = 1 << 12
 BLANK = r" \t\n\x0B\f\r"
-#: Multipliers of the block permutations: primes, of which one that does not
-#: divide the number of blocks is used.
-PRIMES = (1000003, 1000033, 1000037, 1000039, 1000081, 1000099, 1000117, 1000121)
+#: Rounds of the block permutations.
+SHUFFLE_ROUNDS = 24
 
 
 def word_count(text: str | Column) -> Column:
@@ -80,6 +79,20 @@ def block_layout(sizes: DataFrame, sources: DataFrame) -> DataFrame:
             .withColumn("begin", F.col("begin") + F.col("shift")).drop("run", "shift", "docs"))
 
 
+def permuted(number: Column, size: Column, *key: Column) -> Column:
+    """Where a pseudorandom permutation of 0 to ``size`` - 1, chosen by ``key``, puts ``number``.
+
+    A swap-or-not shuffle: each round pairs the numbers off, and a hash of the
+    pair decides whether its two numbers change places. This permutes any
+    ``size`` and needs no table.
+    """
+    def swap(x: Column, turn: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(turn, *key), size) - x, size)
+        return F.when(F.xxhash64(F.greatest(x, other), turn, *key) % 2 == 0, x).otherwise(other)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), number.cast("long"), swap)
+
+
 def draw_blocks(sources: DataFrame, seed: int) -> DataFrame:
     """(shard, source_no, epoch, block): the blocks that each output shard takes.
 
@@ -115,16 +128,8 @@ def draw_blocks(sources: DataFrame, seed: int) -> DataFrame:
                .select("shard", "source_no", "blocks", F.explode(
                    F.sequence(F.col("first"), F.col("end") - 1)).alias("number"))
                .withColumn("epoch", F.floor(F.col("number") / F.col("blocks"))))
-    fitting = F.filter(F.array(*map(F.lit, PRIMES)), lambda p: F.col("blocks") % p != 0)
-    turn = F.xxhash64("source_no", "epoch", F.lit(seed))
-    factor = F.get(fitting, F.pmod(turn, F.size(fitting)).cast("int"))
-    # The multiplier has no factor in common with the number of blocks, so an
-    # epoch visits every block once.
-    steps = sources.where("source_size > 0").select("source_no", F.ceil(F.col("source_size") / F.lit(BLOCK_WORDS)).alias("blocks"),
-                           F.explode(F.array(*[F.lit(e).cast("long") for e in range(MAX_EPOCHS)])).alias("epoch")
-                           ).select("source_no", "epoch", factor.alias("factor"), turn.alias("turn"))
-    at = F.pmod(F.col("number") % F.col("blocks") * F.col("factor") + F.pmod("turn", F.col("blocks")), F.col("blocks"))
-    return numbers.join(steps, ["source_no", "epoch"]).select("shard", "source_no", "epoch", at.alias("block"))
+    at = permuted(F.col("number") % F.col("blocks"), F.col("blocks"), F.col("source_no"), F.col("epoch"), F.lit(seed))
+    return numbers.select("shard", "source_no", "epoch", at.alias("block"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,

@@ -14,7 +14,7 @@ from tallyloom.llm import pseudo_likelihood
 from tallyloom.llm.fingerprints import fingerprint, index_positions, near_duplicates, near_links
 from tallyloom.llm.hash_shards import shard_documents
 from tallyloom.llm.identifiers import find_identifiers
-from tallyloom.llm.mixing import BLOCK_WORDS, mix_sources, mixed_documents, source_targets, taken_words
+from tallyloom.llm.mixing import BLOCK_WORDS, mix_sources, mixed_documents, permuted, source_targets, taken_words
 from tallyloom.llm.page_text import extract_text
 from tallyloom.llm.passages import find_passages, search_index, store_index
 from tallyloom.llm.preferences import preference_examples
@@ -148,6 +148,15 @@ def test_mix_without_words_is_empty(docs):
     assert taken_words(layout, taken).count() == 0
 
 
+def test_blocks_are_permuted_without_a_pattern(spark):
+    for size in (1, 2, 7, 1000, 1024):
+        at = [r[0] for r in spark.range(size).select(permuted(F.col("id"), F.lit(size), F.lit(3))).collect()]
+        assert sorted(at) == list(range(size))
+        if size >= 1000:
+            steps = {(b - a) % size for a, b in zip(at, at[1:])}
+            assert len(steps) > size / 2  # a fixed stride has one, independent places about 63 %
+
+
 # benchmark passages
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 40])
