@@ -157,7 +157,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         F.floor(begin / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"))
         .withColumn("start", F.greatest(F.col("block") * BLOCK_WORDS - begin, F.lit(0)))
         .withColumn("words", F.least((F.col("block") + 1) * BLOCK_WORDS, end) - begin - F.col("start")).drop("size"))
-    taken = draw_blocks(sources, seed).join(pieces, ["source_no", "block"])
+    # Both sides unfold few rows into very many, which Spark's size estimate misses; it would broadcast them.
+    taken = draw_blocks(sources, seed).join(pieces.hint("merge"), ["source_no", "block"])
     whole = layout.join(sources.select("source_no", "source_size", "target"), "source_no")
     return whole, taken
 
@@ -166,7 +167,7 @@ def taken_words(layout: DataFrame, taken: DataFrame) -> DataFrame:
     """``layout`` with ``taken``, the words that the mix takes of each document."""
     sums = taken.groupBy("source_no", "begin").agg(F.sum("words").alias("_taken"))
     found = F.when(F.col("size") > 0, F.coalesce("_taken", F.lit(0))).otherwise(0)
-    return layout.join(sums, ["source_no", "begin"], "left").withColumn("taken", found).drop("_taken")
+    return layout.join(sums.hint("merge"), ["source_no", "begin"], "left").withColumn("taken", found).drop("_taken")
 
 
 def mixed_documents(docs: DataFrame, layout: DataFrame, taken: DataFrame) -> DataFrame:

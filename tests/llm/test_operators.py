@@ -141,6 +141,18 @@ def test_mix_comes_near_its_targets_and_reruns_agree(docs):
     assert count == sum(r.taken for r in got)
 
 
+def broadcast_keys(df):
+    """The join keys of every broadcast in the plan that ``df`` ran with."""
+    df.collect()
+    return re.findall(r"BroadcastHashJoin \[([^\]]*)\]", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_blocks_of_a_mix_are_never_broadcast(docs):
+    layout, taken = mix_sources(docs([(i, prose(i, 200), "ab"[i % 2]) for i in range(60)]))
+    assert not [k for k in broadcast_keys(taken) if "block#" in k]
+    assert not [k for k in broadcast_keys(taken_words(layout, taken)) if "begin#" in k]
+
+
 def test_mix_without_words_is_empty(docs):
     layout, taken = mix_sources(docs([(1, None, "a")]))
     assert [r.taken for r in taken_words(layout, taken).collect()] == [0]
