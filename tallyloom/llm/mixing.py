@@ -182,14 +182,14 @@ def mixed_documents(docs: DataFrame, layout: DataFrame, taken: DataFrame) -> Dat
     parts = (taken.groupBy("source_no", "begin", "epoch")
              .agg(F.sum("words").alias("_words"),
                   F.sort_array(F.collect_list(F.struct("start", "words"))).alias("_parts"))
-             .join(named, ["source_no", "begin"])
+             .join(named.hint("merge"), ["source_no", "begin"])
              .select("_row", (F.col("_words") == F.col("size")).alias("_whole"), "_parts"))
     # Rows equal in id, source and text are one row here, as each has pieces of its own.
     distinct = docs.withColumn("_row", row).dropDuplicates(["_row"])
     token = F.regexp_extract_all("text", F.lit(f"[{BLANK}]*[^{BLANK}]+"), F.lit(0))
     cut = F.ltrim(F.array_join(F.transform("_parts", lambda p: F.array_join(
         F.slice("_tokens", p["start"].cast("int") + 1, p["words"].cast("int")), "")), ""))
-    return (distinct.join(parts, "_row")
+    return (distinct.join(parts.hint("merge"), "_row")
             .withColumn("_tokens", F.when(~F.col("_whole"), token))
             .withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(cut))
             .select(*docs.columns))

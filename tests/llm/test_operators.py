@@ -153,6 +153,12 @@ def test_blocks_of_a_mix_are_never_broadcast(docs):
     assert not [k for k in broadcast_keys(taken_words(layout, taken)) if "begin#" in k]
 
 
+def test_documents_of_a_mix_are_never_broadcast(docs):
+    table = docs([(i, prose(i, 200), "ab"[i % 2]) for i in range(60)])
+    mixed = mixed_documents(table, *mix_sources(table))
+    assert not [k for k in broadcast_keys(mixed) if "begin#" in k or "_row#" in k]
+
+
 def test_mix_without_words_is_empty(docs):
     layout, taken = mix_sources(docs([(1, None, "a")]))
     assert [r.taken for r in taken_words(layout, taken).collect()] == [0]
