@@ -11,6 +11,8 @@ instead of landing in one.
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,34 +172,59 @@ def undirected_links(simple: DataFrame) -> DataFrame:
                          F.greatest("src", "dst").alias("b")).distinct()
 
 
-def triangle_counts(simple: DataFrame, **skew) -> DataFrame:
-    """(user, triangles) for every user with at least one link.
+def triangles(simple: DataFrame, **skew) -> DataFrame:
+    """(u, v1, v2) and who follows whom, once for every three users linked to each other.
 
-    Links are oriented from the endpoint of lower (degree, name) to the
+    ``u_v1`` tells whether u follows v1, ``v1_u`` whether v1 follows u, and so
+    on. Links are oriented from the endpoint of lower (degree, name) to the
     higher one, so every vertex has at most about sqrt(2 * links) outgoing
     links and the wedge count stays near links^1.5 even with very popular
     accounts. Each triangle is found once, at its lowest vertex; a vertex
     with many outgoing links still has its wedges spread over tasks.
     """
-    links = undirected_links(simple)
-    ends = links.select(F.col("a").alias("u")).unionAll(links.select(F.col("b").alias("u")))
-    degree = ends.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
+    links = simple.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
+        F.max(F.col("src") < F.col("dst")).alias("ab"), F.max(F.col("src") > F.col("dst")).alias("ba"))
+    degree = _link_counts(links)
     da = degree.select(F.col("u").alias("a"), F.col("d").alias("da"))
     db = degree.select(F.col("u").alias("b"), F.col("d").alias("db"))
     ranked = links.join(da, "a").join(db, "b")
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    oriented = ranked.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-                             F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
-    wedges = skew_join(oriented.withColumnRenamed("v", "v1"), oriented.withColumnRenamed("v", "v2"),
-                       "u", F.col("v1") < F.col("v2"), **skew)
-    closed = wedges.join(links.select(F.col("a").alias("v1"), F.col("b").alias("v2")),
-                         ["v1", "v2"], "left_semi")
-    corners = closed.select(F.explode(F.array("u", "v1", "v2")).alias("user"))
+    either = lambda x, y: F.when(a_first, F.col(x)).otherwise(F.col(y))
+    oriented = ranked.select(either("a", "b").alias("u"), either("b", "a").alias("v"),
+                             either("ab", "ba").alias("out"), either("ba", "ab").alias("back"))
+    end = lambda v: oriented.select("u", F.col("v").alias(v), F.col("out").alias(f"u_{v}"), F.col("back").alias(f"{v}_u"))
+    wedges = skew_join(end("v1"), end("v2"), "u", F.col("v1") < F.col("v2"), **skew)
+    closing = links.select(F.col("a").alias("v1"), F.col("b").alias("v2"),
+                           F.col("ab").alias("v1_v2"), F.col("ba").alias("v2_v1"))
+    return wedges.join(closing.hint("merge"), ["v1", "v2"])
+
+
+def _link_counts(links: DataFrame) -> DataFrame:
+    ends = links.select(F.col("a").alias("u")).unionAll(links.select(F.col("b").alias("u")))
+    return ends.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
+
+
+def triangle_counts(simple: DataFrame, **skew) -> DataFrame:
+    """(user, triangles) for every user with at least one link."""
+    corners = triangles(simple, **skew).select(F.explode(F.array("u", "v1", "v2")).alias("user"))
     per_user = corners.groupBy("user").agg(F.count(F.lit(1)).alias("triangles"))
-    return (degree.select(F.col("u").alias("user")).join(per_user, "user", "left")
+    return (_link_counts(undirected_links(simple)).select(F.col("u").alias("user")).join(per_user, "user", "left")
             .select("user", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
 
 
+def shared_on_edges(simple: DataFrame, **skew) -> DataFrame:
+    """(src, dst, shared): for every edge, how many accounts both of its ends follow, if any.
+
+    The three users form a triangle, so only triangles are looked at, not
+    every pair of accounts that a user follows.
+    """
+    cases = [F.when(F.col(f"{p}_{q}") & F.col(f"{p}_{x}") & F.col(f"{q}_{x}"),
+                    F.struct(F.col(p).alias("src"), F.col(q).alias("dst")))
+             for p, q, x in permutations(("u", "v1", "v2"))]
+    edges = triangles(simple, **skew).select(F.explode(F.array_compact(F.array(*cases))).alias("edge"))
+    return edges.groupBy("edge.src", "edge.dst").agg(F.count(F.lit(1)).alias("shared"))
+
+
 def connections(simple: DataFrame) -> DataFrame:
     """(user, follows, followers, mutual): how each user is connected.
 

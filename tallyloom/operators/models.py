@@ -15,8 +15,8 @@ from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.common import skew_join
-from tallyloom.session import scratch_path
+from tallyloom.operators.graph import shared_on_edges
+from tallyloom.session import checkpoint_root, scratch_path
 
 
 def fitted(pipeline: Pipeline, data: DataFrame) -> PipelineModel:
@@ -93,18 +93,18 @@ def follow_back_features(simple: DataFrame) -> DataFrame:
     that follow is taken off v's followees and u's followers. ``shared`` is
     the number of accounts both follow.
     """
+    checkpoint_root(simple.sparkSession)
+    simple = simple.checkpoint()  # many steps read the edges
     reverse = simple.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("follows_back"))
-    labelled = simple.join(reverse, ["src", "dst"], "left").fillna(0, ["follows_back"])
+    labelled = simple.join(reverse.hint("merge"), ["src", "dst"], "left").fillna(0, ["follows_back"])
     outs = simple.groupBy(F.col("src").alias("user")).agg(F.count(F.lit(1)).alias("out_deg"))
     ins = simple.groupBy(F.col("dst").alias("user")).agg(F.count(F.lit(1)).alias("in_deg"))
     deg = outs.join(ins, "user", "full").fillna(0)
     du = deg.select(F.col("user").alias("src"), F.col("out_deg").alias("u_out"), F.col("in_deg").alias("u_in"))
     dv = deg.select(F.col("user").alias("dst"), F.col("out_deg").alias("v_out"), F.col("in_deg").alias("v_in"))
-    followed = simple.select("src", F.col("dst").alias("x"))
-    v_targets = simple.select(F.col("src").alias("dst"), F.col("dst").alias("x"))
-    shared = (skew_join(simple, followed, "src").join(v_targets, ["dst", "x"], "left_semi")
-              .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared")))
     back = F.col("follows_back")
+    # Edge tables look small to Spark, as their lines are packed; it would broadcast them.
+    shared = shared_on_edges(simple).hint("merge")
     return (labelled.join(du, "src").join(dv, "dst").join(shared, ["src", "dst"], "left").fillna(0, ["shared"])
             .select("src", "dst", "follows_back", "u_out", (F.col("u_in") - back).alias("u_in"),
                     (F.col("v_out") - back).alias("v_out"), "v_in", "shared"))
@@ -122,7 +122,7 @@ def follow_back_model(simple: DataFrame, test_share: float = 0.2) -> DataFrame:
         "src", "dst", F.col("follows_back").cast("double").alias("follows_back"), *[F.log1p(c).alias(c) for c in counts])
     rows = rows.withColumn("split", F.when(holdout(rows, F.concat_ws("\u0000", F.least("src", "dst"),
                                                                        F.greatest("src", "dst")), test_share),
-                                           "test").otherwise("train"))
+                                           "test").otherwise("train")).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=counts, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="follows_back", maxIter=100),

@@ -1,5 +1,8 @@
 """Learned models evaluated on held-out rows; report layouts on built rows."""
 
+import random
+import re
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -57,6 +60,18 @@ def test_returned_follow_is_taken_out_of_its_own_features(spark):
     assert rows["y", "u"].follows_back == 0 and rows["y", "u"].shared == 1
 
 
+def test_shared_follows_of_every_edge_without_broadcasting_edges(spark):
+    from tallyloom.operators.models import follow_back_features
+    draw = random.Random(3)
+    edges = {(f"u{draw.randrange(25)}", f"u{draw.randrange(25)}") for _ in range(180)}
+    edges = {(a, b) for a, b in edges if a != b}
+    found = follow_back_features(spark.createDataFrame(sorted(edges), "src string, dst string"))
+    follows = {a: {y for x, y in edges if x == a} for a in {x for e in edges for x in e}}
+    assert {(r.src, r.dst): r.shared for r in found.collect()} == {(a, b): len(follows[a] & follows[b]) for a, b in edges}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.findall(r"BroadcastHashJoin \[src#\d+, dst#\d+\]", plan)
+
+
 def test_clusters_separate_two_topics(spark):
     from tallyloom.operators.models import file_clusters
     topics = {"tea": "leaf cup brew steam", "sea": "wave salt shore tide"}
