@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.components import component_roots
-from tallyloom.session import checkpoint_root
+from tallyloom.session import stored
 
 #: Passes that raise the quality by less than this count as standing still.
 LEAST_GAIN = 0.01
@@ -48,10 +48,10 @@ def _pass(ends: DataFrame, places: DataFrame, total: float, turn: int) -> DataFr
 
 def _settle(ends: DataFrame, total: float) -> tuple[DataFrame, float]:
     """The best division (node, home) that moving single nodes finds, and its quality."""
-    places = ends.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("home", F.col("node")).checkpoint()
+    places = stored(ends.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("home", F.col("node")))
     best, quality, idle, turn = places, -1.0, 0, 0
     while idle < 2:
-        moved = _pass(ends, places, total, turn).checkpoint()
+        moved = stored(_pass(ends, places, total, turn))
         now = moved.groupBy("home").agg(F.sum("inside").alias("i"), F.sum("degree").alias("d")).agg(
             F.sum(F.col("i") / total - F.pow(F.col("d") / total, 2))).first()[0]
         idle = 0 if now > quality + LEAST_GAIN else idle + 1
@@ -69,12 +69,11 @@ def communities(links: DataFrame) -> DataFrame:
     is connected by its own links: parts that are not are taken apart, which
     always raises the quality.
     """
-    checkpoint_root(links.sparkSession)
-    pairs = (links.where(F.col("a") != F.col("b"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
+    pairs = stored(links.where(F.col("a") != F.col("b"))
+                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     total = 2.0 * pairs.count()
     ends = pairs.select(F.col("a").alias("node"), F.col("b").alias("far"), F.lit(1.0).alias("weight"))
-    ends = ends.unionAll(ends.select(F.col("far").alias("node"), F.col("node").alias("far"), "weight")).checkpoint()
+    ends = stored(ends.unionAll(ends.select(F.col("far").alias("node"), F.col("node").alias("far"), "weight")))
     homes, quality = None, -1.0
     while total:
         step, now = _settle(ends, total)
@@ -83,10 +82,10 @@ def communities(links: DataFrame) -> DataFrame:
         quality = now
         homes = step if homes is None else homes.withColumnRenamed("home", "inner").join(
             step.withColumnRenamed("node", "inner"), "inner").select("node", "home")
-        homes = homes.checkpoint()
-        ends = (ends.join(step, "node").select(F.col("home").alias("node"), "far", "weight")
-                .join(step.select(F.col("node").alias("far"), F.col("home").alias("far_home")), "far")
-                .groupBy("node", F.col("far_home").alias("far")).agg(F.sum("weight").alias("weight")).checkpoint())
+        homes = stored(homes)
+        ends = stored(ends.join(step, "node").select(F.col("home").alias("node"), "far", "weight")
+                      .join(step.select(F.col("node").alias("far"), F.col("home").alias("far_home")), "far")
+                      .groupBy("node", F.col("far_home").alias("far")).agg(F.sum("weight").alias("weight")))
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     inside = pairs
     if homes is not None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -93,3 +93,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written under the checkpoint root and read back, for loops that join their own results.
+
+    Spark estimates a join's size as the product of both sides and keeps that
+    estimate through ``checkpoint()``. In such a loop its digits double every
+    round until the number alone fills the driver's memory; files have their
+    true size.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

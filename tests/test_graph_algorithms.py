@@ -1,5 +1,7 @@
 """Iterative graph algorithms against direct computations on small graphs."""
 
+import re
+
 import numpy as np
 
 from tallyloom.operators import graph as GR
@@ -107,3 +109,10 @@ def test_communities_separate_groups_joined_by_single_links(spark):
 
 def test_communities_of_an_empty_graph(spark):
     assert communities(spark.createDataFrame([], "a string, b string")).count() == 0
+
+
+def test_size_estimates_do_not_grow_with_the_rounds_of_communities(spark, capsys):
+    links = [(f"{g}{i}", f"{g}{j}") for g in "pqrs" for i in range(6) for j in range(i)] + [("p0", "q0"), ("r0", "s0")]
+    communities(spark.createDataFrame(links, "a string, b string")).explain(mode="cost")
+    estimates = re.findall(r"sizeInBytes=\S+E\+(\d+) B", capsys.readouterr().out)
+    assert all(int(digits) < 60 for digits in estimates), estimates
