@@ -5,6 +5,7 @@ malformed lines.
 """
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -241,6 +242,15 @@ def test_salted_pairs_equal_plain_pairs(spark):
     assert sorted(map(repr, p2.collect())) == sorted(map(repr, s2.collect()))
 
 
+@pytest.mark.parametrize("pairs", [GR.common_followees])
+def test_pairs_are_put_together_where_they_are_made(spark, pairs):
+    edges, _ = edges_of(spark, [f"u{i:03}:star,u{i + 1:03}" for i in range(200)])
+    found = pairs(edges, block=20)
+    assert not re.search(r"hashpartitioning\(a#\d+, b#", found._jdf.queryExecution().executedPlan().toString())
+    if pairs is GR.common_followees:
+        assert found.where("shared = array('star')").count() == 200 * 199 // 2
+
+
 def test_suggestions_and_triangles(spark):
     edges, _ = edges_of(spark, ["A:B,C", "B:D", "C:D,E", "D:A"])
     simple = GR.simple_edges(edges)
