@@ -136,21 +136,14 @@ def common_followers(edges: DataFrame, **skew) -> DataFrame:
     return _shared_lists(_weighted_pairs(edges, "src", "dst", **skew))
 
 
-def _distinct_pair_counts(simple: DataFrame, group: str, item: str, **skew) -> DataFrame:
-    left = simple.select(F.col(group).alias("x"), F.col(item).alias("a"))
-    right = simple.select(F.col(group).alias("x"), F.col(item).alias("b"))
-    pairs = skew_join(left, right, "x", F.col("a") < F.col("b"), **skew)
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-
-
 def common_followee_counts(simple: DataFrame, **skew) -> DataFrame:
     """(a, b, shared): number of users both a and b follow, a < b."""
-    return _distinct_pair_counts(simple, "dst", "src", **skew)
+    return shared_groups(_members(simple, "dst", "src"), listed=False, **skew)
 
 
 def common_follower_counts(simple: DataFrame, **skew) -> DataFrame:
     """(a, b, shared): number of users following both a and b, a < b."""
-    return _distinct_pair_counts(simple, "src", "dst", **skew)
+    return shared_groups(_members(simple, "src", "dst"), listed=False, **skew)
 
 
 def follow_suggestions(simple: DataFrame, k: int = 3, **skew) -> DataFrame:
