@@ -242,7 +242,7 @@ def test_salted_pairs_equal_plain_pairs(spark):
     assert sorted(map(repr, p2.collect())) == sorted(map(repr, s2.collect()))
 
 
-@pytest.mark.parametrize("pairs", [GR.common_followees, lambda e, **k: GR.common_followee_counts(GR.simple_edges(e), **k)])
+@pytest.mark.parametrize("pairs", [GR.common_followees, GR.common_followers, lambda e, **k: GR.common_followee_counts(GR.simple_edges(e), **k)])
 def test_pairs_are_put_together_where_they_are_made(spark, pairs):
     edges, _ = edges_of(spark, [f"u{i:03}:star,u{i + 1:03}" for i in range(200)])
     found = pairs(edges, block=20)
