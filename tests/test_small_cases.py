@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.functions import layouts
 from tallyloom.operators import corpus as C
 from tallyloom.operators import games as GM
 from tallyloom.operators import graph as GR
@@ -242,7 +243,10 @@ def test_salted_pairs_equal_plain_pairs(spark):
     assert sorted(map(repr, p2.collect())) == sorted(map(repr, s2.collect()))
 
 
-@pytest.mark.parametrize("pairs", [GR.common_followees, GR.common_followers, lambda e, **k: GR.common_followee_counts(GR.simple_edges(e), **k)])
+@pytest.mark.parametrize("pairs", [
+    GR.common_followees, GR.common_followers,
+    lambda edges, **cells: GR.common_followee_counts(GR.simple_edges(edges), **cells),
+    lambda edges, **cells: layouts.shared_line(GR.common_followees(edges, **cells))])
 def test_pairs_are_put_together_where_they_are_made(spark, pairs):
     edges, _ = edges_of(spark, [f"u{i:03}:star,u{i + 1:03}" for i in range(200)])
     found = pairs(edges, block=20)
