@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.session import checkpoint_root
@@ -73,12 +73,17 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataF
     return out.drop("_part", "_pos", "_offset").orderBy(rank)
 
 
+def tasks_for(spark: SparkSession, rows: int, per_task: int) -> int:
+    """How many tasks to deal ``rows`` to, so that each gets about ``per_task``; those of a shuffle at least."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // per_task))
+
+
 #: Rows of one key that a task takes from either side of a pair-producing join.
 PAIR_BLOCK = 4096
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, condition: Column | None = None,
-              block: int = PAIR_BLOCK) -> DataFrame:
+              block: int = PAIR_BLOCK, tasks: int | None = None) -> DataFrame:
     """Inner equi-join on ``key`` that bounds the pairs of every task.
 
     A key's rows are dealt into blocks of about ``block`` rows on each side,
@@ -87,7 +92,8 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, condition: Column | N
     need, however many rows it has; a key of at most one block per side joins
     as usual. Apart from ``key`` the two sides must have distinct column
     names; ``condition`` is an extra predicate over them. The output has
-    ``key`` once.
+    ``key`` once. The cells are dealt to ``tasks``, by default as many as a
+    shuffle has.
     """
     def sizes(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).alias(name))
@@ -106,7 +112,7 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, condition: Column | N
         on = on & condition
     # A fixed number of partitions: merging those that are small in bytes would
     # bring the pairs of many cells back into one task.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lcells = lcells.repartition(tasks, key, "_row", "_column")
     rcells = rcells.repartition(tasks, "_rkey", "_rrow", "_rcolumn")
     return lcells.join(rcells, on, "inner").drop("_rkey", "_row", "_column", "_rrow", "_rcolumn")

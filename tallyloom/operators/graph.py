@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import after_first, before_first, has, list_members
-from tallyloom.operators.common import (Parsed, repeat_by_count, skew_join, top_k,
+from tallyloom.operators.common import (Parsed, repeat_by_count, skew_join, tasks_for, top_k,
                                         top_per_group)
 from tallyloom.operators.shared_pairs import shared_groups
+from tallyloom.session import stored
 
 
 def parse_follow_lines(lines: DataFrame) -> Parsed:
@@ -122,21 +123,37 @@ def common_follower_counts(simple: DataFrame, **skew) -> DataFrame:
     return shared_groups(_members(simple, "src", "dst"), listed=False, **skew)
 
 
+#: Two-hop paths that a task counts at a time.
+PATHS_PER_TASK = 1 << 20
+
+
+def two_hop_counts(simple: DataFrame, per_task: int = PATHS_PER_TASK, block: int = 1024) -> DataFrame:
+    """(user, suggestion, score): how many accounts that a user follows follow another user.
+
+    The paths u -> w -> v can outnumber the edges many times. They are counted
+    in advance from the followers and follows of every w, and dealt to so many
+    tasks that each has about ``per_task`` of them, however large the graph is.
+    """
+    ends = lambda end: simple.groupBy(F.col(end).alias("w")).agg(F.count(F.lit(1)).alias(end))
+    paths = ends("dst").join(ends("src"), "w").agg(F.sum(F.col("dst") * F.col("src"))).first()[0] or 0
+    tasks = tasks_for(simple.sparkSession, paths, per_task)
+    first = simple.select(F.col("src").alias("user"), F.col("dst").alias("w"))
+    second = simple.select(F.col("src").alias("w"), F.col("dst").alias("suggestion"))
+    met = skew_join(first, second, "w", F.col("user") != F.col("suggestion"), block=block, tasks=tasks)
+    return met.select("user", "suggestion").repartition(tasks, "user", "suggestion").groupBy("user", "suggestion").agg(
+        F.count(F.lit(1)).alias("score"))
+
+
 def follow_suggestions(simple: DataFrame, k: int = 3, **skew) -> DataFrame:
     """(user, rank, suggestion, score): accounts followed by the most of the
     accounts a user follows, excluding the user and accounts already followed.
 
-    Two-hop paths u -> w -> v are joined on w with hot w spread over tasks,
-    counted per (u, v) with map-side partial aggregation, then cut to the top
-    ``k`` per user.
+    The edges are written once, as every step reads them. Two-hop paths are
+    counted per (u, v), then cut to the top ``k`` per user.
     """
-    first = simple.select(F.col("src").alias("user"), F.col("dst").alias("w"))
-    second = simple.select(F.col("src").alias("w"), F.col("dst").alias("suggestion"))
-    paths = skew_join(first, second, "w",
-                      F.col("user") != F.col("suggestion"), **skew)
-    scored = paths.groupBy("user", "suggestion").agg(F.count(F.lit(1)).alias("score"))
+    simple = stored(simple)
     known = simple.select(F.col("src").alias("user"), F.col("dst").alias("suggestion"))
-    fresh = scored.join(known, ["user", "suggestion"], "left_anti")
+    fresh = two_hop_counts(simple, **skew).join(known, ["user", "suggestion"], "left_anti")
     top = top_per_group(fresh, ["user"], k, [F.desc("score"), F.asc("suggestion")], rank="rank")
     return top.select("user", F.col("rank").cast("int").alias("rank"), "suggestion", "score")
 

@@ -317,6 +317,15 @@ def test_dominant_key_is_paired_in_bounded_cells(spark):
     assert per_task < 900 * 900 / 2
 
 
+def test_two_hop_paths_are_dealt_by_their_number(spark):
+    lines = [f"a{i}:hub" for i in range(300)] + ["hub:" + ",".join(f"b{i}" for i in range(300))]
+    edges, _ = edges_of(spark, lines)
+    counts = GR.two_hop_counts(GR.simple_edges(edges), per_task=2000, block=30)
+    assert counts.count() == counts.where("score = 1").count() == 300 * 300
+    tasks = counts.groupBy(F.spark_partition_id().alias("task")).count()
+    assert tasks.agg(F.max("count")).first()[0] < 2 * 2000
+
+
 def test_salted_triangles_equal_plain(spark):
     lines = [f"n{i}:" + ",".join(f"n{j}" for j in range(i + 1, min(i + 6, 40))) for i in range(40)]
     edges, _ = edges_of(spark, lines)
