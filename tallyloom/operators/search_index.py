@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import base_name, word_pieces
 from tallyloom.operators import corpus as C
-from tallyloom.operators.common import with_running_total
+from tallyloom.operators.common import tasks_for, with_running_total
 from tallyloom.session import checkpoint_root
 from tallyloom.streaming.keyed_table import finished_batches
 
 BLOCK = 128
 #: An earlier segment with at most this many times the new postings is merged with them.
 GROWTH = 2
+#: Characters of text whose words a task counts at a time.
+TEXT_PER_TASK = 1 << 24
 
 
 def _versions(index: str) -> str:
@@ -112,6 +114,22 @@ def index_blocks(spark: SparkSession, index: str, block: int = BLOCK) -> DataFra
     return _blocks(stored_counts(spark, index), "file", block).withColumn("block", F.col("block").cast("int"))
 
 
+def _word_counts(corpus: DataFrame, files: DataFrame, per_task: int = TEXT_PER_TASK) -> DataFrame:
+    """(word, path, n) of the (path, size) ``files``, whose texts are dealt to tasks by their total size.
+
+    A task keeps its counts in memory, where they take far more room than the
+    text they come from.
+    """
+    size = files.agg(F.sum("size")).first()[0] or 0
+    tasks = tasks_for(corpus.sparkSession, size, per_task)
+    lines = corpus.select("path", "line").repartition(tasks, "path")
+    paths = files.select("path").repartition(tasks, "path").distinct()
+    # Spark would move a semi-join ahead of the dealing, and then deal by size in bytes.
+    return (lines.join(paths, "path")
+            .select("path", F.explode(word_pieces("line")).alias("word")).where("word != ''")
+            .groupBy("word", "path").agg(F.count(F.lit(1)).alias("n")))
+
+
 def add_to_index(corpus: DataFrame, index: str, block: int = BLOCK) -> dict:
     """Add whole text files, as (path, line) rows, to the stored index.
 
@@ -125,16 +143,15 @@ def add_to_index(corpus: DataFrame, index: str, block: int = BLOCK) -> dict:
     live = segments(spark, index)
     names = [s.segment for s in live]
     marks = corpus.groupBy("path").agg(F.xxhash64(
-        F.count(F.lit(1)), F.sum(F.xxhash64("line").cast("decimal(38,0)"))).alias("mark"))
+        F.count(F.lit(1)), F.sum(F.xxhash64("line").cast("decimal(38,0)"))).alias("mark"),
+        F.sum(F.length("line")).alias("size"))
     known = _in_force(_read(spark, index, names, "paths", "path string, mark long"), index, names)
     fresh = marks.join(known.withColumnRenamed("mark", "old"), "path", "left").where(
-        "old is null or old != mark").select("path", "mark", "segment").checkpoint()
+        "old is null or old != mark").select("path", "mark", "segment", "size").checkpoint()
     added = fresh.count()
     if not added and live:
         return {"files": 0, "unused": []}
-    counts = (corpus.join(fresh.select("path"), "path", "left_semi")
-              .select("path", F.explode(word_pieces("line")).alias("word")).where("word != ''")
-              .groupBy("word", "path").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    counts = _word_counts(corpus, fresh).checkpoint()
 
     size, merged = counts.count(), []
     for segment in reversed(live):

@@ -1,6 +1,7 @@
 """The stored search index, grown by deliveries of made-up text files."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows_of
 from tallyloom.operators import corpus as C
@@ -74,3 +75,12 @@ def test_an_unfinished_delivery_is_not_seen(spark, scratch, monkeypatch):
 def test_empty_corpus(spark, scratch):
     S.add_to_index(lines(spark, {}), f"{scratch}/index")
     assert blocks(spark, f"{scratch}/index") == []
+
+
+def test_words_are_counted_in_tasks_that_do_not_grow_with_the_corpus(spark):
+    corpus = spark.range(400).select(F.format_string("corpus/f%03d.txt", "id").alias("path"),
+                                     F.lit("one two three four").alias("line"))
+    counts = S._word_counts(corpus, corpus.select("path", F.length("line").alias("size")), per_task=180)
+    assert counts.count() == counts.where("n = 1").count() == 4 * 400
+    tasks = counts.groupBy(F.spark_partition_id().alias("task")).count()
+    assert tasks.agg(F.max("count")).first()[0] < 4 * 400 / 8
