@@ -17,6 +17,7 @@ from tallyloom.operators import graph as GR
 from tallyloom.operators import logs as L
 from tallyloom.operators import numbers as N
 from tallyloom.operators import staff as S
+from tallyloom.operators.shared_pairs import shared_groups
 
 T0 = datetime.datetime(2026, 3, 2, 12, 0, 0)
 
@@ -255,6 +256,25 @@ def test_pairs_are_put_together_where_they_are_made(spark, pairs):
         assert found.where("shared = array('star')").count() == 200 * 199 // 2
 
 
+def test_only_groups_and_cells_of_pairs_are_shuffled(spark):
+    edges, _ = edges_of(spark, [f"u{i:03}:star,u{i + 1:03}" for i in range(200)])
+    for pairs in (GR.common_followers(edges), GR.common_followee_counts(GR.simple_edges(edges), block=20)):
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert set(re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))) == {"x", "row, column"}
+
+
+def test_pairs_of_members_with_nulls_and_repeats(spark):
+    members = spark.createDataFrame(
+        [("x", "a", 2), ("x", "b", 1), ("y", "a", 1), ("y", "b", 3), ("z", "a", 1), (None, "a", 5), ("x", None, 5)],
+        "x string, s string, m long")
+    for block in (1, 1024):
+        listed = {(r.a, r.b): r.shared for r in shared_groups(members, listed=True, block=block).collect()}
+        assert listed == {("a", "a"): ["x"], ("a", "b"): ["x", "x", "y", "y", "y"], ("b", "b"): ["y"] * 3}
+        assert {(r.a, r.b): r.shared for r in shared_groups(members, listed=False, block=block).collect()} == {
+            pair: len(shared) for pair, shared in listed.items()}
+    assert shared_groups(members.where("s = 'c'"), listed=True).collect() == []
+
+
 def test_suggestions_and_triangles(spark):
     edges, _ = edges_of(spark, ["A:B,C", "B:D", "C:D,E", "D:A"])
     simple = GR.simple_edges(edges)
