stored_search_index: shuffle postings once to group and sort them

Symptom: Building and reading back the index shuffled 637 MB for a corpus of 25.6 MB.
Evidence: Postings were dealt by hash to group them and again by range to sort them, both when the blocks are written and when they are read back. Reading them also shuffled every posting to join the list of replaced files, as an empty table of unknown size hid how small that list was.
Fix: Deal the rows by range before grouping, so that the sort finds them in place, and leave the empty table out. Spark now chooses the join by the list's true size; a long list is still joined by a shuffle.
Effect: at 1 GB of input CPU 1068 -> 950 s, shuffle 5.81 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.27 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 774 -> 774 MB; at 6 GB of input CPU 4024 -> 3893 s, shuffle 32.05 -> 20.17 GB, spill 0.07 -> 0.06 GB, read 5.22 -> 7.50 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 941 -> 941 MB; with hot keys, at 1 GB of input CPU 1029 -> 996 s, shuffle 5.81 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.27 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 774 -> 774 MB.

@@ -48,11 +48,20 @@ def segments(spark: SparkSession, index: str) -> list:
     return spark.read.parquet(f"{_versions(index)}/batch={versions[-1]}").orderBy("place").collect()
 
 
+def _together(spark: SparkSession, tables: list[DataFrame], schema: str) -> DataFrame:
+    """The rows of all ``tables``, or an empty table if there are none.
+
+    An empty table among others would hide from Spark how small they are, and
+    a join with them would then shuffle every posting.
+    """
+    return reduce(DataFrame.unionByName, tables) if tables else spark.createDataFrame([], schema)
+
+
 def _read(spark: SparkSession, index: str, names: list[str], part: str, schema: str) -> DataFrame:
     """``part`` of the named segments, with the segment each row comes from."""
     tables = [spark.read.schema(schema).parquet(f"{index.rstrip('/')}/segments/{n}/{part}").withColumn("segment", F.lit(n))
               for n in names]
-    return reduce(DataFrame.unionByName, tables, spark.createDataFrame([], f"{schema}, segment string"))
+    return _together(spark, tables, f"{schema}, segment string")
 
 
 def _in_force(rows: DataFrame, index: str, names: list[str]) -> DataFrame:
@@ -81,16 +90,19 @@ def stored_postings(spark: SparkSession, index: str, terms: list[str] | None = N
         files = [(r.segment, f"{index.rstrip('/')}/segments/{r.segment}/blocks/{r.file}") for r in hit.collect()]
         tables = [spark.read.schema(schema).parquet(*[f for s, f in files if s == n]).withColumn("segment", F.lit(n))
                   for n in names if any(s == n for s, _ in files)]
-        blocks = reduce(DataFrame.unionByName, tables, spark.createDataFrame([], f"{schema}, segment string"))
-        blocks = blocks.where(F.col("word").isin(sorted(set(terms))))
+        blocks = _together(spark, tables, f"{schema}, segment string").where(F.col("word").isin(sorted(set(terms))))
     rows = blocks.select("segment", "word", F.explode("postings").alias("p")).select("segment", "word", "p.*")
     return _in_force(rows, index, live).select("word", "path", "n")
 
 
-def stored_counts(spark: SparkSession, index: str, terms: list[str] | None = None) -> DataFrame:
-    """(word, file, n) as ``corpus.word_file_counts`` gives, read from the index."""
-    return stored_postings(spark, index, terms).groupBy("word", base_name("path").alias("file")).agg(
-        F.sum("n").alias("n"))
+def stored_counts(spark: SparkSession, index: str, terms: list[str] | None = None, in_order: bool = False) -> DataFrame:
+    """(word, file, n) as ``corpus.word_file_counts`` gives, read from the index.
+
+    With ``in_order`` the rows are dealt to tasks by ranges of word and file,
+    so that sorting them takes no further shuffle.
+    """
+    rows = stored_postings(spark, index, terms).select("word", base_name("path").alias("file"), "n")
+    return (rows.repartitionByRange("word", "file") if in_order else rows).groupBy("word", "file").agg(F.sum("n").alias("n"))
 
 
 def search_stored_index(spark: SparkSession, index: str, terms: list[str]) -> DataFrame:
@@ -98,10 +110,14 @@ def search_stored_index(spark: SparkSession, index: str, terms: list[str]) -> Da
     return C.search_all_terms(stored_counts(spark, index, terms), terms)
 
 
-def _blocks(rows: DataFrame, by: str, size: int) -> DataFrame:
-    """(word, block, postings) of (word, ``by``, n) rows: ``size`` in each block but a word's last."""
-    placed = with_running_total(rows, ["word"], [by], F.lit(1), "place")
-    return placed.groupBy("word", F.floor(F.col("place") / F.lit(size)).alias("block")).agg(
+def _blocks(rows: DataFrame, by: str, size: int, in_order: bool = False) -> DataFrame:
+    """(word, block, postings) of (word, ``by``, n) rows: ``size`` in each block but a word's last.
+
+    With ``in_order`` the blocks are dealt to tasks as in ``stored_counts``.
+    """
+    placed = with_running_total(rows, ["word"], [by], F.lit(1), "place").select(
+        "word", F.floor(F.col("place") / F.lit(size)).alias("block"), by, "n")
+    return (placed.repartitionByRange("word", "block") if in_order else placed).groupBy("word", "block").agg(
         F.array_sort(F.collect_list(F.struct(by, "n"))).alias("postings"))
 
 
@@ -111,7 +127,7 @@ def index_blocks(spark: SparkSession, index: str, block: int = BLOCK) -> DataFra
     All segments are read as one and files of equal base name are added up,
     so the rows do not depend on how the corpus was delivered.
     """
-    return _blocks(stored_counts(spark, index), "file", block).withColumn("block", F.col("block").cast("int"))
+    return _blocks(stored_counts(spark, index, in_order=True), "file", block).withColumn("block", F.col("block").cast("int"))
 
 
 def _word_counts(corpus: DataFrame, files: DataFrame, per_task: int = TEXT_PER_TASK) -> DataFrame:
@@ -171,7 +187,7 @@ def add_to_index(corpus: DataFrame, index: str, block: int = BLOCK) -> dict:
 
     name = uuid.uuid4().hex[:12]
     folder = f"{index}/segments/{name}"
-    _blocks(postings, "path", block).orderBy("word", "block").write.parquet(f"{folder}/blocks")
+    _blocks(postings, "path", block, in_order=True).orderBy("word", "block").write.parquet(f"{folder}/blocks")
     paths.write.parquet(f"{folder}/paths")
     stale.where(F.col("stale").isin([s.segment for s in kept])).distinct().write.parquet(f"{folder}/replaced")
     written = spark.read.schema("word string").parquet(f"{folder}/blocks")

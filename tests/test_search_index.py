@@ -1,5 +1,7 @@
 """The stored search index, grown by deliveries of made-up text files."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +86,20 @@ def test_words_are_counted_in_tasks_that_do_not_grow_with_the_corpus(spark):
     assert counts.count() == counts.where("n = 1").count() == 4 * 400
     tasks = counts.groupBy(F.spark_partition_id().alias("task")).count()
     assert tasks.agg(F.max("count")).first()[0] < 4 * 400 / 8
+
+
+def test_postings_are_grouped_and_sorted_in_one_shuffle(spark, scratch):
+    S.add_to_index(lines(spark, FILES), f"{scratch}/index")
+    counts = S.stored_counts(spark, f"{scratch}/index", in_order=True)
+    assert "hashpartitioning" not in counts._jdf.queryExecution().executedPlan().toString()
+    blocks = S._blocks(spark.createDataFrame([("a", "f", 1)], "word string, path string, n long"), "path", 4, in_order=True)
+    for rows, keys in ((counts, ["word", "file"]), (blocks, ["word", "block"])):
+        plan = rows.orderBy(*keys)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("rangepartitioning") == 1
+        assert not re.search(rf"hashpartitioning\(word#\d+, {keys[1]}#", plan)
+
+
+def test_missing_lines_and_words_without_letters_add_nothing(spark, scratch):
+    text = {"a/f": ["one", None, "", "12 !"], "b/f": ["one two"], "c": [None]}
+    S.add_to_index(lines(spark, text), f"{scratch}/index")
+    assert blocks(spark, f"{scratch}/index") == [("one", 0, (("f", 2),)), ("two", 0, (("f", 1),))]
