@@ -275,6 +275,13 @@ def test_pairs_of_members_with_nulls_and_repeats(spark):
     assert shared_groups(members.where("s = 'c'"), listed=True).collect() == []
 
 
+def test_repeats_are_sent_to_cells_only_where_there_are_any(spark):
+    edges, _ = edges_of(spark, ["A:B,C", "D:B,C,C"])
+    pairs = GR.common_followers(edges)
+    assert "array_max(m#" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r.a, r.b): r.shared for r in pairs.collect()} == {("B", "C"): ["A", "D", "D"], ("C", "C"): ["D"]}
+
+
 def test_suggestions_and_triangles(spark):
     edges, _ = edges_of(spark, ["A:B,C", "B:D", "C:D,E", "D:A"])
     simple = GR.simple_edges(edges)
